@@ -1,0 +1,173 @@
+"""The hourly ETL job and the shared inputs of every analysis.
+
+``build_clean_hourly`` runs the whole chain, landed payloads → raw feeds →
+hourly resampling → four-way join → validation, and publishes the validated
+hourly table H with all-or-nothing replacement. Every analysis then reads the
+published table (``hourly``), the way a warehouse table is read, instead of
+re-parsing the payloads: the table is derived by Spark from the given inputs
+and is rebuilt whenever an input changes.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import threading
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wattshift import session
+from wattshift.operators import flags as flag_ops
+from wattshift.operators import hourly as hourly_ops
+from wattshift.plans import storage
+from wattshift.schemas import HOURLY_COLUMNS, MEASURES
+from wattshift.sources import payloads
+from wattshift.sources.tables import Sources
+
+FEED_TABLES = ["price_payloads", "weather_payloads", "generation_readings", "carbon_payloads"]
+
+_build_lock = threading.Lock()
+
+
+class Feeds:
+    """Raw feeds of one input folder, as lazy DataFrames."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = session.prepare(spark)
+        self.data_dir = data_dir
+        self.src = Sources(spark, data_dir)
+
+    def prices(self) -> DataFrame:
+        return payloads.ingest_prices(self.src.price_payloads)
+
+    def weather(self) -> DataFrame:
+        return payloads.ingest_weather(self.src.weather_payloads)
+
+    def generation(self) -> DataFrame:
+        return payloads.ingest_generation(self.src.generation_readings)
+
+    def carbon(self) -> DataFrame:
+        return payloads.ingest_carbon(self.src.carbon_payloads)
+
+    def generation_mix(self) -> DataFrame:
+        return hourly_ops.hourly_generation_mix(self.generation())
+
+    def carbon_hourly(self) -> DataFrame:
+        return hourly_ops.hourly_carbon_complete(self.carbon())
+
+    def candidates(self) -> DataFrame:
+        return hourly_ops.candidate_hours(
+            self.prices(), self.generation_mix(), self.weather(), self.carbon_hourly()
+        )
+
+
+def _input_paths(data_dir: str) -> list[str]:
+    base = data_dir.rstrip("/")
+    return [f"{base}/{t}.parquet" for t in FEED_TABLES]
+
+
+def _job_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the tables derived from one set of inputs (by fingerprint)."""
+    fp = storage.fingerprint(spark, _input_paths(data_dir))
+    tag = hashlib.sha1(fp.encode()).hexdigest()[:16]
+    return session.workspace(spark, data_dir, f"hourly-{tag}")
+
+
+def hourly_table_path(spark: SparkSession, data_dir: str) -> str:
+    """Location of the stored hourly table for these inputs."""
+    return f"{_job_root(spark, data_dir)}/hourly_data"
+
+
+def validate_hourly(df: DataFrame) -> None:
+    """Refuse a candidate that breaks any table rule; raises ``ValidationError``."""
+    bad = hourly_ops.constraint_violations(df).where(
+        (F.col("rows_with_null") > 0)
+        | (F.col("duplicate_key_rows") > 0)
+        | (F.col("share_out_of_range") > 0)
+        | (F.col("negative_carbon") > 0)
+        | (F.col("negative_renewable") > 0)
+        | (F.col("nonpositive_total") > 0)
+    )
+    offenders = bad.limit(5).collect()
+    if offenders:
+        raise storage.ValidationError(f"hourly candidate breaks table rules: {offenders}")
+
+
+def build_clean_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the hourly ETL and publish H; returns the published table.
+
+    Steps: classify every candidate row of the four-way join by the first
+    rule it breaks and write that once (one pass over the payloads); then
+    publish the clean rows as a new table version, validated before commit,
+    and keep the quarantined rows with their rule and the per-zone count of
+    rows dropped for nulls beside it. A rerun after a stop starts a new
+    uncommitted version and ends in the same table.
+    """
+    feeds = Feeds(spark, data_dir)
+    root = _job_root(spark, data_dir)
+    version = storage.new_version()
+    classified = storage.write_once(
+        hourly_ops.classify_candidates(feeds.candidates()), f"{root}/candidates/{version}"
+    )
+    storage.write_once(
+        classified.where(F.col("rule").isNotNull() & (F.col("rule") != "null_measure")),
+        f"{root}/quarantine/{version}",
+    )
+    storage.write_once(
+        classified.where(F.col("rule") == "null_measure")
+        .groupBy("zone")
+        .agg(F.count(F.lit(1)).alias("rows_dropped_for_nulls")),
+        f"{root}/null_drops/{version}",
+    )
+    clean = classified.where(F.col("rule").isNull()).select(*HOURLY_COLUMNS)
+    return storage.replace(spark, f"{root}/hourly_data", clean, validate_hourly)
+
+
+def hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published hourly table H for these inputs, built on first use."""
+    session.prepare(spark)
+    table = hourly_table_path(spark, data_dir)
+    with _build_lock:
+        current = storage.read_current(spark, table)
+        if current is None:
+            current = build_clean_hourly(spark, data_dir)
+    return current.select(*HOURLY_COLUMNS)
+
+
+def quarantine(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """Quarantined candidate rows of the latest build, with their rule."""
+    root = _job_root(spark, data_dir)
+    names = storage.list_names(spark, f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine/{names[-1]}") if names else None
+
+
+def zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Sources(spark, data_dir).zones
+
+
+def flagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """F: H with the sustainability flags of its zone."""
+    return flag_ops.sustainability_flags(hourly(spark, data_dir))
+
+
+def flagged_local(spark: SparkSession, data_dir: str) -> DataFrame:
+    """F with the local calendar of each zone."""
+    return flag_ops.local_calendar(flagged(spark, data_dir), zones(spark, data_dir))
+
+
+def hourly_local(spark: SparkSession, data_dir: str) -> DataFrame:
+    """H with the local calendar of each zone."""
+    return flag_ops.local_calendar(hourly(spark, data_dir), zones(spark, data_dir))
+
+
+__all__ = [
+    "Feeds",
+    "build_clean_hourly",
+    "hourly",
+    "flagged",
+    "flagged_local",
+    "hourly_local",
+    "quarantine",
+    "validate_hourly",
+    "MEASURES",
+]
