@@ -37,6 +37,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, hpath, _ = _fs(spark, path)
     if not fs.exists(hpath):
@@ -105,3 +110,18 @@ def write_once(df: DataFrame, path: str) -> DataFrame:
     """Materialise ``df`` at a fresh path and read it back (cuts lineage)."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def current_path(spark: SparkSession, base: str) -> str | None:
+    """Folder of the greatest committed version under ``base``, if any."""
+    version = current_version(spark, base)
+    return None if version is None else f"{base}/data/{version}"
+
+
+def commit_new(spark: SparkSession, base: str, write: Callable[[str], None]) -> str:
+    """Run ``write(path)`` into a fresh version folder, then commit it."""
+    version = new_version()
+    path = f"{base}/data/{version}"
+    write(path)
+    touch(spark, f"{base}/_committed/{version}")
+    return path

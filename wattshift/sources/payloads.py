@@ -141,7 +141,7 @@ def _number_text(pair: Column) -> Column:
     return F.get(pair, 1)
 
 
-def _carbon_parsed(carbon_payloads: DataFrame) -> DataFrame:
+def checked_carbon_payloads(carbon_payloads: DataFrame) -> DataFrame:
     """Every landed carbon payload with its match count, kept series and status.
 
     The reasons are checked in order: unparsable body, no or several matching
@@ -207,7 +207,7 @@ def select_carbon_footprint(carbon_payloads: DataFrame) -> DataFrame:
         .otherwise(F.lit("ambiguous"))
     )
     return (
-        _carbon_parsed(carbon_payloads)
+        checked_carbon_payloads(carbon_payloads)
         .select(
             "zone",
             instant_to_utc_wallclock("request_start").alias("request_start"),
@@ -222,7 +222,7 @@ def select_carbon_footprint(carbon_payloads: DataFrame) -> DataFrame:
 def carbon_rejections(carbon_payloads: DataFrame) -> DataFrame:
     """Carbon payloads that ingestion refuses, one row per distinct payload."""
     return (
-        _carbon_parsed(carbon_payloads)
+        checked_carbon_payloads(carbon_payloads)
         .where(F.col("reason").isNotNull())
         .select(
             F.lit("carbon").alias("source"),
@@ -242,7 +242,7 @@ def carbon_values(carbon_payloads: DataFrame) -> DataFrame:
     series_pos, value_pos. Identical landed payloads give identical rows, so
     the last-wins reduction downstream needs no payload dedup.
     """
-    ok = _carbon_parsed(carbon_payloads).where(F.col("reason").isNull())
+    ok = checked_carbon_payloads(carbon_payloads).where(F.col("reason").isNull())
     per_series = ok.select(
         "zone", "fetched_at", F.posexplode("series").alias("series_pos", "s")
     )
