@@ -209,3 +209,91 @@ def hour_status(flagged: DataFrame) -> DataFrame:
     status = F.when(cheap & low, "good").when(cheap | low, "mixed").otherwise("wait")
     advantage = F.when(cheap & ~low, "lower price").when(low & ~cheap, "lower carbon intensity")
     return flagged.select("zone", "timestamp_utc", status.alias("status"), advantage.alias("advantage"))
+
+
+# Reference SQL (DuckDB) over the validated hourly table ``h``; see
+# ``wattshift.plans.sql.with_hourly``. FLAGGED_CTES adds thresholds, the
+# flagged table ``f``, and the local-calendar tables ``hl`` (of h) and ``fl``
+# (of f).
+FLAGGED_CTES = """
+thresholds AS (
+    SELECT zone,
+           quantile_cont(electricity_price, 0.25) AS cheap_price_threshold,
+           quantile_cont(carbon_intensity_gco2_kwh, 0.25) AS low_carbon_threshold_gco2_kwh,
+           count(*) AS "rows"
+    FROM h GROUP BY zone
+),
+f AS (
+    SELECT h.*,
+           CAST(h.electricity_price <= t.cheap_price_threshold AS INTEGER) AS is_cheap,
+           CAST(h.carbon_intensity_gco2_kwh <= t.low_carbon_threshold_gco2_kwh AS INTEGER) AS is_low_carbon,
+           CAST(h.electricity_price <= t.cheap_price_threshold
+                AND h.carbon_intensity_gco2_kwh <= t.low_carbon_threshold_gco2_kwh AS INTEGER) AS is_cheap_and_low_carbon,
+           CAST(h.carbon_intensity_gco2_kwh <= t.low_carbon_threshold_gco2_kwh AS INTEGER) AS is_clean,
+           CAST(h.electricity_price <= t.cheap_price_threshold
+                AND h.carbon_intensity_gco2_kwh <= t.low_carbon_threshold_gco2_kwh AS INTEGER) AS is_cheap_and_clean,
+           CAST(h.electricity_price < 0 AS INTEGER) AS is_negative_price
+    FROM h JOIN thresholds t USING (zone)
+),
+hl AS (
+    SELECT h.*, timezone(z.time_zone, h.timestamp_utc AT TIME ZONE 'UTC') AS timestamp_local
+    FROM h JOIN zones z USING (zone)
+),
+fl AS (
+    SELECT f.*, timezone(z.time_zone, f.timestamp_utc AT TIME ZONE 'UTC') AS timestamp_local,
+           CAST(timezone(z.time_zone, f.timestamp_utc AT TIME ZONE 'UTC') AS DATE) AS date_local,
+           CAST(hour(timezone(z.time_zone, f.timestamp_utc AT TIME ZONE 'UTC')) AS INTEGER) AS hour_local,
+           dayname(timezone(z.time_zone, f.timestamp_utc AT TIME ZONE 'UTC')) AS weekday_name_local
+    FROM f JOIN zones z USING (zone)
+)"""
+
+QUARTILE_THRESHOLDS_SQL = 'SELECT zone, cheap_price_threshold, low_carbon_threshold_gco2_kwh, "rows" FROM thresholds'
+
+SUSTAINABILITY_FLAGS_SQL = """
+SELECT zone, timestamp_utc, electricity_price, carbon_intensity_gco2_kwh, renewable_share,
+       is_cheap, is_low_carbon, is_cheap_and_low_carbon, is_clean, is_cheap_and_clean, is_negative_price
+FROM f"""
+
+LOCAL_CALENDAR_SQL = """
+SELECT zone, timestamp_utc, timestamp_local, date_local, hour_local, weekday_name_local FROM fl"""
+
+HOURLY_DASHBOARD_SQL = """
+SELECT zone, timestamp_utc, electricity_price, renewable_share, renewable_generation, total_generation,
+       carbon_intensity_gco2_kwh, wind_speed, solar_radiation,
+       CAST(timestamp_utc AS DATE) AS date_utc, CAST(hour(timestamp_utc) AS INTEGER) AS hour_utc,
+       CAST(dayofweek(timestamp_utc) AS INTEGER) AS weekday_number_utc, dayname(timestamp_utc) AS weekday_name_utc,
+       is_cheap, is_low_carbon, is_cheap_and_low_carbon
+FROM f"""
+
+HOUR_STATUS_SQL = """
+SELECT zone, timestamp_utc,
+       CASE WHEN is_cheap = 1 AND is_low_carbon = 1 THEN 'good'
+            WHEN is_cheap = 1 OR is_low_carbon = 1 THEN 'mixed' ELSE 'wait' END AS status,
+       CASE WHEN is_cheap = 1 AND is_low_carbon = 0 THEN 'lower price'
+            WHEN is_cheap = 0 AND is_low_carbon = 1 THEN 'lower carbon intensity' END AS advantage
+FROM f"""
+
+THRESHOLD_CROSS_CHECK_SQL = """
+SELECT r.zone, r.measure, r.ranked_value,
+       CASE r.measure WHEN 'electricity_price' THEN t.cheap_price_threshold ELSE t.low_carbon_threshold_gco2_kwh END AS direct_value,
+       abs(r.ranked_value - CASE r.measure WHEN 'electricity_price' THEN t.cheap_price_threshold
+                                           ELSE t.low_carbon_threshold_gco2_kwh END)
+           <= 1e-9 * greatest(abs(r.ranked_value), 1.0) AS agree
+FROM (
+    SELECT zone, measure,
+           max(CASE WHEN rn = floor((n - 1) * 0.25) + 1 THEN v END)
+           + ((n - 1) * 0.25 - floor((n - 1) * 0.25))
+             * (max(CASE WHEN rn = least(floor((n - 1) * 0.25) + 2, n) THEN v END)
+                - max(CASE WHEN rn = floor((n - 1) * 0.25) + 1 THEN v END)) AS ranked_value
+    FROM (
+        SELECT zone, measure, v,
+               row_number() OVER (PARTITION BY zone, measure ORDER BY v) AS rn,
+               count(*) OVER (PARTITION BY zone, measure) AS n
+        FROM (
+            SELECT zone, 'electricity_price' AS measure, electricity_price AS v FROM h
+            UNION ALL
+            SELECT zone, 'carbon_intensity_gco2_kwh', carbon_intensity_gco2_kwh FROM h
+        )
+    )
+    GROUP BY zone, measure, n
+) r JOIN thresholds t USING (zone)"""

@@ -209,3 +209,52 @@ def adjacent_hours(hourly: DataFrame, value: str = "electricity_price") -> DataF
     return hourly.select(
         "zone", "timestamp_utc", F.col(value).alias("x"), F.max(value).over(w).alias("x_prev")
     ).where(F.col("x_prev").isNotNull() & F.col("x").isNotNull())
+
+
+# Reference SQL (DuckDB) over the steps of ``wattshift/plans/hourly_table_ctes.sql``.
+HOURLY_GENERATION_MIX_SQL = """
+SELECT zone, timestamp_utc, total_generation, renewable_generation,
+       CASE WHEN total_generation <> 0 THEN renewable_generation / total_generation END AS renewable_share
+FROM generation_mix"""
+
+HOURLY_CARBON_COMPLETE_SQL = "SELECT zone, timestamp_utc, carbon_intensity_gco2_kwh FROM carbon_hourly"
+
+CONSTRAINT_VIOLATIONS_SQL = """
+WITH c AS (
+    SELECT *, timestamp_utc IS NULL OR electricity_price IS NULL OR renewable_share IS NULL
+              OR renewable_generation IS NULL OR total_generation IS NULL OR carbon_intensity_gco2_kwh IS NULL
+              OR wind_speed IS NULL OR solar_radiation IS NULL AS has_null
+    FROM candidates
+), k AS (
+    SELECT *, sum(CASE WHEN has_null THEN 0 ELSE 1 END) OVER (PARTITION BY zone, timestamp_utc) AS key_rows FROM c
+)
+SELECT zone, count(*) FILTER (WHERE has_null) AS rows_with_null,
+       count(*) FILTER (WHERE NOT has_null AND key_rows > 1) AS duplicate_key_rows,
+       count(*) FILTER (WHERE NOT has_null AND (renewable_share < 0 OR renewable_share > 1)) AS share_out_of_range,
+       count(*) FILTER (WHERE NOT has_null AND carbon_intensity_gco2_kwh < 0) AS negative_carbon,
+       count(*) FILTER (WHERE NOT has_null AND renewable_generation < 0) AS negative_renewable,
+       count(*) FILTER (WHERE NOT has_null AND total_generation <= 0) AS nonpositive_total
+FROM k GROUP BY zone"""
+
+DUPLICATE_TIMESTAMPS_SQL = """
+SELECT 'prices' AS feed, zone, timestamp_utc, count(*) AS occurrences FROM prices GROUP BY ALL HAVING count(*) > 1
+UNION ALL
+SELECT 'weather', zone, timestamp_utc, count(*) FROM weather GROUP BY ALL HAVING count(*) > 1"""
+
+DENSIFY_CLOCK_SQL = """
+WITH clock AS (
+    SELECT zone, unnest(range(min(timestamp_utc), max(timestamp_utc) + INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS timestamp_utc
+    FROM h GROUP BY zone
+)
+SELECT c.zone, c.timestamp_utc, h.zone IS NOT NULL AS present, h.electricity_price, h.renewable_share,
+       h.renewable_generation, h.total_generation, h.carbon_intensity_gco2_kwh, h.wind_speed, h.solar_radiation
+FROM clock c LEFT JOIN h USING (zone, timestamp_utc)"""
+
+MISSING_HOURS_SQL = """
+WITH clock AS (
+    SELECT zone, unnest(range(min(timestamp_utc), max(timestamp_utc) + INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS timestamp_utc
+    FROM h GROUP BY zone
+), gaps AS (
+    SELECT zone, timestamp_utc FROM clock ANTI JOIN h USING (zone, timestamp_utc)
+)
+SELECT zone, timestamp_utc, count(*) OVER (PARTITION BY zone) AS missing_in_zone FROM gaps"""

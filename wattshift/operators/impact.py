@@ -241,3 +241,107 @@ def fleet_annual_impact(scenarios: DataFrame, paired_avg: DataFrame) -> DataFram
         (eur * F.col("households")).alias("total_eur"),
         (kg * F.col("households") / 1000).alias("total_tonnes"),
     )
+
+
+# Reference SQL (DuckDB) over ``fl`` and the recommender's steps (see
+# ``wattshift.operators.recommend.WINDOW_CTES``).
+PAIRED_CTES = """
+paired AS (
+    SELECT r.zone, r.date_local, r.hour_local, r.timestamp_utc, r.electricity_price, r.carbon_intensity_gco2_kwh
+    FROM fl r JOIN (
+        SELECT zone, date_local FROM fl WHERE hour_local IN (12, 13, 14, 15, 18, 19, 20, 21)
+        GROUP BY zone, date_local HAVING count(*) = 8 AND count(DISTINCT hour_local) = 8
+    ) d USING (zone, date_local)
+    WHERE r.hour_local IN (12, 13, 14, 15, 18, 19, 20, 21)
+),
+paired_avg AS (
+    SELECT zone, count(DISTINCT date_local) AS paired_dates,
+           avg(electricity_price) FILTER (WHERE hour_local BETWEEN 12 AND 15) AS midday_price,
+           avg(carbon_intensity_gco2_kwh) FILTER (WHERE hour_local BETWEEN 12 AND 15) AS midday_carbon,
+           avg(electricity_price) FILTER (WHERE hour_local BETWEEN 18 AND 21) AS evening_price,
+           avg(carbon_intensity_gco2_kwh) FILTER (WHERE hour_local BETWEEN 18 AND 21) AS evening_carbon
+    FROM paired GROUP BY zone
+),
+tasks AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY task_id ORDER BY submitted_at) AS rn FROM load_tasks) WHERE rn = 1
+),
+date_hours AS (
+    SELECT zone, date_local, list_sort(list_distinct(list(hour_local))) AS hours FROM fl GROUP BY ALL
+),
+resolved AS (
+    SELECT t.task_id, t.zone, t.date_local, t.device, t.kwh AS task_kwh,
+           coalesce(t.hour_local, CASE WHEN list_contains(d.hours, 14) THEN 14
+                                       ELSE d.hours[CAST(floor(len(d.hours) / 2) AS INTEGER) + 1] END) AS hour_local
+    FROM tasks t LEFT JOIN date_hours d USING (zone, date_local)
+),
+looked_up AS (
+    SELECT r.task_id, r.zone, r.date_local, CAST(r.hour_local AS INTEGER) AS hour_local, x.timestamp_utc,
+           x.electricity_price, x.carbon_intensity_gco2_kwh, r.device, r.task_kwh
+    FROM resolved r JOIN (
+        SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY zone, date_local, hour_local ORDER BY timestamp_utc) AS rn FROM fl)
+        WHERE rn = 1
+    ) x USING (zone, date_local, hour_local)
+),
+priced AS (
+    SELECT l.*, b.window_start, b.avg_price AS window_price, b.avg_carbon AS window_carbon,
+           coalesce(l.task_kwh, CASE lower(trim(l.device)) WHEN 'washing machine' THEN 1.0 WHEN 'dishwasher' THEN 1.2
+                                WHEN 'tumble dryer' THEN 2.5 WHEN 'ev charging' THEN 20.0 ELSE 2.0 END) AS kwh
+    FROM looked_up l JOIN best_balanced b USING (zone)
+),
+savings AS (
+    SELECT task_id, zone, kwh, window_start,
+           electricity_price * kwh AS selected_cost, window_price * kwh AS window_cost,
+           electricity_price * kwh - window_price * kwh AS cost_saving,
+           carbon_intensity_gco2_kwh * kwh / 1000 AS selected_kg, window_carbon * kwh / 1000 AS window_kg,
+           carbon_intensity_gco2_kwh * kwh / 1000 - window_carbon * kwh / 1000 AS carbon_saving_kg
+    FROM priced WHERE kwh BETWEEN 0.1 AND 100
+)"""
+
+COMPLETE_PAIRED_DAYS_SQL = "SELECT * FROM paired"
+
+PAIRED_WINDOW_AVERAGE_SQL = "SELECT * FROM paired_avg"
+
+LOOKUP_TASK_HOURS_SQL = """
+SELECT task_id, zone, date_local, hour_local, timestamp_utc, electricity_price, carbon_intensity_gco2_kwh FROM looked_up"""
+
+TASK_SHIFT_SAVINGS_SQL = """
+SELECT *, CASE WHEN cost_saving > 0 AND carbon_saving_kg > 0 THEN 'both'
+               WHEN cost_saving > 0 OR carbon_saving_kg > 0 THEN 'one' ELSE 'neither' END AS verdict
+FROM savings"""
+
+TASK_SAVINGS_BY_ZONE_SQL = """
+SELECT zone, verdict, count(DISTINCT task_id) AS tasks, sum(kwh) AS total_kwh, sum(cost_saving) AS total_cost_saving,
+       sum(carbon_saving_kg) AS total_carbon_saving_kg
+FROM (SELECT *, CASE WHEN cost_saving > 0 AND carbon_saving_kg > 0 THEN 'both'
+                     WHEN cost_saving > 0 OR carbon_saving_kg > 0 THEN 'one' ELSE 'neither' END AS verdict FROM savings)
+GROUP BY zone, verdict"""
+
+HOUSEHOLD_ANNUAL_SAVINGS_SQL = """
+WITH baskets AS (
+    SELECT household_id, zone,
+           sum(coalesce(kwh, CASE lower(trim(device)) WHEN 'washing machine' THEN 1.0 WHEN 'dishwasher' THEN 1.2
+                                  WHEN 'tumble dryer' THEN 2.5 WHEN 'ev charging' THEN 20.0 ELSE 2.0 END) * uses_per_week) AS weekly_kwh
+    FROM household_loads WHERE uses_per_week IS NOT NULL GROUP BY household_id, zone
+), ends AS (
+    SELECT zone, max(electricity_price) FILTER (WHERE hour_local = 19) AS p19,
+           max(electricity_price) FILTER (WHERE hour_local = 14) AS p14,
+           max(carbon_intensity_gco2_kwh) FILTER (WHERE hour_local = 19) AS c19,
+           max(carbon_intensity_gco2_kwh) FILTER (WHERE hour_local = 14) AS c14
+    FROM profile GROUP BY zone
+)
+SELECT b.household_id, b.zone, b.weekly_kwh, b.weekly_kwh * (e.p19 - e.p14) AS weekly_saving_eur,
+       52 * b.weekly_kwh * (e.p19 - e.p14) AS yearly_saving_eur,
+       52 * b.weekly_kwh * (e.c19 - e.c14) / 1000 AS yearly_saving_kg,
+       7 * 52 * b.weekly_kwh * (e.c19 - e.c14) / 1000 AS yearly_km
+FROM baskets b JOIN ends e USING (zone) WHERE e.p19 IS NOT NULL AND e.p14 IS NOT NULL"""
+
+FLEET_ANNUAL_IMPACT_SQL = """
+SELECT s.scenario_id, s.zone, CAST(coalesce(s.households, 10000) AS BIGINT) AS households,
+       coalesce(s.charge_kwh, 20.0) * coalesce(s.charges_per_week, 2.0) * 52 AS annual_kwh,
+       coalesce(s.charge_kwh, 20.0) * coalesce(s.charges_per_week, 2.0) * 52 * (p.evening_price - p.midday_price) AS eur_per_household,
+       coalesce(s.charge_kwh, 20.0) * coalesce(s.charges_per_week, 2.0) * 52 * (p.evening_carbon - p.midday_carbon) / 1000 AS kg_per_household,
+       coalesce(s.charge_kwh, 20.0) * coalesce(s.charges_per_week, 2.0) * 52 * (p.evening_price - p.midday_price)
+           * coalesce(s.households, 10000) AS total_eur,
+       coalesce(s.charge_kwh, 20.0) * coalesce(s.charges_per_week, 2.0) * 52 * (p.evening_carbon - p.midday_carbon) / 1000
+           * coalesce(s.households, 10000) / 1000 AS total_tonnes
+FROM fleet_scenarios s JOIN paired_avg p USING (zone)"""

@@ -365,3 +365,190 @@ def cheapest_hours(by_hour: DataFrame, k: int = 6) -> DataFrame:
     w = Window.partitionBy("zone").orderBy(rounded("mean_price").asc(), F.col("hour_local").asc())
     ranked = by_hour.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
     return ranked.select("zone", "position", "hour_local", "mean_price")
+
+
+# Reference SQL (DuckDB) over ``h``, ``f``, ``hl`` and ``fl`` (see
+# ``wattshift.operators.flags.FLAGGED_CTES``).
+DASHBOARD_CTE = """
+dash AS (
+    SELECT *, CAST(timestamp_utc AS DATE) AS date_utc, CAST(hour(timestamp_utc) AS INTEGER) AS hour_utc FROM f
+),
+daily AS (
+    SELECT zone, date_utc, count(*) AS hours_observed, avg(electricity_price) AS avg_price,
+           min(electricity_price) AS min_price, max(electricity_price) AS max_price,
+           avg(renewable_share) AS avg_renewable_share, avg(carbon_intensity_gco2_kwh) AS avg_carbon_intensity,
+           avg(wind_speed) AS avg_wind_speed, avg(solar_radiation) AS avg_solar_radiation,
+           CAST(sum(is_cheap_and_low_carbon) AS BIGINT) AS good_hours
+    FROM dash GROUP BY zone, date_utc
+)"""
+
+DAILY_SUMMARY_UTC_SQL = "SELECT * FROM daily"
+
+HOURLY_SUMMARY_UTC_SQL = """
+SELECT zone, hour_utc, count(*) AS hours_observed, avg(electricity_price) AS avg_price,
+       avg(renewable_share) AS avg_renewable_share, avg(carbon_intensity_gco2_kwh) AS avg_carbon_intensity,
+       CAST(sum(is_cheap_and_low_carbon) AS BIGINT) AS good_hours,
+       sum(is_cheap_and_low_carbon) / count(*) AS good_rate
+FROM dash GROUP BY zone, hour_utc"""
+
+LATEST_DAILY_SUMMARIES_SQL = """
+SELECT zone, CAST(recency AS INTEGER) AS recency, date_utc, hours_observed, avg_price, min_price, max_price,
+       avg_renewable_share, avg_carbon_intensity, avg_wind_speed, avg_solar_radiation, good_hours
+FROM (SELECT *, row_number() OVER (PARTITION BY zone ORDER BY date_utc DESC) AS recency FROM daily)
+WHERE recency <= 10"""
+
+FLAG_TOTALS_SQL = """
+SELECT zone, count(*) AS "rows", CAST(sum(is_cheap) AS BIGINT) AS cheap_hours,
+       CAST(sum(is_low_carbon) AS BIGINT) AS low_carbon_hours,
+       CAST(sum(is_cheap_and_low_carbon) AS BIGINT) AS good_hours,
+       sum(is_cheap_and_low_carbon) / count(*) AS good_share
+FROM f GROUP BY zone"""
+
+KPI_SUMMARY_SQL = """
+SELECT zone, count(*) AS "rows", avg(electricity_price) AS mean_price, avg(carbon_intensity_gco2_kwh) AS mean_carbon,
+       avg(renewable_share) AS mean_share, CAST(sum(is_cheap_and_low_carbon) AS BIGINT) AS good_hours,
+       min(date_local) AS first_date_local, max(date_local) AS last_date_local
+FROM fl GROUP BY zone"""
+
+DESCRIBE_MEASURES_SQL = """
+SELECT zone, measure, count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+       quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q75,
+       max(value) AS max
+FROM (UNPIVOT h ON electricity_price, renewable_share, renewable_generation, total_generation,
+      carbon_intensity_gco2_kwh, wind_speed, solar_radiation INTO NAME measure VALUE value)
+GROUP BY zone, measure"""
+
+PRICE_DISTRIBUTION_SQL = """
+SELECT zone, count(*) AS "rows", count(*) FILTER (WHERE electricity_price < 0) AS negative_hours,
+       count(*) FILTER (WHERE electricity_price < 0) / count(*) AS negative_share,
+       avg(electricity_price) AS mean_price, quantile_cont(electricity_price, 0.5) AS median_price
+FROM h GROUP BY zone"""
+
+MEASURE_HISTOGRAMS_SQL = """
+WITH long AS (
+    SELECT zone, 'electricity_price' AS measure, 40 AS b, electricity_price AS v FROM h
+    UNION ALL SELECT zone, 'renewable_share', 35, renewable_share FROM h
+), spans AS (
+    SELECT zone, measure, b, min(v) AS lo, max(v) AS hi FROM long GROUP BY zone, measure, b
+), binned AS (
+    SELECT l.zone, l.measure,
+           CASE WHEN s.hi = s.lo THEN 1
+                ELSE least(CAST(floor((l.v - s.lo) / ((s.hi - s.lo) / s.b)) AS INTEGER) + 1, s.b) END AS bin
+    FROM long l JOIN spans s USING (zone, measure)
+), spine AS (
+    SELECT zone, measure, lo, hi, b, unnest(range(1, CASE WHEN hi = lo THEN 1 ELSE b END + 1)) AS bin FROM spans
+)
+SELECT s.zone, s.measure, CAST(s.bin AS INTEGER) AS bin,
+       s.lo + (s.bin - 1) * (s.hi - s.lo) / s.b AS bin_start,
+       CASE WHEN s.hi = s.lo THEN s.lo ELSE s.lo + s.bin * (s.hi - s.lo) / s.b END AS bin_end,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS "rows"
+FROM spine s LEFT JOIN (SELECT zone, measure, bin, count(*) AS n FROM binned GROUP BY ALL) c USING (zone, measure, bin)"""
+
+PRICE_BY_HOUR_SQL = """
+SELECT zone, CAST(hour(timestamp_local) AS INTEGER) AS hour_local, avg(electricity_price) AS mean_price,
+       quantile_cont(electricity_price, 0.5) AS median_price, avg(renewable_share) AS mean_share, count(*) AS "rows"
+FROM hl GROUP BY ALL"""
+
+PRICE_BY_WEEKDAY_SQL = """
+WITH s AS (
+    SELECT zone, CAST(isodow(timestamp_local) - 1 AS INTEGER) AS weekday_number, avg(electricity_price) AS mean_price,
+           quantile_cont(electricity_price, 0.5) AS median_price, avg(renewable_share) AS mean_share, count(*) AS n
+    FROM hl GROUP BY ALL
+), spine AS (
+    SELECT zone, CAST(unnest(range(0, 7)) AS INTEGER) AS weekday_number FROM (SELECT DISTINCT zone FROM h)
+)
+SELECT spine.zone, spine.weekday_number,
+       ['Monday','Tuesday','Wednesday','Thursday','Friday','Saturday','Sunday'][spine.weekday_number + 1] AS weekday_name,
+       spine.weekday_number >= 5 AS is_weekend, s.mean_price, s.median_price, s.mean_share,
+       CAST(coalesce(s.n, 0) AS BIGINT) AS "rows"
+FROM spine LEFT JOIN s USING (zone, weekday_number)"""
+
+PRICE_HEATMAP_SQL = "SELECT zone, CAST(isodow(timestamp_local) - 1 AS INTEGER) AS weekday_number, " + ", ".join(
+    f"avg(electricity_price) FILTER (WHERE hour(timestamp_local) = {h}) AS h{h:02d}" for h in range(24)
+) + " FROM hl GROUP BY ALL"
+
+HOURLY_PROFILE_SQL = """
+SELECT zone, hour_local, avg(electricity_price) AS electricity_price,
+       avg(carbon_intensity_gco2_kwh) AS carbon_intensity_gco2_kwh, avg(renewable_share) AS renewable_share,
+       avg(is_cheap_and_low_carbon) AS cheap_low_carbon_rate
+FROM fl GROUP BY zone, hour_local"""
+
+RECOMMENDATION_PROFILE_SQL = """
+SELECT zone, hour_local, avg(electricity_price) AS avg_price, avg(renewable_share) AS avg_renewable_share,
+       avg(carbon_intensity_gco2_kwh) AS avg_carbon_intensity,
+       CAST(sum(is_cheap_and_low_carbon) AS BIGINT) AS cheap_low_carbon_hours, count(*) AS observed_hours,
+       sum(is_cheap_and_low_carbon) / count(*) AS cheap_low_carbon_rate
+FROM fl GROUP BY zone, hour_local"""
+
+CORRELATIONS_SQL = """
+SELECT zone, count(*) AS "rows",
+       CASE WHEN stddev_samp(electricity_price) > 0 AND stddev_samp(carbon_intensity_gco2_kwh) > 0
+            THEN corr(electricity_price, carbon_intensity_gco2_kwh) END AS r_price_carbon,
+       CASE WHEN stddev_samp(renewable_share) > 0 AND stddev_samp(carbon_intensity_gco2_kwh) > 0
+            THEN corr(renewable_share, carbon_intensity_gco2_kwh) END AS r_share_carbon,
+       CASE WHEN stddev_samp(renewable_share) > 0 AND stddev_samp(electricity_price) > 0
+            THEN corr(renewable_share, electricity_price) END AS r_share_price
+FROM h GROUP BY zone"""
+
+LINEAR_TREND_SQL = """
+SELECT zone, 'electricity_price' AS y, 'carbon_intensity_gco2_kwh' AS x,
+       CASE WHEN var_pop(carbon_intensity_gco2_kwh) > 0 THEN regr_slope(electricity_price, carbon_intensity_gco2_kwh) END AS slope,
+       CASE WHEN var_pop(carbon_intensity_gco2_kwh) > 0 THEN regr_intercept(electricity_price, carbon_intensity_gco2_kwh) END AS intercept,
+       CASE WHEN var_pop(carbon_intensity_gco2_kwh) > 0 AND var_pop(electricity_price) > 0
+            THEN power(corr(electricity_price, carbon_intensity_gco2_kwh), 2) END AS r_squared,
+       count(*) AS "rows"
+FROM h GROUP BY zone
+UNION ALL
+SELECT zone, 'carbon_intensity_gco2_kwh', 'renewable_share',
+       CASE WHEN var_pop(renewable_share) > 0 THEN regr_slope(carbon_intensity_gco2_kwh, renewable_share) END,
+       CASE WHEN var_pop(renewable_share) > 0 THEN regr_intercept(carbon_intensity_gco2_kwh, renewable_share) END,
+       CASE WHEN var_pop(renewable_share) > 0 AND var_pop(carbon_intensity_gco2_kwh) > 0
+            THEN power(corr(carbon_intensity_gco2_kwh, renewable_share), 2) END,
+       count(*)
+FROM h GROUP BY zone"""
+
+PRICE_AUTOCORRELATION_SQL = """
+WITH pairs AS (
+    SELECT a.zone, a.electricity_price AS x, b.electricity_price AS x_prev
+    FROM h a JOIN h b ON a.zone = b.zone AND b.timestamp_utc = a.timestamp_utc - INTERVAL 1 HOUR
+), z AS (SELECT DISTINCT zone FROM h)
+SELECT z.zone, count(p.x) AS pairs,
+       CASE WHEN count(p.x) >= 2 AND stddev_samp(p.x) > 0 AND stddev_samp(p.x_prev) > 0 THEN corr(p.x, p.x_prev) END
+           AS lag1_autocorrelation
+FROM z LEFT JOIN pairs p USING (zone) GROUP BY z.zone"""
+
+DAILY_TREND_SQL = """
+WITH d AS (
+    SELECT zone, CAST(timestamp_local AS DATE) AS date_local, avg(electricity_price) AS daily_mean_price
+    FROM hl GROUP BY ALL
+), spine AS (
+    SELECT zone, CAST(unnest(range(min(date_local), max(date_local) + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS date_local
+    FROM d GROUP BY zone
+), full_days AS (
+    SELECT spine.zone, spine.date_local, d.daily_mean_price FROM spine LEFT JOIN d USING (zone, date_local)
+)
+SELECT a.zone, a.date_local, a.daily_mean_price, avg(b.daily_mean_price) AS trend_7d
+FROM full_days a JOIN full_days b ON a.zone = b.zone AND b.date_local BETWEEN a.date_local - 6 AND a.date_local
+GROUP BY a.zone, a.date_local, a.daily_mean_price"""
+
+TOP_GOOD_HOURS_SQL = """
+SELECT zone, CAST(position AS INTEGER) AS position, timestamp_utc, electricity_price, renewable_share, carbon_intensity_gco2_kwh
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY zone ORDER BY electricity_price, renewable_share DESC, timestamp_utc) AS position
+    FROM f WHERE is_cheap_and_low_carbon = 1
+) WHERE position <= 10"""
+
+CHEAPEST_HOURS_SQL = """
+SELECT zone, CAST(position AS INTEGER) AS position, hour_local, mean_price
+FROM (
+    SELECT zone, hour_local, mean_price,
+           row_number() OVER (PARTITION BY zone ORDER BY round(mean_price, 9), hour_local) AS position
+    FROM (SELECT zone, CAST(hour(timestamp_local) AS INTEGER) AS hour_local, avg(electricity_price) AS mean_price
+          FROM hl GROUP BY ALL)
+) WHERE position <= 6"""
+
+AVAILABLE_HOURS_SQL = """
+SELECT zone, CAST(timestamp_local AS DATE) AS date_local,
+       list_sort(list_distinct(list(CAST(hour(timestamp_local) AS INTEGER)))) AS hours,
+       CAST(count(DISTINCT hour(timestamp_local)) AS INTEGER) AS hour_count
+FROM hl GROUP BY ALL"""

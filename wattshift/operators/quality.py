@@ -90,3 +90,28 @@ def reconcile_counts(
         & (F.col("good_hours") >= 1)
     )
     return out.withColumn("ok", ok)
+
+
+# Reference SQL (DuckDB) over ``h`` (see ``wattshift.plans.sql.with_hourly``).
+QUALITY_SUMMARY_SQL = """
+SELECT zone, count(*) AS total_rows, count(DISTINCT timestamp_utc) AS distinct_hours,
+       count(*) FILTER (WHERE electricity_price IS NULL OR renewable_share IS NULL OR renewable_generation IS NULL
+                        OR total_generation IS NULL OR carbon_intensity_gco2_kwh IS NULL OR wind_speed IS NULL
+                        OR solar_radiation IS NULL) AS rows_with_null,
+       min(timestamp_utc) AS first_hour, max(timestamp_utc) AS last_hour,
+       min(renewable_share) AS min_share, max(renewable_share) AS max_share
+FROM h GROUP BY zone"""
+
+COLUMN_HEALTH_SQL = """
+SELECT h.zone,
+       CAST(sum((h.zone IS NULL)::INT + (h.timestamp_utc IS NULL)::INT + (h.electricity_price IS NULL)::INT
+                + (h.renewable_share IS NULL)::INT + (h.renewable_generation IS NULL)::INT
+                + (h.total_generation IS NULL)::INT + (h.carbon_intensity_gco2_kwh IS NULL)::INT
+                + (h.wind_speed IS NULL)::INT + (h.solar_radiation IS NULL)::INT) AS BIGINT) AS null_cells,
+       9 AS column_count,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM h h2 WHERE h2.zone = h.zone)) AS duplicate_rows,
+       min(timezone(z.time_zone, h.timestamp_utc AT TIME ZONE 'UTC')) AS first_local,
+       max(timezone(z.time_zone, h.timestamp_utc AT TIME ZONE 'UTC')) AS last_local,
+       min(renewable_share) AS min_share, max(renewable_share) AS max_share,
+       min(carbon_intensity_gco2_kwh) AS min_carbon, max(carbon_intensity_gco2_kwh) AS max_carbon
+FROM h JOIN zones z USING (zone) GROUP BY h.zone"""

@@ -21,10 +21,6 @@ DEFAULT_PRIORITY = "Balanced"
 BALANCED_WEIGHT = 0.5
 
 
-def _starts(size: int):
-    return F.sequence(F.lit(0), F.lit(LAST_HOUR + 1 - size))
-
-
 def window_candidates(profile: DataFrame, keys=("zone",), size: int = WINDOW_HOURS) -> DataFrame:
     """Every complete window of the hourly profile P.
 
@@ -195,3 +191,82 @@ def zone_window_report(candidates: DataFrame, ranked: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) over ``fl`` (see ``wattshift.operators.flags.FLAGGED_CTES``).
+# ``profile`` is P and ``candidates`` the complete windows of P.
+WINDOW_CTES = """
+profile AS (
+    SELECT zone, hour_local, avg(electricity_price) AS electricity_price,
+           avg(carbon_intensity_gco2_kwh) AS carbon_intensity_gco2_kwh,
+           avg(is_cheap_and_low_carbon) AS cheap_low_carbon_rate
+    FROM fl GROUP BY zone, hour_local
+),
+window_cands AS (
+    SELECT p.zone, CAST(s.start AS INTEGER) AS window_start, CAST(s.start + 4 AS INTEGER) AS window_end,
+           avg(p.electricity_price) AS avg_price, avg(p.carbon_intensity_gco2_kwh) AS avg_carbon,
+           avg(p.cheap_low_carbon_rate) AS good_rate
+    FROM profile p JOIN (SELECT unnest(range(0, 21)) AS start) s ON p.hour_local >= s.start AND p.hour_local < s.start + 4
+    GROUP BY p.zone, s.start HAVING count(*) = 4
+),
+pooled AS (
+    SELECT zone, hour_local, avg(electricity_price) AS avg_price, avg(carbon_intensity_gco2_kwh) AS avg_carbon_intensity,
+           sum(is_cheap_and_low_carbon) AS good, count(*) AS observed
+    FROM fl GROUP BY zone, hour_local
+),
+ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY zone ORDER BY round(good_rate, 9) DESC, round(avg_price, 9),
+                                      round(avg_carbon, 9), window_start) AS INTEGER) AS rank
+    FROM (
+        SELECT p.zone, CAST(s.start AS INTEGER) AS window_start, CAST(s.start + 4 AS INTEGER) AS window_end,
+               sum(p.good) / sum(p.observed) AS good_rate, avg(p.avg_price) AS avg_price,
+               avg(p.avg_carbon_intensity) AS avg_carbon
+        FROM pooled p JOIN (SELECT unnest(range(0, 21)) AS start) s ON p.hour_local >= s.start AND p.hour_local < s.start + 4
+        GROUP BY p.zone, s.start
+    )
+),
+balanced AS (
+    SELECT *, 0.5 * (avg_price - min(avg_price) OVER z) / nullif(max(avg_price) OVER z - min(avg_price) OVER z, 0)
+            + 0.5 * (avg_carbon - min(avg_carbon) OVER z) / nullif(max(avg_carbon) OVER z - min(avg_carbon) OVER z, 0)
+            AS balanced_score
+    FROM window_cands WINDOW z AS (PARTITION BY zone)
+),
+best_cost AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY zone ORDER BY round(avg_price, 9), round(avg_carbon, 9), window_start) AS rn FROM window_cands) WHERE rn = 1
+),
+best_carbon AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY zone ORDER BY round(avg_carbon, 9), round(avg_price, 9), window_start) AS rn FROM window_cands) WHERE rn = 1
+),
+best_balanced AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY zone ORDER BY round(balanced_score, 9) NULLS LAST, round(good_rate, 9) DESC, window_start) AS rn FROM balanced) WHERE rn = 1
+)"""
+
+LABEL_SQL = "printf('%02d:00–%02d:00', window_start, window_end)"
+
+WINDOW_CANDIDATES_SQL = "SELECT zone, window_start, window_end, avg_price, avg_carbon, good_rate FROM window_cands"
+
+RANK_WINDOWS_SQL = f"""
+SELECT zone, window_start, window_end, rank, {LABEL_SQL} AS label, good_rate, avg_price, avg_carbon FROM ranked"""
+
+BEST_WINDOW_COST_SQL = f"""
+SELECT zone, window_start, window_end, {LABEL_SQL} AS label, avg_price, avg_carbon, good_rate FROM best_cost"""
+
+BEST_WINDOW_CARBON_SQL = f"""
+SELECT zone, window_start, window_end, {LABEL_SQL} AS label, avg_price, avg_carbon, good_rate FROM best_carbon"""
+
+BEST_WINDOW_BALANCED_SQL = f"""
+SELECT zone, window_start, window_end, {LABEL_SQL} AS label, avg_price, avg_carbon, good_rate, balanced_score
+FROM best_balanced"""
+
+ZONE_WINDOW_REPORT_SQL = f"""
+SELECT zone, 'Balanced' AS method, window_start, window_end, {LABEL_SQL} AS label, avg_price, avg_carbon, good_rate FROM best_balanced
+UNION ALL SELECT zone, 'Lowest cost', window_start, window_end, {LABEL_SQL}, avg_price, avg_carbon, good_rate FROM best_cost
+UNION ALL SELECT zone, 'Lowest carbon', window_start, window_end, {LABEL_SQL}, avg_price, avg_carbon, good_rate FROM best_carbon
+UNION ALL SELECT zone, 'Good rate', window_start, window_end, {LABEL_SQL}, avg_price, avg_carbon, good_rate FROM ranked WHERE rank = 1"""
+
+RECOMMENDED_HOUR_CHART_SQL = """
+SELECT p.zone, p.hour_local, coalesce(p.hour_local >= r.window_start AND p.hour_local < r.window_end, false) AS in_window,
+       CASE WHEN p.hour_local >= r.window_start AND p.hour_local < r.window_end THEN p.electricity_price END AS recommended_price,
+       CASE WHEN coalesce(p.hour_local >= r.window_start AND p.hour_local < r.window_end, false) THEN NULL
+            ELSE p.electricity_price END AS other_price
+FROM profile p LEFT JOIN (SELECT * FROM ranked WHERE rank = 1) r USING (zone)"""

@@ -20,3 +20,17 @@ def with_hourly(statement: str, extra_ctes: str = "") -> str:
     """``statement`` over ``h``; ``extra_ctes`` may add more named steps."""
     more = f",\n{extra_ctes}" if extra_ctes else ""
     return f"WITH {HOURLY_CTES}{more}\n{statement}"
+
+
+def with_all_steps(statement: str) -> str:
+    """``statement`` over every named step: the hourly table, flags, local
+    calendar, daily summary, window candidates and rankings, and tasks."""
+    from wattshift.operators import flags, impact, profiles, recommend
+
+    steps = ",\n".join(
+        [HOURLY_CTES, flags.FLAGGED_CTES, profiles.DASHBOARD_CTE, recommend.WINDOW_CTES, impact.PAIRED_CTES]
+    )
+    body = statement.strip()
+    if body[:4].upper() == "WITH":
+        return f"WITH {steps},\n{body[4:]}"
+    return f"WITH {steps}\n{body}"

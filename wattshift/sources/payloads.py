@@ -282,3 +282,31 @@ def ingest_carbon(carbon_payloads: DataFrame) -> DataFrame:
 def payload_rejections(weather_payloads: DataFrame, carbon_payloads: DataFrame) -> DataFrame:
     """Quarantine report of refused weather and carbon payloads."""
     return weather_rejections(weather_payloads).unionByName(carbon_rejections(carbon_payloads))
+
+
+# Reference SQL (DuckDB) over the steps of ``wattshift/plans/hourly_table_ctes.sql``.
+INGEST_PRICES_SQL = "SELECT zone, timestamp_utc, electricity_price FROM prices"
+
+INGEST_WEATHER_SQL = "SELECT zone, timestamp_utc, wind_speed, solar_radiation FROM weather"
+
+INGEST_GENERATION_SQL = "SELECT zone, timestamp_utc, production_type, mw FROM generation"
+
+INGEST_CARBON_SQL = "SELECT zone, timestamp_utc, carbon_intensity_gco2_kwh FROM carbon"
+
+SELECT_CARBON_FOOTPRINT_SQL = """
+SELECT zone, request_start AT TIME ZONE 'UTC' AS request_start, fetched_at AT TIME ZONE 'UTC' AS fetched_at,
+       CAST(matching_footprints AS INTEGER) AS matching_footprints,
+       CASE WHEN matching_footprints IS NULL THEN 'unparsable' WHEN matching_footprints = 1 THEN 'ok'
+            WHEN matching_footprints = 0 THEN 'no_match' ELSE 'ambiguous' END AS status
+FROM carbon_kept"""
+
+PAYLOAD_REJECTIONS_SQL = """
+SELECT 'weather' AS source, zone, fetched_at AT TIME ZONE 'UTC' AS fetched_at, CAST(NULL AS TIMESTAMP) AS window_start,
+       CASE WHEN hr.time IS NULL OR hr.wind_speed_10m IS NULL OR hr.shortwave_radiation IS NULL THEN 'unparsable'
+            ELSE 'array_lengths' END AS reason
+FROM weather_parsed
+WHERE hr.time IS NULL OR hr.wind_speed_10m IS NULL OR hr.shortwave_radiation IS NULL
+   OR len(hr.time) <> len(hr.wind_speed_10m) OR len(hr.time) <> len(hr.shortwave_radiation)
+UNION ALL
+SELECT 'carbon', zone, fetched_at AT TIME ZONE 'UTC', request_start AT TIME ZONE 'UTC', reason
+FROM carbon_checked WHERE reason IS NOT NULL"""

@@ -18,9 +18,11 @@ expressions evaluated before the state step.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -40,6 +42,10 @@ STATE = "readings string, version long"
 
 MICROS_PER_HOUR = 3_600_000_000
 
+# The state functions travel to the Python workers by value, so the workers
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def stream_source(spark: SparkSession, data_dir: str, table: str, schema, max_files: int) -> DataFrame:
     """A landed table read as a stream of its files.
