@@ -204,3 +204,75 @@ def expanding_cv_folds(split: DataFrame, folds: int = FOLDS) -> DataFrame:
         "test_last",
         "persistence_rmse",
     )
+
+
+# Reference SQL (DuckDB) over ``h``: ``feat`` is the feature table and
+# ``split_rows`` adds each row's position and split.
+FEATURE_CTES = """
+feat_base AS (
+    SELECT h.*, timezone(z.time_zone, (h.timestamp_utc + INTERVAL 1 HOUR) AT TIME ZONE 'UTC') AS lt,
+           count(h.electricity_price) OVER r24 AS n24, avg(h.electricity_price) OVER r24 AS m24,
+           stddev_samp(h.electricity_price) OVER r24 AS s24
+    FROM h JOIN zones z USING (zone)
+    WINDOW r24 AS (PARTITION BY h.zone ORDER BY h.timestamp_utc RANGE BETWEEN INTERVAL 23 HOURS PRECEDING AND CURRENT ROW)
+),
+feat AS (
+    SELECT b.zone, b.timestamp_utc, b.timestamp_utc + INTERVAL 1 HOUR AS target_timestamp,
+           sin(2 * pi() * hour(b.lt) / 24) AS hour_sin, cos(2 * pi() * hour(b.lt) / 24) AS hour_cos,
+           sin(2 * pi() * (isodow(b.lt) - 1) / 7) AS day_sin, cos(2 * pi() * (isodow(b.lt) - 1) / 7) AS day_cos,
+           CAST(isodow(b.lt) - 1 >= 5 AS INTEGER) AS is_weekend,
+           b.electricity_price AS price_lag_1, p.electricity_price AS price_lag_24,
+           b.m24 AS price_rolling_mean_24, b.s24 AS price_rolling_std_24,
+           b.renewable_share AS renewable_lag_1, p.renewable_share AS renewable_lag_24,
+           b.carbon_intensity_gco2_kwh AS carbon_lag_1, p.carbon_intensity_gco2_kwh AS carbon_lag_24,
+           b.renewable_generation, b.total_generation, b.wind_speed, b.solar_radiation,
+           n.electricity_price AS target_price
+    FROM feat_base b
+    JOIN h p ON p.zone = b.zone AND p.timestamp_utc = b.timestamp_utc - INTERVAL 23 HOUR
+    JOIN h n ON n.zone = b.zone AND n.timestamp_utc = b.timestamp_utc + INTERVAL 1 HOUR
+    WHERE b.n24 = 24 AND b.s24 IS NOT NULL
+),
+split_rows AS (
+    SELECT *, CASE WHEN position <= floor(n * 0.8) THEN 'train' ELSE 'test' END AS split
+    FROM (SELECT *, row_number() OVER (PARTITION BY zone ORDER BY timestamp_utc) AS position,
+                 count(*) OVER (PARTITION BY zone) AS n FROM feat)
+)"""
+
+FEATURE_TABLE_SQL = "SELECT * FROM feat"
+
+CHRONOLOGICAL_SPLIT_SQL = "SELECT zone, timestamp_utc, position, split FROM split_rows"
+
+BASELINE_FORECASTS_SQL = """
+WITH tm AS (SELECT zone, avg(target_price) AS m FROM split_rows WHERE split = 'train' GROUP BY zone),
+forecasts AS (
+    SELECT s.zone, 'mean' AS model, s.target_price AS actual, tm.m AS predicted
+    FROM split_rows s LEFT JOIN tm USING (zone) WHERE s.split = 'test'
+    UNION ALL
+    SELECT zone, 'persistence', target_price, price_lag_1 FROM split_rows WHERE split = 'test'
+)
+SELECT zone, model, sqrt(avg(power(actual - predicted, 2))) AS rmse, avg(abs(actual - predicted)) AS mae,
+       CASE WHEN var_pop(actual) > 0 THEN 1 - sum(power(actual - predicted, 2)) / (var_pop(actual) * count(*)) END AS r2,
+       count(*) AS test_rows
+FROM forecasts GROUP BY zone, model"""
+
+IMPUTE_AND_SCALE_SQL = """
+SELECT feature, quantile_cont(value, 0.5) AS median, avg(value) AS mean, stddev_pop(value) AS std
+FROM (UNPIVOT (SELECT * EXCLUDE (zone, timestamp_utc, target_timestamp, target_price, position, n, split)
+               FROM split_rows WHERE split = 'train') ON COLUMNS(*) INTO NAME feature VALUE value)
+GROUP BY feature"""
+
+EXPANDING_CV_FOLDS_SQL = """
+WITH t AS (
+    SELECT *, position - 1 AS p, count(*) OVER (PARTITION BY zone) AS nt FROM split_rows WHERE split = 'train'
+), fold_rows AS (
+    SELECT t.*, CAST(fold AS INTEGER) AS fold, floor(nt / 5) AS s
+    FROM t, (SELECT unnest(range(0, 4)) AS fold)
+)
+SELECT zone, fold,
+       count(*) FILTER (WHERE p < nt - (4 - fold) * s) AS train_rows,
+       count(*) FILTER (WHERE p >= nt - (4 - fold) * s AND p < nt - (3 - fold) * s) AS test_rows,
+       min(timestamp_utc) FILTER (WHERE p >= nt - (4 - fold) * s AND p < nt - (3 - fold) * s) AS test_first,
+       max(timestamp_utc) FILTER (WHERE p >= nt - (4 - fold) * s AND p < nt - (3 - fold) * s) AS test_last,
+       sqrt(avg(power(target_price - price_lag_1, 2)) FILTER (WHERE p >= nt - (4 - fold) * s AND p < nt - (3 - fold) * s))
+           AS persistence_rmse
+FROM fold_rows WHERE s > 0 GROUP BY zone, fold"""

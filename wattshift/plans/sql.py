@@ -25,10 +25,17 @@ def with_hourly(statement: str, extra_ctes: str = "") -> str:
 def with_all_steps(statement: str) -> str:
     """``statement`` over every named step: the hourly table, flags, local
     calendar, daily summary, window candidates and rankings, and tasks."""
-    from wattshift.operators import flags, impact, profiles, recommend
+    from wattshift.operators import features, flags, impact, profiles, recommend
 
     steps = ",\n".join(
-        [HOURLY_CTES, flags.FLAGGED_CTES, profiles.DASHBOARD_CTE, recommend.WINDOW_CTES, impact.PAIRED_CTES]
+        [
+            HOURLY_CTES,
+            flags.FLAGGED_CTES,
+            profiles.DASHBOARD_CTE,
+            recommend.WINDOW_CTES,
+            impact.PAIRED_CTES,
+            features.FEATURE_CTES,
+        ]
     )
     body = statement.strip()
     if body[:4].upper() == "WITH":
