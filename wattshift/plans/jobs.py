@@ -103,6 +103,18 @@ def build_clean_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.build_clean_hourly(spark, data_dir)
 
 
+def hourly_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate rows the latest build refused, with the first rule each broke."""
+    pipeline.hourly(spark, data_dir)
+    return pipeline.quarantine(spark, data_dir)
+
+
+def null_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone, candidate rows the latest build dropped for a null measure."""
+    pipeline.hourly(spark, data_dir)
+    return pipeline.null_drops(spark, data_dir)
+
+
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return ho.constraint_violations(pipeline.Feeds(spark, data_dir).candidates())
 

@@ -134,11 +134,26 @@ def hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.select(*HOURLY_COLUMNS)
 
 
-def quarantine(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    """Quarantined candidate rows of the latest build, with their rule."""
+def _latest_side_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    """The side table ``name`` written by the build that made the current version."""
     root = _job_root(spark, data_dir)
-    names = storage.list_names(spark, f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine/{names[-1]}") if names else None
+    version = storage.current_version(spark, f"{root}/hourly_data")
+    names = storage.list_names(spark, f"{root}/{name}")
+    older = [n for n in names if version is not None and n <= version]
+    if not older:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{root}/{name}/{older[-1]}")
+
+
+def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined candidate rows of the current build, with their rule."""
+    schema = ", ".join(["zone string", "timestamp_utc timestamp_ntz"] + [f"{m} double" for m in MEASURES] + ["rule string"])
+    return _latest_side_table(spark, data_dir, "quarantine", schema)
+
+
+def null_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone, candidate rows the current build dropped for a null measure."""
+    return _latest_side_table(spark, data_dir, "null_drops", "zone string, rows_dropped_for_nulls bigint")
 
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
