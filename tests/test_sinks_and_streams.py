@@ -121,3 +121,17 @@ def test_boosting_beats_the_mean_on_a_planted_signal(spark):
     mean = train.agg(F.avg("label")).first()[0]
     base = test.agg(F.sqrt(F.avg(F.pow(F.col("label") - F.lit(mean), 2)))).first()[0]
     assert rmse < base
+
+
+def test_views_register_repeatably_and_columns_are_added_once(spark, odd_dir):
+    from wattshift.plans import views
+
+    first = [tuple(r) for r in jobs.register_views(spark, odd_dir).collect()]
+    again = [tuple(r) for r in jobs.register_views(spark, odd_dir).collect()]
+    assert first == again
+    assert first == [("hourly_data", "table"), ("vw_analysis_thresholds", "view"), ("vw_daily_summary_utc", "view"),
+                     ("vw_hourly_dashboard", "view"), ("vw_hourly_summary_utc", "view")]
+    assert spark.table("vw_hourly_dashboard").count() == pipeline.hourly(spark, odd_dir).count()
+    assert views.ensure_column(spark, "hourly_data", "demand_mw") is True
+    assert views.ensure_column(spark, "hourly_data", "demand_mw") is False
+    assert spark.table("hourly_data").where(F.col("demand_mw").isNotNull()).count() == 0

@@ -44,6 +44,11 @@ PARALLEL_FITS = 8
 
 PERMUTATION_REPEATS = 20
 
+# Rows per partition of the cached training sets. Tree learners run several
+# small jobs per tree; sizing partitions to the data (instead of the shuffle
+# default) keeps task overhead proportional to the work at every scale.
+ROWS_PER_PARTITION = 250_000
+
 
 def grid() -> list[tuple[int, float, int]]:
     return [(n, r, d) for n in GRID_TREES for r in GRID_RATES for d in GRID_DEPTHS]
@@ -114,6 +119,13 @@ def score(predictions: DataFrame) -> dict:
     return {"rmse": r["rmse"], "mae": r["mae"], "r2": r["r2"]}
 
 
+def compact(df: DataFrame) -> DataFrame:
+    """``df`` cached in as many partitions as its size needs (at least one)."""
+    rows = df.count()
+    parts = max(1, -(-rows // ROWS_PER_PARTITION))
+    return df.repartition(parts).cache()
+
+
 class Forecaster:
     """Fits and scores the candidate models over one split feature table."""
 
@@ -124,6 +136,7 @@ class Forecaster:
         self.scaling = Scaling.fit(self.train)
         self.folds = folds
         self._fold_rows = None
+        self._fold_sets = {}
         self._train_set = None
         self._test_set = None
 
@@ -131,14 +144,14 @@ class Forecaster:
     def train_set(self) -> DataFrame:
         """Assembled training rows, cached for the iterations of every fit."""
         if self._train_set is None:
-            self._train_set = assemble(self.train, self.scaling, keep=("zone", "timestamp_utc")).cache()
+            self._train_set = compact(assemble(self.train, self.scaling, keep=("zone", "timestamp_utc")))
         return self._train_set
 
     def test_set(self) -> DataFrame:
         if self._test_set is None:
-            self._test_set = assemble(
-                self.test, self.scaling, keep=("zone", "timestamp_utc", "target_timestamp", "price_lag_1")
-            ).cache()
+            self._test_set = compact(
+                assemble(self.test, self.scaling, keep=("zone", "timestamp_utc", "target_timestamp", "price_lag_1"))
+            )
         return self._test_set
 
     def fold_rows(self) -> DataFrame:
@@ -149,12 +162,21 @@ class Forecaster:
         return self._fold_rows
 
     def _fold(self, i: int, role: str) -> DataFrame:
-        f = self.fold_rows()
-        return f.where((F.col("fold") == i) & (F.col("role") == role))
+        """One fold's training or test rows, cached and sized on first use."""
+        if (i, role) not in self._fold_sets:
+            f = self.fold_rows()
+            self._fold_sets[(i, role)] = compact(f.where((F.col("fold") == i) & (F.col("role") == role)))
+        return self._fold_sets[(i, role)]
 
     # ------------------------------------------------------------ folds
+    def _prepare_folds(self) -> None:
+        for i in range(self.folds):
+            self._fold(i, "train")
+            self._fold(i, "test")
+
     def cv_rmse(self, estimator) -> float:
         """Mean over folds of the RMSE on each fold's test rows."""
+        self._prepare_folds()
 
         def one(i):
             model = estimator.copy().fit(self._fold(i, "train"))
@@ -174,6 +196,7 @@ class Forecaster:
         """
         most = max(GRID_TREES)
         jobs = [(r, d, i) for r in GRID_RATES for d in GRID_DEPTHS for i in range(self.folds)]
+        self._prepare_folds()
 
         def one(job):
             r, d, i = job

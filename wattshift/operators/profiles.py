@@ -343,6 +343,13 @@ def available_hours(hourly_local: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------ top-k
+def first_hours(hourly: DataFrame, k: int = 10) -> DataFrame:
+    """Per zone, the ``k`` earliest validated hours: a quick look at the table."""
+    w = Window.partitionBy("zone").orderBy("timestamp_utc")
+    ranked = hourly.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
+    return ranked.select("zone", "position", *[c for c in hourly.columns if c != "zone"])
+
+
 def top_good_hours(flagged: DataFrame, k: int = 10) -> DataFrame:
     """Per zone, the ``k`` cheapest good hours, higher share first on equal price."""
     w = Window.partitionBy("zone").orderBy(

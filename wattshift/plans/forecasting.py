@@ -44,6 +44,9 @@ MODEL_CLASSES = {
 DENSITY_POINTS = 200
 DENSITY_CUT = 3.0
 
+# Test rows per block within which one feature's values are permuted.
+PERMUTATION_BLOCK_ROWS = 200_000
+
 _lock = threading.RLock()
 
 
@@ -223,17 +226,27 @@ class ForecastRun:
             F.lit(bw).alias("bandwidth"),
         ).orderBy("point")
 
-    def permutation_importance(self, repeats: int = fc.PERMUTATION_REPEATS, seed: int = fc.SEED) -> DataFrame:
+    def permutation_importance(
+        self,
+        repeats: int = fc.PERMUTATION_REPEATS,
+        seed: int = fc.SEED,
+        rows_per_block: int = PERMUTATION_BLOCK_ROWS,
+    ) -> DataFrame:
         """Rise in held-out RMSE of the tuned model when one feature is shuffled.
 
-        Every (feature, repeat) pair gets its own copy of the test rows, in
-        which the feature's values are re-paired by a seeded hash ranking; one
-        model pass scores all copies, and one aggregate gives the RMSEs.
+        Every (feature, repeat) pair gets its own copy of the test rows. Each
+        copy is cut into blocks of about ``rows_per_block`` rows by a seeded
+        hash, and within a block the feature's values are re-paired by a
+        second seeded hash ranking: a random permutation whose window
+        partitions stay bounded however many test rows there are. One model
+        pass scores all copies and one aggregate gives the RMSEs.
         """
         model = self.tuned()
         f = self.forecaster()
         test = f.test.select("zone", "timestamp_utc", fe.TARGET, *fe.FEATURES)
         base_rmse = fc.score(model.transform(f.test_set()))["rmse"]
+        n = f.test_set().count()
+        blocks = max(1, -(-n // rows_per_block))
         pairs = F.array(
             *[
                 F.struct(F.lit(feat).alias("feature"), F.lit(rep).alias("rep"))
@@ -242,15 +255,26 @@ class ForecastRun:
             ]
         )
         copies = test.select("*", F.explode(pairs).alias("p")).select("*", "p.feature", "p.rep").drop("p")
-        group = Window.partitionBy("feature", "rep")
+        block = F.pmod(F.xxhash64(F.lit(seed), F.lit("block"), "feature", "rep", "zone", "timestamp_utc"), F.lit(blocks))
+        copies = copies.withColumn("block", block)
+        group = Window.partitionBy("feature", "rep", "block")
         own = F.row_number().over(group.orderBy("zone", "timestamp_utc"))
         shuffled = F.row_number().over(
             group.orderBy(F.xxhash64(F.lit(seed), "feature", "rep", "zone", "timestamp_utc"), "zone", "timestamp_utc")
         )
-        value = F.element_at(F.map_from_arrays(F.array(*[F.lit(x) for x in fe.FEATURES]), F.array(*[F.col(x).cast("double") for x in fe.FEATURES])), F.col("feature"))
-        ranked = copies.withColumn("own_rank", own).withColumn("shuffled_rank", shuffled).withColumn("v", value)
-        donors = ranked.select("feature", "rep", F.col("shuffled_rank").alias("own_rank"), F.col("v").alias("permuted"))
-        paired = ranked.drop("v", "shuffled_rank").join(donors, ["feature", "rep", "own_rank"], "inner")
+        by_name = F.map_from_arrays(
+            F.array(*[F.lit(x) for x in fe.FEATURES]), F.array(*[F.col(x).cast("double") for x in fe.FEATURES])
+        )
+        ranked = (
+            copies.withColumn("own_rank", own)
+            .withColumn("shuffled_rank", shuffled)
+            .withColumn("v", F.element_at(by_name, F.col("feature")))
+        )
+        keys = ["feature", "rep", "block", "own_rank"]
+        donors = ranked.select(
+            "feature", "rep", "block", F.col("shuffled_rank").alias("own_rank"), F.col("v").alias("permuted")
+        )
+        paired = ranked.drop("v", "shuffled_rank").join(donors, keys, "inner")
         overrides = {
             feat: F.when(F.col("feature") == feat, f.scaling.column(feat, "permuted")).otherwise(f.scaling.column(feat))
             for feat in fe.FEATURES
@@ -263,5 +287,6 @@ class ForecastRun:
             F.avg(F.col("rmse") - F.lit(base_rmse)).alias("importance_mean"),
             F.stddev_pop(F.col("rmse") - F.lit(base_rmse)).alias("importance_std"),
         )
-        w = Window.orderBy(F.col("importance_mean").desc(), "feature")
+        # 17 rows: ranking them in one partition is bounded by the feature count.
+        w = Window.partitionBy(F.lit(1)).orderBy(F.col("importance_mean").desc(), "feature")
         return imp.withColumn("rank", F.row_number().over(w))

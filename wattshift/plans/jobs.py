@@ -292,6 +292,10 @@ def available_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.available_hours(pipeline.hourly_local(spark, data_dir))
 
 
+def first_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pr.first_hours(pipeline.hourly(spark, data_dir))
+
+
 def top_good_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.top_good_hours(pipeline.flagged(spark, data_dir))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import threading
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from wattshift.sources import payloads
 from wattshift.sources.tables import Sources
 
 FEED_TABLES = ["price_payloads", "weather_payloads", "generation_readings", "carbon_payloads"]
+# Inputs whose change invalidates the stored tables derived here.
+FINGERPRINTED_TABLES = FEED_TABLES + ["zones"]
 
 _build_lock = threading.Lock()
 
@@ -63,12 +66,25 @@ class Feeds:
 
 def _input_paths(data_dir: str) -> list[str]:
     base = data_dir.rstrip("/")
-    return [f"{base}/{t}.parquet" for t in FEED_TABLES]
+    return [f"{base}/{t}.parquet" for t in FINGERPRINTED_TABLES]
+
+
+def _code_tag() -> str:
+    """A digest of this package's source, so changed logic never reuses old tables."""
+    root = Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for path in sorted(root.rglob("*")):
+        if path.suffix in (".py", ".sql"):
+            digest.update(path.read_bytes())
+    return digest.hexdigest()
+
+
+_CODE_TAG = _code_tag()
 
 
 def _job_root(spark: SparkSession, data_dir: str) -> str:
     """Folder of the tables derived from one set of inputs (by fingerprint)."""
-    fp = storage.fingerprint(spark, _input_paths(data_dir))
+    fp = storage.fingerprint(spark, _input_paths(data_dir)) + "|" + _CODE_TAG
     tag = hashlib.sha1(fp.encode()).hexdigest()[:16]
     return session.workspace(spark, data_dir, f"hourly-{tag}")
 

@@ -91,3 +91,16 @@ def register_views(spark: SparkSession, location: str) -> DataFrame:
     objects = spark.sql("SHOW TABLES").where(F.col("tableName").isin(wanted))
     kind = F.when(F.col("isTemporary"), F.lit("view")).otherwise(F.lit("table"))
     return objects.select(F.col("tableName").alias("name"), kind.alias("kind")).distinct().orderBy("kind", "name")
+
+
+def ensure_column(spark: SparkSession, name: str, column: str, data_type: str = "double") -> bool:
+    """Add a nullable column to the catalog table ``name`` only when it is absent.
+
+    Returns whether the column was added. Existing rows read it as NULL; the
+    Parquet files are not rewritten.
+    """
+    present = {f.name for f in spark.table(name).schema.fields}
+    if column in present:
+        return False
+    spark.sql(f"ALTER TABLE {name} ADD COLUMNS (`{column}` {data_type})")
+    return True

@@ -13,8 +13,13 @@ SESSION_TIME_ZONE = "UTC"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC so instants render as UTC wall-clock."""
+    """Pin the session time zone to UTC so instants render as UTC wall-clock,
+    and keep adaptive execution on: the jobs rely on it to broadcast small
+    lookup sides by their measured size and to split skewed join partitions
+    (a hot zone's load tasks) at run time."""
     spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark
 
 
@@ -34,6 +39,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
     own = tempfile.mkdtemp(prefix="wattshift-ckpt-")
     sc.setCheckpointDir(own)
     return own
