@@ -50,9 +50,10 @@ def hourly_generation_mix(generation: DataFrame, keywords=RENEWABLE_KEYWORDS) ->
     type means are summed; a type whose readings are all null adds nothing, and
     an hour where none has a value totals 0 with a NULL share.
     """
+    if "hour" not in generation.columns:
+        generation = generation.withColumn("hour", utc_hour())
     per_type = (
-        generation.withColumn("hour", utc_hour())
-        .groupBy("zone", "hour", "production_type")
+        generation.groupBy("zone", "hour", "production_type")
         .agg(F.avg("mw").alias("type_mw"))
     )
     renewable = F.when(is_renewable("production_type", keywords), F.col("type_mw"))
@@ -78,9 +79,10 @@ def hourly_carbon_complete(carbon: DataFrame, readings: int = READINGS_PER_HOUR)
     ``carbon`` holds one value per zone and instant (last wins already). NULL
     values do not count, so an hour with a missing slot gives no row.
     """
+    if "hour" not in carbon.columns:
+        carbon = carbon.withColumn("hour", utc_hour())
     per_hour = (
-        carbon.withColumn("hour", utc_hour())
-        .groupBy("zone", "hour")
+        carbon.groupBy("zone", "hour")
         .agg(
             F.count("carbon_intensity_gco2_kwh").alias("n"),
             F.avg("carbon_intensity_gco2_kwh").alias("carbon_intensity_gco2_kwh"),

@@ -53,10 +53,11 @@ class Feeds:
         return payloads.ingest_carbon(self.src.carbon_payloads)
 
     def generation_mix(self) -> DataFrame:
-        return hourly_ops.hourly_generation_mix(self.generation())
+        return hourly_ops.hourly_generation_mix(payloads.current_generation(self.src.generation_readings))
 
     def carbon_hourly(self) -> DataFrame:
-        return hourly_ops.hourly_carbon_complete(self.carbon())
+        values = payloads.carbon_values(self.src.carbon_payloads)
+        return hourly_ops.hourly_carbon_complete(payloads.last_value_per_instant(values))
 
     def candidates(self) -> DataFrame:
         return hourly_ops.candidate_hours(

@@ -106,6 +106,33 @@ def ingest_weather(weather_payloads: DataFrame) -> DataFrame:
 
 
 # ----------------------------------------------------------------- generation
+def _utc_hour(ts: Column) -> Column:
+    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+
+
+def current_generation(generation_readings: DataFrame) -> DataFrame:
+    """Current readings with their UTC ``hour``, partitioned by (zone, hour).
+
+    The readings are shuffled once, on (zone, hour); the last-wins reduction
+    per reading and every later hourly aggregate then run inside those
+    partitions without another exchange. No key is hot: an hour holds at most
+    four readings per production type.
+    """
+    kept = generation_readings.where(
+        F.col("metric").isNull() | (F.col("metric") == F.lit(AGGREGATED_METRIC))
+    ).select(
+        "zone",
+        instant_to_utc_wallclock("timestamp").alias("timestamp_utc"),
+        "production_type",
+        "mw",
+        "published_at",
+    )
+    kept = kept.withColumn("hour", _utc_hour(F.col("timestamp_utc"))).repartition("zone", "hour")
+    return kept.groupBy("zone", "hour", "timestamp_utc", "production_type").agg(
+        F.max_by("mw", "published_at").alias("mw")
+    )
+
+
 def ingest_generation(generation_readings: DataFrame) -> DataFrame:
     """One current reading per zone, instant and production type.
 
@@ -113,19 +140,7 @@ def ingest_generation(generation_readings: DataFrame) -> DataFrame:
     among revisions, the one published last. Identical landed rows collapse
     because they carry the same publication time and value.
     """
-    kept = generation_readings.where(
-        F.col("metric").isNull() | (F.col("metric") == F.lit(AGGREGATED_METRIC))
-    )
-    return (
-        kept.groupBy("zone", "timestamp", "production_type")
-        .agg(F.max_by("mw", "published_at").alias("mw"))
-        .select(
-            "zone",
-            instant_to_utc_wallclock("timestamp").alias("timestamp_utc"),
-            "production_type",
-            "mw",
-        )
-    )
+    return current_generation(generation_readings).select("zone", "timestamp_utc", "production_type", "mw")
 
 
 # --------------------------------------------------------------------- carbon
@@ -264,19 +279,24 @@ def carbon_values(carbon_payloads: DataFrame) -> DataFrame:
 
 
 def last_value_per_instant(values: DataFrame) -> DataFrame:
-    """Keep, per zone and instant, the value that arrived last.
+    """Keep, per zone and instant, the value that arrived last, with its UTC ``hour``.
 
-    Last means latest fetch, then later series, then later position.
+    Last means latest fetch, then later series, then later position. Values
+    are shuffled once, on (zone, hour), so the hourly completeness step that
+    follows needs no further exchange.
     """
     order = F.struct("fetched_at", "series_pos", "value_pos")
-    return values.groupBy("zone", "timestamp_utc").agg(
+    by_hour = values.withColumn("hour", _utc_hour(F.col("timestamp_utc"))).repartition("zone", "hour")
+    return by_hour.groupBy("zone", "hour", "timestamp_utc").agg(
         F.max_by("value", order).alias("carbon_intensity_gco2_kwh")
     )
 
 
 def ingest_carbon(carbon_payloads: DataFrame) -> DataFrame:
     """Validated 15-minute carbon intensity per zone, last value per instant."""
-    return last_value_per_instant(carbon_values(carbon_payloads))
+    return last_value_per_instant(carbon_values(carbon_payloads)).select(
+        "zone", "timestamp_utc", "carbon_intensity_gco2_kwh"
+    )
 
 
 def payload_rejections(weather_payloads: DataFrame, carbon_payloads: DataFrame) -> DataFrame:
