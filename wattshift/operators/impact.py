@@ -104,10 +104,11 @@ def hour_lookup(flagged_local: DataFrame) -> DataFrame:
 def distinct_tasks(load_tasks: DataFrame) -> DataFrame:
     """Retried tasks repeat whole rows under one task_id; keep one.
 
-    The shuffle is on the 64-bit random task_id, so it is even whatever the
-    zone mix.
+    Copies are identical rows, so a hash aggregate on the whole row removes
+    them, combining map-side first; the shuffle hashes the random 64-bit
+    task_id with the rest of the row, so it is even whatever the zone mix.
     """
-    return load_tasks.dropDuplicates(["task_id"])
+    return load_tasks.distinct()
 
 
 def lookup_task_hours(tasks: DataFrame, lookup: DataFrame, extra=()) -> DataFrame:

@@ -37,12 +37,12 @@ def ingest_prices(price_payloads: DataFrame) -> DataFrame:
     """One raw price row per reading of every landed daily price document.
 
     Identical landed rows count once (rows equal on zone, delivery date and
-    fetch time are copies); a day fetched twice keeps both fetches, so hours
-    may repeat. Bodies that are null, not JSON or without a non-empty
+    fetch time are whole copies, removed by a hash aggregate on the row); a
+    day fetched twice keeps both fetches, so hours may repeat. Bodies that are null, not JSON or without a non-empty
     ``Prices`` array give no rows. Readings keep their grain and are not
     deduplicated.
     """
-    docs = price_payloads.dropDuplicates(["zone", "delivery_date", "fetched_at"])
+    docs = price_payloads.distinct()
     readings = docs.select(
         "zone",
         F.from_json("body", schemas.PRICE_BODY).getField("Prices").alias("prices"),
@@ -56,7 +56,7 @@ def ingest_prices(price_payloads: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------------- weather
 def _weather_parsed(weather_payloads: DataFrame) -> DataFrame:
-    docs = weather_payloads.dropDuplicates(["zone", "fetched_at"])
+    docs = weather_payloads.distinct()
     hourly = F.from_json("body", schemas.WEATHER_BODY).getField("hourly")
     parsed = docs.select(
         "zone",
