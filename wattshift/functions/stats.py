@@ -29,12 +29,12 @@ def mae(actual, predicted) -> Column:
 def regression_metrics(actual="actual", predicted="predicted") -> list[Column]:
     """RMSE, MAE and R² = 1 - SSE/SST (SST about the scored rows' own mean).
 
-    Computed in one pass: SST = Σy² - (Σy)²/n. R² is NULL when SST is 0.
+    Computed in one pass, with SST = n × population variance of the actual
+    values. R² is NULL when SST is 0.
     """
     a, p = col(actual), col(predicted)
     n = F.count(a)
     sse = F.sum(F.pow(a - p, 2))
-    sst = F.sum(F.pow(a, 2)) - F.pow(F.sum(a), 2) / n
     sst_var = F.var_pop(a) * n
     return [
         F.sqrt(sse / n).alias("rmse"),

@@ -270,3 +270,27 @@ SELECT p.zone, p.hour_local, coalesce(p.hour_local >= r.window_start AND p.hour_
        CASE WHEN coalesce(p.hour_local >= r.window_start AND p.hour_local < r.window_end, false) THEN NULL
             ELSE p.electricity_price END AS other_price
 FROM profile p LEFT JOIN (SELECT * FROM ranked WHERE rank = 1) r USING (zone)"""
+
+WEEKDAY_BEST_WINDOWS_SQL = f"""
+WITH wk_profile AS (
+    SELECT zone, weekday_name_local AS weekday_name, hour_local, avg(electricity_price) AS electricity_price,
+           avg(carbon_intensity_gco2_kwh) AS carbon_intensity_gco2_kwh, avg(is_cheap_and_low_carbon) AS good
+    FROM fl GROUP BY ALL
+), wk_cands AS (
+    SELECT p.zone, p.weekday_name, CAST(s.start AS INTEGER) AS window_start, CAST(s.start + 4 AS INTEGER) AS window_end,
+           avg(p.electricity_price) AS avg_price, avg(p.carbon_intensity_gco2_kwh) AS avg_carbon, avg(p.good) AS good_rate
+    FROM wk_profile p JOIN (SELECT unnest(range(0, 21)) AS start) s ON p.hour_local >= s.start AND p.hour_local < s.start + 4
+    GROUP BY p.zone, p.weekday_name, s.start HAVING count(*) = 4
+), wk_scored AS (
+    SELECT *, 0.5 * (avg_price - min(avg_price) OVER z) / nullif(max(avg_price) OVER z - min(avg_price) OVER z, 0)
+            + 0.5 * (avg_carbon - min(avg_carbon) OVER z) / nullif(max(avg_carbon) OVER z - min(avg_carbon) OVER z, 0)
+            AS balanced_score
+    FROM wk_cands WINDOW z AS (PARTITION BY zone, weekday_name)
+)
+SELECT zone, weekday_name, window_start, window_end, (window_start + window_end) / 2.0 AS midpoint,
+       {LABEL_SQL} AS label, avg_price AS average_price, avg_carbon AS average_carbon
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY zone, weekday_name
+                                 ORDER BY round(balanced_score, 9) NULLS LAST, round(good_rate, 9) DESC, window_start) AS rn
+    FROM wk_scored
+) WHERE rn = 1"""
