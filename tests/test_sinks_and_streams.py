@@ -135,3 +135,19 @@ def test_views_register_repeatably_and_columns_are_added_once(spark, odd_dir):
     assert views.ensure_column(spark, "hourly_data", "demand_mw") is True
     assert views.ensure_column(spark, "hourly_data", "demand_mw") is False
     assert spark.table("hourly_data").where(F.col("demand_mw").isNotNull()).count() == 0
+
+
+def test_generation_wide_hourly_holds_type_means(spark, odd_dir):
+    from wattshift.sources import payloads
+
+    wide = jobs.generation_wide_hourly(spark, odd_dir)
+    types = [c for c in wide.columns if c not in ("zone", "timestamp_utc")]
+    assert types == sorted(types) and len(types) >= 7
+    long = wide.unpivot(["zone", "timestamp_utc"], types, "production_type", "mw").where(F.col("mw").isNotNull())
+    readings = payloads.ingest_generation(
+        jobs._src(spark, odd_dir).generation_readings
+    ).withColumn("timestamp_utc", F.date_trunc("hour", "timestamp_utc").cast("timestamp_ntz"))
+    expected = readings.groupBy("zone", "timestamp_utc", "production_type").agg(F.avg("mw").alias("mw")).where(
+        F.col("mw").isNotNull()
+    )
+    assert_same_rows(long, expected.toPandas())
