@@ -24,6 +24,7 @@ from wattshift.plans.forecasting import ForecastRun
 from wattshift.schemas import HOURLY_COLUMNS
 from wattshift.sources import files, payloads
 from wattshift.sources.tables import Sources
+from wattshift.streaming import streams
 
 
 def _src(spark, data_dir) -> Sources:
@@ -399,6 +400,12 @@ def fleet_annual_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return im.fleet_annual_impact(_src(spark, data_dir).fleet_scenarios, paired_window_average(spark, data_dir))
 
 
+def carbon_stream_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carbon payloads the carbon stream has refused so far, with the reason."""
+    streams.stream_carbon_hourly(spark, data_dir)
+    return streams.carbon_stream_rejections(spark, data_dir)
+
+
 # ------------------------------------------------------------ forecasting
 _runs: dict[tuple, ForecastRun] = {}
 

@@ -265,4 +265,9 @@ def stream_carbon_hourly(spark: SparkSession, data_dir: str, max_files: int = 1)
 def carbon_stream_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct payloads the carbon stream refused so far."""
     root = _stream_root(spark, data_dir, "carbon")
-    return spark.read.parquet(f"{root}/rejections").dropDuplicates(["zone", "fetched_at", "window_start"])
+    schema = "source string, zone string, fetched_at timestamp_ntz, window_start timestamp_ntz, reason string"
+    return (
+        spark.read.schema(schema)
+        .parquet(f"{root}/rejections")
+        .dropDuplicates(["zone", "fetched_at", "window_start"])
+    )
