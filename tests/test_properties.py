@@ -77,3 +77,25 @@ def test_analysis_plans_have_no_python_and_windows_are_partitioned(spark, odd_di
         plan = getattr(jobs, name)(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
         assert "SinglePartition" not in plan, name
+
+
+def test_approximate_quartiles_stay_within_the_rank_error(spark):
+    import math
+    import os
+
+    from wattshift.plans import pipeline
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    h = pipeline.hourly(spark, folder).toPandas()
+    out = jobs.approx_quartile_thresholds(spark, folder).collect()
+    assert len(out) == h["zone"].nunique() + 1
+    for row in out:
+        group = h if row.zone is None else h[h["zone"] == row.zone]
+        n = len(group)
+        assert row.rows == n
+        for column, v in [("electricity_price", row.cheap_price_threshold),
+                          ("carbon_intensity_gco2_kwh", row.low_carbon_threshold_gco2_kwh)]:
+            below = int((group[column] < v).sum())
+            at_or_below = int((group[column] <= v).sum())
+            assert below <= math.ceil(0.25 * n) + math.ceil(0.01 * n)
+            assert at_or_below >= math.floor(0.25 * n) - math.ceil(0.01 * n)

@@ -10,7 +10,7 @@ from compare import assert_same_rows, duckdb_frame
 from wattshift.operators import features, flags, hourly, impact, profiles, quality, recommend
 from wattshift.plans import jobs
 from wattshift.plans.sql import with_all_steps
-from wattshift.sources import payloads
+from wattshift.sources import files, payloads
 
 CASES = {
     "ingest_prices": payloads.INGEST_PRICES_SQL,
@@ -69,6 +69,10 @@ CASES = {
     "task_savings_by_zone": impact.TASK_SAVINGS_BY_ZONE_SQL,
     "household_annual_savings": impact.HOUSEHOLD_ANNUAL_SAVINGS_SQL,
     "fleet_annual_impact": impact.FLEET_ANNUAL_IMPACT_SQL,
+    "publish_bi_extract": files.BI_EXTRACT_SQL,
+    "load_extract": files.BI_EXTRACT_SQL,
+    "scan_raw_csv": files.SCAN_RAW_CSV_SQL,
+    "reconcile_counts": quality.RECONCILE_COUNTS_SQL,
     "feature_table": features.FEATURE_TABLE_SQL,
     "chronological_split": features.CHRONOLOGICAL_SPLIT_SQL,
     "baseline_forecasts": features.BASELINE_FORECASTS_SQL,

@@ -115,3 +115,8 @@ SELECT h.zone,
        min(renewable_share) AS min_share, max(renewable_share) AS max_share,
        min(carbon_intensity_gco2_kwh) AS min_carbon, max(carbon_intensity_gco2_kwh) AS max_carbon
 FROM h JOIN zones z USING (zone) GROUP BY h.zone"""
+
+RECONCILE_COUNTS_SQL = """
+SELECT zone, count(*) AS validated_rows, count(*) AS stored_rows, count(*) AS view_rows,
+       CAST(sum(is_cheap_and_low_carbon) AS BIGINT) AS good_hours, sum(is_cheap_and_low_carbon) >= 1 AS ok
+FROM f GROUP BY zone"""

@@ -156,3 +156,22 @@ def load_extract(spark: SparkSession, path: str) -> DataFrame:
         else:
             cols.append(F.col(c).cast(t).alias(c))
     return raw.select(*cols).orderBy("zone", "timestamp_local", "timestamp_utc")
+
+
+# Reference SQL (DuckDB) over the steps of ``wattshift/plans/hourly_table_ctes.sql``
+# and ``wattshift.operators.flags.FLAGGED_CTES``.
+BI_EXTRACT_SQL = """
+SELECT zone, timestamp_utc, timestamp_local, date_local, hour_local, weekday_name_local, electricity_price,
+       renewable_share, renewable_generation, total_generation, carbon_intensity_gco2_kwh, wind_speed,
+       solar_radiation, is_cheap, is_low_carbon, is_cheap_and_low_carbon, is_clean, is_cheap_and_clean,
+       is_negative_price
+FROM fl"""
+
+SCAN_RAW_CSV_SQL = """
+SELECT 'prices' AS feed, zone, timestamp_utc, 'electricity_price' AS measure, electricity_price AS value
+FROM prices WHERE electricity_price IS NOT NULL
+UNION ALL SELECT 'weather', zone, timestamp_utc, 'wind_speed', wind_speed FROM weather WHERE wind_speed IS NOT NULL
+UNION ALL SELECT 'weather', zone, timestamp_utc, 'solar_radiation', solar_radiation FROM weather WHERE solar_radiation IS NOT NULL
+UNION ALL SELECT 'carbon', zone, timestamp_utc, 'carbon_intensity_gco2_kwh', carbon_intensity_gco2_kwh
+FROM carbon WHERE carbon_intensity_gco2_kwh IS NOT NULL
+UNION ALL SELECT 'generation', zone, timestamp_utc, production_type, mw FROM generation WHERE mw IS NOT NULL"""
