@@ -151,3 +151,10 @@ def test_generation_wide_hourly_holds_type_means(spark, odd_dir):
         F.col("mw").isNotNull()
     )
     assert_same_rows(long, expected.toPandas())
+
+
+def test_each_priced_task_occurs_once(spark, odd_dir):
+    priced = jobs.task_shift_savings(spark, odd_dir)
+    assert priced.groupBy("task_id").count().where(F.col("count") > 1).count() == 0
+    rejected = jobs.rejected_tasks(spark, odd_dir)
+    assert rejected.where(F.col("kwh").between(0.1, 100)).count() == 0

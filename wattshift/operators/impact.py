@@ -183,8 +183,11 @@ TASK_SAVINGS_COLUMNS = [
 
 def task_savings_by_zone(savings: DataFrame) -> DataFrame:
     """Per zone and verdict: tasks, energy, and total cost and carbon saved."""
+    # Each task occurs once here (copies are removed before the many-to-one
+    # lookup join), so a plain count is the distinct count and the roll-up is
+    # a single partial-plus-final aggregate with no extra shuffle of task ids.
     return savings.groupBy("zone", "verdict").agg(
-        F.count_distinct("task_id").alias("tasks"),
+        F.count(F.lit(1)).alias("tasks"),
         F.sum("kwh").alias("total_kwh"),
         F.sum("cost_saving").alias("total_cost_saving"),
         F.sum("carbon_saving_kg").alias("total_carbon_saving_kg"),
