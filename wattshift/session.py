@@ -57,6 +57,7 @@ def workspace(spark: SparkSession, data_dir: str, name: str) -> str:
     input path is hashed so that different inputs never share derived tables.
     """
     root = checkpoint_root(spark).rstrip("/")
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    source = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     base = root if "://" in root and not root.startswith("file:") else _strip_scheme(root)
     return f"{base}/wattshift/{tag}/{name}"
