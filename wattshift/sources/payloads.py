@@ -32,6 +32,16 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 MISSING_TEXT = "NaN"
 
 
+def parsed_once(df: DataFrame, parsed: Column, name: str, *keep: str) -> DataFrame:
+    """``keep`` columns plus ``parsed`` (a JSON parse) as column ``name``.
+
+    The parse is the input of a one-element generator, so it runs exactly
+    once per row: the optimiser cannot copy a generator's output expression
+    into the filters and projections that use it.
+    """
+    return df.select(*keep, F.explode(F.array(parsed)).alias(name))
+
+
 # --------------------------------------------------------------------- prices
 def ingest_prices(price_payloads: DataFrame) -> DataFrame:
     """One raw price row per reading of every landed daily price document.
@@ -57,7 +67,8 @@ def ingest_prices(price_payloads: DataFrame) -> DataFrame:
 # -------------------------------------------------------------------- weather
 def _weather_parsed(weather_payloads: DataFrame) -> DataFrame:
     docs = weather_payloads.distinct()
-    hourly = F.from_json("body", schemas.WEATHER_BODY).getField("hourly")
+    docs = parsed_once(docs, F.from_json("body", schemas.WEATHER_BODY).getField("hourly"), "hourly", "zone", "fetched_at")
+    hourly = F.col("hourly")
     parsed = docs.select(
         "zone",
         "fetched_at",
@@ -166,12 +177,7 @@ def checked_carbon_payloads(carbon_payloads: DataFrame) -> DataFrame:
     body = F.col("body")
     is_list = F.ltrim(body).startswith("[")
     parsed_body = F.when(is_list, F.from_json(body, schemas.CARBON_BODY))
-    p = carbon_payloads.select(
-        "zone",
-        "request_start",
-        "fetched_at",
-        parsed_body.alias("footprints"),
-    )
+    p = parsed_once(carbon_payloads, parsed_body, "footprints", "zone", "request_start", "fetched_at")
     matched = F.filter("footprints", lambda fp: _matches_footprint(fp, F.col("zone")))
     p = p.withColumn("matched", matched).withColumn(
         "matching_footprints", F.size("matched").cast("int")
