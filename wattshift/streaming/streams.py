@@ -1,23 +1,22 @@
 """Incremental hourly generation and carbon tables from streams of landed rows.
 
 Readings may arrive in any order and arbitrarily late, and revisions replace
-earlier values, so no watermark can close an hour. Each hour is instead a
-small keyed state (the current readings of one zone and UTC hour, at most a
-few dozen entries) kept by ``applyInPandasWithState``: a micro-batch updates
-the states of the hours it touches and re-emits those hours with a new
-version number. The append-only file sink and the state store are both
+earlier values, so no watermark can close an hour. Each zone and UTC day is
+instead a keyed state (the current readings of that day, about a thousand at
+15-minute grain) kept by ``applyInPandasWithState``: a micro-batch updates the
+states of the days it touches and re-emits their hours with a new version
+number. The append-only file sink and the state store are both
 committed with the checkpoint, so a stopped job resumes where it left off
 without counting anything twice; the current table is the latest version of
 every hour.
 
-Per-row work inside the state function is limited to merging readings; the
-renewable classification, payload validation and parsing are Spark
-expressions evaluated before the state step.
+The state functions merge with vectorised pandas operations; the renewable
+classification, payload validation and parsing are Spark expressions
+evaluated before the state step.
 """
 
 from __future__ import annotations
 
-import json
 import sys
 from collections.abc import Iterator
 
@@ -38,9 +37,20 @@ GENERATION_OUT = (
     "renewable_share double, version long"
 )
 CARBON_OUT = "zone string, hour long, carbon_intensity_gco2_kwh double, complete boolean, version long"
-STATE = "readings string, version long"
+GENERATION_STATE = (
+    "ts array<long>, production_type array<string>, pub array<long>, mw array<double>, "
+    "renewable array<boolean>, version long"
+)
+CARBON_STATE = (
+    "ts array<long>, fetched array<long>, series_pos array<int>, value_pos array<int>, "
+    "value array<double>, version long"
+)
 
 MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+
+GENERATION_FIELDS = ["ts", "production_type", "pub", "mw", "renewable"]
+CARBON_FIELDS = ["ts", "fetched", "series_pos", "value_pos", "value"]
 
 # The state functions travel to the Python workers by value, so the workers
 # need not have this package installed.
@@ -64,78 +74,79 @@ def _stream_root(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{pipeline.hourly_table_path(spark, data_dir)}_streams/{name}"
 
 
-def _load_state(state: GroupState) -> tuple[dict, int]:
+def _merged(state: GroupState, fields: list[str], batches: Iterator[pd.DataFrame]) -> tuple[pd.DataFrame, int]:
+    """The state's rows followed by the new batch rows, and the state version."""
+    frames = []
+    version = 0
     if state.exists:
-        readings, version = state.get
-        return {tuple(k): v for k, v in json.loads(readings)}, int(version)
-    return {}, 0
+        *arrays, version = state.get
+        frames.append(pd.DataFrame({f: list(a) for f, a in zip(fields, arrays)}))
+    frames.extend(pdf[fields] for pdf in batches)
+    return pd.concat(frames, ignore_index=True), int(version)
 
 
-def _save_state(state: GroupState, current: dict, version: int) -> None:
-    state.update((json.dumps([[list(k), v] for k, v in current.items()]), version))
+def _save(state: GroupState, current: pd.DataFrame, fields: list[str], version: int) -> None:
+    state.update(tuple([current[f].tolist() for f in fields] + [version]))
 
 
 # --------------------------------------------------------------- generation
 def merge_generation(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge readings of one (zone, hour); the latest publication of a reading wins.
+    """Merge the readings of one zone and UTC day, then re-emit its hours.
 
-    A reading is (instant, production type); its value is kept with its
-    publication time and whether the type counts as renewable.
+    A reading is (instant, production type); the latest publication wins.
+    Each hour sums its production types' mean power over non-null readings.
     """
-    zone, hour = key
-    current, version = _load_state(state)
-    for pdf in batches:
-        for ts, ptype, pub, mw, ren in zip(
-            pdf["ts"], pdf["production_type"], pdf["pub"], pdf["mw"], pdf["renewable"]
-        ):
-            k = (int(ts), str(ptype))
-            value = None if pd.isna(mw) else float(mw)
-            old = current.get(k)
-            if old is None or int(pub) > old[0]:
-                current[k] = [int(pub), value, bool(ren)]
-    per_type: dict[str, list] = {}
-    for (_, ptype), (_, value, ren) in current.items():
-        per_type.setdefault(ptype, [[], ren])[0].append(value)
-    total = renewable = 0.0
-    for values, ren in per_type.values():
-        present = [v for v in values if v is not None]
-        if present:
-            mean = sum(present) / len(present)
-            total += mean
-            if ren:
-                renewable += mean
-    share = renewable / total if total != 0 else None
+    zone, _ = key
+    rows, version = _merged(state, GENERATION_FIELDS, batches)
+    current = (
+        rows.sort_values(["ts", "production_type", "pub"], kind="stable")
+        .drop_duplicates(["ts", "production_type"], keep="last")
+        .reset_index(drop=True)
+    )
+    current["mw"] = current["mw"].astype("float64")
     version += 1
-    _save_state(state, current, version)
+    _save(state, current, GENERATION_FIELDS, version)
+    current["hour"] = current["ts"] // MICROS_PER_HOUR
+    grouped = current.groupby(["hour", "production_type"], sort=False)
+    means = grouped["mw"].mean()
+    renewable = grouped["renewable"].first().astype(bool)
+    hour_of = means.index.get_level_values(0)
+    total = means.fillna(0.0).groupby(hour_of).sum()
+    green = means.where(renewable, 0.0).fillna(0.0).groupby(hour_of).sum()
+    share = (green / total).where(total != 0)
     yield pd.DataFrame(
-        [{
+        {
             "zone": zone,
-            "hour": int(hour),
-            "total_generation": total,
-            "renewable_generation": renewable,
-            "renewable_share": share,
+            "hour": total.index.astype("int64"),
+            "total_generation": total.to_numpy(dtype="float64"),
+            "renewable_generation": green.to_numpy(dtype="float64"),
+            "renewable_share": share.to_numpy(dtype="float64"),
             "version": version,
-        }]
+        }
     )
 
 
 def generation_updates(readings: DataFrame) -> DataFrame:
-    """Streaming hour updates from a stream of landed generation readings."""
+    """Streaming hour updates from a stream of landed generation readings.
+
+    State is kept per zone and UTC day: a late reading or a revision re-emits
+    that day's hours, and no key holds more than one day of one zone.
+    """
     kept = readings.where(
         F.col("metric").isNull() | (F.col("metric") == F.lit(payloads.AGGREGATED_METRIC))
     )
     ts = F.unix_micros(F.col("timestamp"))
     rows = kept.select(
         "zone",
-        F.floor(ts / MICROS_PER_HOUR).cast("long").alias("hour"),
+        F.floor(ts / MICROS_PER_DAY).cast("long").alias("day"),
         ts.alias("ts"),
         "production_type",
         F.unix_micros("published_at").alias("pub"),
         "mw",
         is_renewable("production_type").alias("renewable"),
     )
-    return rows.groupBy("zone", "hour").applyInPandasWithState(
-        merge_generation, GENERATION_OUT, STATE, "append", GroupStateTimeout.NoTimeout
+    return rows.groupBy("zone", "day").applyInPandasWithState(
+        merge_generation, GENERATION_OUT, GENERATION_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
@@ -186,52 +197,51 @@ def stream_hourly_generation(spark: SparkSession, data_dir: str, max_files: int
 
 # ------------------------------------------------------------------ carbon
 def merge_carbon(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge values of one (zone, hour); the value that arrived last wins.
+    """Merge the values of one zone and UTC day, then re-emit its hours.
 
-    Last means latest fetch, then later series, then later position. The hour
-    is complete when exactly four of its instants hold a value.
+    The value that arrived last wins per instant: latest fetch, then later
+    series, then later position. An hour is complete when exactly four of
+    its instants hold a value.
     """
-    zone, hour = key
-    current, version = _load_state(state)
-    for pdf in batches:
-        for ts, value, fetched, spos, vpos in zip(
-            pdf["ts"], pdf["value"], pdf["fetched"], pdf["series_pos"], pdf["value_pos"]
-        ):
-            k = (int(ts),)
-            order = [int(fetched), int(spos), int(vpos)]
-            old = current.get(k)
-            if old is None or order > old[0]:
-                current[k] = [order, None if pd.isna(value) else float(value)]
-    present = [v for _, v in current.values() if v is not None]
-    complete = len(present) == READINGS_PER_HOUR
+    zone, _ = key
+    rows, version = _merged(state, CARBON_FIELDS, batches)
+    current = (
+        rows.sort_values(["ts", "fetched", "series_pos", "value_pos"], kind="stable")
+        .drop_duplicates(["ts"], keep="last")
+        .reset_index(drop=True)
+    )
+    current["value"] = current["value"].astype("float64")
     version += 1
-    _save_state(state, current, version)
+    _save(state, current, CARBON_FIELDS, version)
+    current["hour"] = current["ts"] // MICROS_PER_HOUR
+    hours = current.groupby("hour").agg(n=("value", "count"), mean=("value", "mean")).reset_index()
+    complete = hours["n"] == READINGS_PER_HOUR
     yield pd.DataFrame(
-        [{
+        {
             "zone": zone,
-            "hour": int(hour),
-            "carbon_intensity_gco2_kwh": sum(present) / len(present) if complete else None,
+            "hour": hours["hour"].astype("int64"),
+            "carbon_intensity_gco2_kwh": hours["mean"].where(complete).astype("float64"),
             "complete": complete,
             "version": version,
-        }]
+        }
     )
 
 
 def carbon_updates(landed: DataFrame) -> DataFrame:
-    """Streaming hour updates from a stream of landed carbon payloads."""
+    """Streaming hour updates from a stream of landed carbon payloads, kept per zone and day."""
     values = payloads.carbon_values(landed)
     ts = F.unix_micros(F.col("timestamp_utc").cast("timestamp"))
     rows = values.select(
         "zone",
-        F.floor(ts / MICROS_PER_HOUR).cast("long").alias("hour"),
+        F.floor(ts / MICROS_PER_DAY).cast("long").alias("day"),
         ts.alias("ts"),
-        "value",
         F.unix_micros("fetched_at").alias("fetched"),
-        "series_pos",
-        "value_pos",
+        F.col("series_pos").cast("int").alias("series_pos"),
+        F.col("value_pos").cast("int").alias("value_pos"),
+        "value",
     )
-    return rows.groupBy("zone", "hour").applyInPandasWithState(
-        merge_carbon, CARBON_OUT, STATE, "append", GroupStateTimeout.NoTimeout
+    return rows.groupBy("zone", "day").applyInPandasWithState(
+        merge_carbon, CARBON_OUT, CARBON_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
