@@ -9,6 +9,7 @@ import tempfile
 import numpy as np
 import pytest
 from compare import assert_same_rows
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from wattshift.models import forecast as fc
@@ -158,3 +159,35 @@ def test_each_priced_task_occurs_once(spark, odd_dir):
     assert priced.groupBy("task_id").count().where(F.col("count") > 1).count() == 0
     rejected = jobs.rejected_tasks(spark, odd_dir)
     assert rejected.where(F.col("kwh").between(0.1, 100)).count() == 0
+
+
+def test_generation_stream_handles_late_rows_across_batches(spark, odd_dir):
+    """Readings arrive newest publication first, four files, one per micro-batch."""
+    folder = _fresh("landed")
+    readings = spark.read.parquet(f"{odd_dir}/generation_readings.parquet")
+    newest_first = Window.orderBy(F.col("published_at").desc())
+    cut = readings.select(F.ntile(4).over(newest_first).alias("part"), "*")
+    for part in (1, 2, 3, 4):
+        cut.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(
+            f"{folder}/generation_readings.parquet"
+        )
+    streamed = streams.stream_hourly_generation(spark, folder, max_files=1)
+    batch = jobs.hourly_generation_mix(spark, folder)
+    assert_same_rows(streamed, batch.toPandas(), abs_=1e-6)
+    again = streams.stream_hourly_generation(spark, folder, max_files=1)
+    assert_same_rows(again, batch.toPandas(), abs_=1e-6)
+
+
+def test_carbon_stream_handles_refetches_across_batches(spark, odd_dir):
+    """Payloads arrive latest fetch first, three files, one per micro-batch."""
+    folder = _fresh("landed")
+    landed = spark.read.parquet(f"{odd_dir}/carbon_payloads.parquet")
+    newest_first = Window.orderBy(F.col("fetched_at").desc())
+    cut = landed.select(F.ntile(3).over(newest_first).alias("part"), "*")
+    for part in (1, 2, 3):
+        cut.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(
+            f"{folder}/carbon_payloads.parquet"
+        )
+    streamed = streams.stream_carbon_hourly(spark, folder, max_files=1)
+    batch = jobs.hourly_carbon_complete(spark, folder)
+    assert_same_rows(streamed, batch.toPandas(), abs_=1e-6)
