@@ -195,11 +195,13 @@ def hourly_local(spark: SparkSession, data_dir: str) -> DataFrame:
 __all__ = [
     "Feeds",
     "build_clean_hourly",
-    "hourly",
     "flagged",
     "flagged_local",
+    "hourly",
     "hourly_local",
+    "hourly_table_path",
+    "null_drops",
     "quarantine",
     "validate_hourly",
-    "MEASURES",
+    "zones",
 ]
