@@ -122,12 +122,12 @@ def _utc_hour(ts: Column) -> Column:
 
 
 def current_generation(generation_readings: DataFrame) -> DataFrame:
-    """Current readings with their UTC ``hour``, partitioned by (zone, hour).
+    """Current readings with their UTC ``hour``.
 
-    The readings are shuffled once, on (zone, hour); the last-wins reduction
-    per reading and every later hourly aggregate then run inside those
-    partitions without another exchange. No key is hot: an hour holds at most
-    four readings per production type.
+    The last-wins reduction is a hash aggregate whose partial step runs
+    before the shuffle, so landed copies and revisions of one reading, however
+    many, collapse on the map side first; the hourly aggregates that follow
+    shuffle only the reduced rows.
     """
     kept = generation_readings.where(
         F.col("metric").isNull() | (F.col("metric") == F.lit(AGGREGATED_METRIC))
@@ -138,7 +138,7 @@ def current_generation(generation_readings: DataFrame) -> DataFrame:
         "mw",
         "published_at",
     )
-    kept = kept.withColumn("hour", _utc_hour(F.col("timestamp_utc"))).repartition("zone", "hour")
+    kept = kept.withColumn("hour", _utc_hour(F.col("timestamp_utc")))
     return kept.groupBy("zone", "hour", "timestamp_utc", "production_type").agg(
         F.max_by("mw", "published_at").alias("mw")
     )
@@ -287,12 +287,12 @@ def carbon_values(carbon_payloads: DataFrame) -> DataFrame:
 def last_value_per_instant(values: DataFrame) -> DataFrame:
     """Keep, per zone and instant, the value that arrived last, with its UTC ``hour``.
 
-    Last means latest fetch, then later series, then later position. Values
-    are shuffled once, on (zone, hour), so the hourly completeness step that
-    follows needs no further exchange.
+    Last means latest fetch, then later series, then later position. The
+    partial step of the aggregate runs before the shuffle, so copies of a
+    landed payload collapse on the map side first.
     """
     order = F.struct("fetched_at", "series_pos", "value_pos")
-    by_hour = values.withColumn("hour", _utc_hour(F.col("timestamp_utc"))).repartition("zone", "hour")
+    by_hour = values.withColumn("hour", _utc_hour(F.col("timestamp_utc")))
     return by_hour.groupBy("zone", "hour", "timestamp_utc").agg(
         F.max_by("value", order).alias("carbon_intensity_gco2_kwh")
     )
