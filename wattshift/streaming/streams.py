@@ -18,6 +18,7 @@ evaluated before the state step.
 from __future__ import annotations
 
 import sys
+import threading
 from collections.abc import Iterator
 
 import pandas as pd
@@ -159,8 +160,17 @@ def _hour_ts(c="hour") -> F.Column:
     return F.timestamp_micros(F.col(c) * MICROS_PER_HOUR).cast("timestamp_ntz")
 
 
+# One running query per checkpoint within this process.
+_running = threading.Lock()
+
+
 def run_to_end(updates: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Process everything available now, appending to ``out_dir``; resumable."""
+    with _running:
+        _run(updates, out_dir, checkpoint)
+
+
+def _run(updates: DataFrame, out_dir: str, checkpoint: str) -> None:
     q = (
         updates.writeStream.format("parquet")
         .option("path", out_dir)
