@@ -127,6 +127,27 @@ def merge_generation(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
     )
 
 
+GENERATION_ROWS = (
+    "zone string, day long, ts long, production_type string, pub long, mw double, renewable boolean"
+)
+CARBON_ROWS = "zone string, day long, ts long, fetched long, series_pos int, value_pos int, value double"
+
+
+def _latest_in_batches(keys: list[str], order: list[str]):
+    """A map-side combine for streams: keep the last row per key in each Arrow batch.
+
+    Last-wins is associative, so reducing each input batch before the shuffle
+    changes no result, and copies of one reading, however many, cross the
+    network at most once per input batch.
+    """
+
+    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            yield pdf.sort_values(order, kind="stable").drop_duplicates(keys, keep="last")
+
+    return combine
+
+
 def generation_updates(readings: DataFrame) -> DataFrame:
     """Streaming hour updates from a stream of landed generation readings.
 
@@ -146,6 +167,8 @@ def generation_updates(readings: DataFrame) -> DataFrame:
         "mw",
         is_renewable("production_type").alias("renewable"),
     )
+    combine = _latest_in_batches(["zone", "ts", "production_type"], ["pub"])
+    rows = rows.mapInPandas(combine, GENERATION_ROWS)
     return rows.groupBy("zone", "day").applyInPandasWithState(
         merge_generation, GENERATION_OUT, GENERATION_STATE, "append", GroupStateTimeout.NoTimeout
     )
@@ -250,6 +273,8 @@ def carbon_updates(landed: DataFrame) -> DataFrame:
         F.col("value_pos").cast("int").alias("value_pos"),
         "value",
     )
+    combine = _latest_in_batches(["zone", "ts"], ["fetched", "series_pos", "value_pos"])
+    rows = rows.mapInPandas(combine, CARBON_ROWS)
     return rows.groupBy("zone", "day").applyInPandasWithState(
         merge_carbon, CARBON_OUT, CARBON_STATE, "append", GroupStateTimeout.NoTimeout
     )
