@@ -23,6 +23,7 @@ CASES = {
     "hourly_carbon_complete": hourly.HOURLY_CARBON_COMPLETE_SQL,
     "constraint_violations": hourly.CONSTRAINT_VIOLATIONS_SQL,
     "duplicate_timestamps": hourly.DUPLICATE_TIMESTAMPS_SQL,
+    "generation_type_coverage": hourly.GENERATION_TYPE_COVERAGE_SQL,
     "densify_clock": hourly.DENSIFY_CLOCK_SQL,
     "missing_hours": hourly.MISSING_HOURS_SQL,
     "build_clean_hourly": "SELECT * FROM h",

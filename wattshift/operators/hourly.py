@@ -73,6 +73,39 @@ def hourly_generation_mix(generation: DataFrame, keywords=RENEWABLE_KEYWORDS) ->
     )
 
 
+def generation_type_coverage(generation: DataFrame) -> DataFrame:
+    """Per zone and production type: hours with a value, hours whose readings
+    are all null, and hours of the zone's span with no reading of the type.
+
+    The span runs from the zone's first to last UTC hour over all types. This
+    explains hours that end up with a partial or empty generation mix.
+    """
+    if "hour" not in generation.columns:
+        generation = generation.withColumn("hour", utc_hour())
+    per_hour = generation.groupBy("zone", "production_type", "hour").agg(F.count("mw").alias("values"))
+    per_type = per_hour.groupBy("zone", "production_type").agg(
+        F.count_if(F.col("values") > 0).cast("long").alias("hours_with_value"),
+        F.count_if(F.col("values") == 0).cast("long").alias("hours_all_null"),
+        F.count(F.lit(1)).alias("hours_reported"),
+    )
+    span = generation.groupBy("zone").agg(
+        (
+            (F.unix_micros(F.max("hour").cast("timestamp")) - F.unix_micros(F.min("hour").cast("timestamp")))
+            / F.lit(3_600_000_000)
+            + 1
+        ).cast("long").alias("span_hours")
+    )
+    out = per_type.join(span, "zone", "inner")
+    return out.select(
+        "zone",
+        "production_type",
+        "span_hours",
+        "hours_with_value",
+        "hours_all_null",
+        (F.col("span_hours") - F.col("hours_reported")).alias("hours_missing"),
+    )
+
+
 def hourly_carbon_complete(carbon: DataFrame, readings: int = READINGS_PER_HOUR) -> DataFrame:
     """Mean carbon intensity per zone and UTC hour with exactly ``readings`` values.
 
@@ -238,6 +271,17 @@ SELECT zone, count(*) FILTER (WHERE has_null) AS rows_with_null,
        count(*) FILTER (WHERE NOT has_null AND total_generation <= 0) AS nonpositive_total
 FROM k GROUP BY zone"""
 
+GENERATION_TYPE_COVERAGE_SQL = """
+WITH per_hour AS (
+    SELECT zone, production_type, date_trunc('hour', timestamp_utc) AS hour, count(mw) AS n FROM generation GROUP BY ALL
+), span AS (
+    SELECT zone, CAST(date_diff('hour', min(hour), max(hour)) + 1 AS BIGINT) AS span_hours FROM per_hour GROUP BY zone
+)
+SELECT p.zone, p.production_type, s.span_hours,
+       count(*) FILTER (WHERE n > 0) AS hours_with_value, count(*) FILTER (WHERE n = 0) AS hours_all_null,
+       s.span_hours - count(*) AS hours_missing
+FROM per_hour p JOIN span s USING (zone) GROUP BY p.zone, p.production_type, s.span_hours"""
+
 DUPLICATE_TIMESTAMPS_SQL = """
 SELECT 'prices' AS feed, zone, timestamp_utc, count(*) AS occurrences FROM prices GROUP BY ALL HAVING count(*) > 1
 UNION ALL

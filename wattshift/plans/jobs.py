@@ -90,6 +90,10 @@ def hourly_generation_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.Feeds(spark, data_dir).generation_mix()
 
 
+def generation_type_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ho.generation_type_coverage(payloads.current_generation(_src(spark, data_dir).generation_readings))
+
+
 def hourly_carbon_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.Feeds(spark, data_dir).carbon_hourly()
 
