@@ -63,6 +63,7 @@ CASES = {
     "zone_window_report": recommend.ZONE_WINDOW_REPORT_SQL,
     "recommended_hour_chart": recommend.RECOMMENDED_HOUR_CHART_SQL,
     "weekday_best_windows": recommend.WEEKDAY_BEST_WINDOWS_SQL,
+    "weekday_window_report": recommend.WEEKDAY_WINDOW_REPORT_SQL,
     "complete_paired_days": impact.COMPLETE_PAIRED_DAYS_SQL,
     "paired_window_average": impact.PAIRED_WINDOW_AVERAGE_SQL,
     "lookup_task_hours": impact.LOOKUP_TASK_HOURS_SQL,

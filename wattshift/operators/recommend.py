@@ -165,6 +165,20 @@ def weekday_best_windows(weekday_candidates: DataFrame, priority: str = DEFAULT_
     )
 
 
+def weekday_window_report(weekday_candidates: DataFrame) -> DataFrame:
+    """Per zone and local weekday, the winner under each of the three priorities."""
+    parts = [
+        weekday_best_windows(weekday_candidates, p).withColumn("method", F.lit(p)) for p in PRIORITIES
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(
+        "zone", "weekday_name", "method", "window_start", "window_end", "midpoint", "label",
+        "average_price", "average_carbon",
+    )
+
+
 def recommended_hour_chart(profile: DataFrame, ranked: DataFrame) -> DataFrame:
     """Each local hour's mean price, split into the recommended window and the rest."""
     top = ranked.where(F.col("rank") == 1).select("zone", "window_start", "window_end")
@@ -294,3 +308,37 @@ FROM (
                                  ORDER BY round(balanced_score, 9) NULLS LAST, round(good_rate, 9) DESC, window_start) AS rn
     FROM wk_scored
 ) WHERE rn = 1"""
+
+
+WEEKDAY_WINDOW_REPORT_SQL = f"""
+WITH wk_profile AS (
+    SELECT zone, weekday_name_local AS weekday_name, hour_local, avg(electricity_price) AS electricity_price,
+           avg(carbon_intensity_gco2_kwh) AS carbon_intensity_gco2_kwh, avg(is_cheap_and_low_carbon) AS good
+    FROM fl GROUP BY ALL
+), wk_cands AS (
+    SELECT p.zone, p.weekday_name, CAST(s.start AS INTEGER) AS window_start, CAST(s.start + 4 AS INTEGER) AS window_end,
+           avg(p.electricity_price) AS avg_price, avg(p.carbon_intensity_gco2_kwh) AS avg_carbon, avg(p.good) AS good_rate
+    FROM wk_profile p JOIN (SELECT unnest(range(0, 21)) AS start) s ON p.hour_local >= s.start AND p.hour_local < s.start + 4
+    GROUP BY p.zone, p.weekday_name, s.start HAVING count(*) = 4
+), wk_scored AS (
+    SELECT *, 0.5 * (avg_price - min(avg_price) OVER z) / nullif(max(avg_price) OVER z - min(avg_price) OVER z, 0)
+            + 0.5 * (avg_carbon - min(avg_carbon) OVER z) / nullif(max(avg_carbon) OVER z - min(avg_carbon) OVER z, 0)
+            AS balanced_score,
+           row_number() OVER (PARTITION BY zone, weekday_name ORDER BY round(avg_price, 9), round(avg_carbon, 9), window_start)
+            AS cost_rank,
+           row_number() OVER (PARTITION BY zone, weekday_name ORDER BY round(avg_carbon, 9), round(avg_price, 9), window_start)
+            AS carbon_rank
+    FROM wk_cands WINDOW z AS (PARTITION BY zone, weekday_name)
+), wk_ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY zone, weekday_name
+                                 ORDER BY round(balanced_score, 9) NULLS LAST, round(good_rate, 9) DESC, window_start)
+            AS balanced_rank
+    FROM wk_scored
+), winners AS (
+    SELECT *, 'Balanced' AS method FROM wk_ranked WHERE balanced_rank = 1
+    UNION ALL SELECT *, 'Lowest cost' FROM wk_ranked WHERE cost_rank = 1
+    UNION ALL SELECT *, 'Lowest carbon' FROM wk_ranked WHERE carbon_rank = 1
+)
+SELECT zone, weekday_name, method, window_start, window_end, (window_start + window_end) / 2.0 AS midpoint,
+       {LABEL_SQL} AS label, avg_price AS average_price, avg_carbon AS average_carbon
+FROM winners"""

@@ -331,13 +331,21 @@ def best_window_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
     return rc.best_window_balanced(window_candidates(spark, data_dir))
 
 
+def _weekday_candidates(spark, data_dir):
+    """Complete windows of each weekday's own profile (flags stay zone-wide)."""
+    keys = ("zone", "weekday_name")
+    fl_local = pipeline.flagged_local(spark, data_dir).withColumn("weekday_name", F.col("weekday_name_local"))
+    return rc.window_candidates(pr.hourly_profile(fl_local, keys), keys)
+
+
 def weekday_best_windows(
     spark: SparkSession, data_dir: str, priority: str = rc.DEFAULT_PRIORITY
 ) -> DataFrame:
-    keys = ("zone", "weekday_name")
-    fl_local = pipeline.flagged_local(spark, data_dir).withColumn("weekday_name", F.col("weekday_name_local"))
-    cands = rc.window_candidates(pr.hourly_profile(fl_local, keys), keys)
-    return rc.weekday_best_windows(cands, priority)
+    return rc.weekday_best_windows(_weekday_candidates(spark, data_dir), priority)
+
+
+def weekday_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rc.weekday_window_report(_weekday_candidates(spark, data_dir))
 
 
 def recommended_hour_chart(spark: SparkSession, data_dir: str) -> DataFrame:
