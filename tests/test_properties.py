@@ -83,10 +83,10 @@ def test_approximate_quartiles_stay_within_the_rank_error(spark):
     import math
     import os
 
-    from wattshift.plans import pipeline
+    from wattshift.plans import hourly_etl
 
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    h = pipeline.hourly(spark, folder).toPandas()
+    h = hourly_etl.hourly(spark, folder).toPandas()
     out = jobs.approx_quartile_thresholds(spark, folder).collect()
     assert len(out) == h["zone"].nunique() + 1
     for row in out:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wattshift.models import forecast as fc
 from wattshift.operators import features as fe
-from wattshift.plans import jobs, pipeline, storage
+from wattshift.plans import jobs, hourly_etl, storage
 from wattshift.sources import files
 from wattshift.streaming import streams
 
@@ -25,7 +25,7 @@ def _fresh(name):
 
 def test_raw_csv_round_trip_is_lossless(spark, odd_dir):
     folder = _fresh("raw")
-    prices = pipeline.Feeds(spark, odd_dir).prices()
+    prices = hourly_etl.Feeds(spark, odd_dir).prices()
     files.write_feed_csv(prices, f"{folder}/prices")
     back = files.scan_raw_csv(spark, {"prices": f"{folder}/prices"})
     expected = prices.where(F.col("electricity_price").isNotNull()).select(
@@ -46,7 +46,7 @@ def test_scan_fails_on_unparsable_timestamp(spark):
 
 def test_load_extract_names_missing_columns(spark, odd_dir):
     folder = _fresh("extract")
-    extract = files.bi_extract(pipeline.flagged_local(spark, odd_dir)).drop("hour_local", "date_local")
+    extract = files.bi_extract(hourly_etl.flagged_local(spark, odd_dir)).drop("hour_local", "date_local")
     extract.write.option("header", True).csv(folder)
     with pytest.raises(files.MissingColumnsError, match="date_local, hour_local"):
         files.load_extract(spark, folder)
@@ -54,12 +54,12 @@ def test_load_extract_names_missing_columns(spark, odd_dir):
 
 def test_extract_round_trip(spark, odd_dir):
     back = jobs.load_extract(spark, odd_dir)
-    assert_same_rows(back, files.bi_extract(pipeline.flagged_local(spark, odd_dir)).toPandas())
+    assert_same_rows(back, files.bi_extract(hourly_etl.flagged_local(spark, odd_dir)).toPandas())
 
 
 def test_replacement_is_all_or_nothing(spark, odd_dir):
     table = _fresh("hourly")
-    h = pipeline.hourly(spark, odd_dir)
+    h = hourly_etl.hourly(spark, odd_dir)
     storage.replace(spark, table, h.limit(10))
     before = storage.current_version(spark, table)
     bad = h.unionByName(h.limit(1))
@@ -86,7 +86,7 @@ def test_carbon_stream_equals_batch(spark, odd_dir):
 
 
 def test_linear_model_equals_least_squares(spark, odd_dir):
-    split = fe.chronological_split(fe.feature_table(pipeline.hourly(spark, odd_dir), pipeline.zones(spark, odd_dir)))
+    split = fe.chronological_split(fe.feature_table(hourly_etl.hourly(spark, odd_dir), hourly_etl.zones(spark, odd_dir)))
     f = fc.Forecaster(split)
     train = f.train_set()
     model = fc.linear_model().fit(train)
@@ -132,7 +132,7 @@ def test_views_register_repeatably_and_columns_are_added_once(spark, odd_dir):
     assert first == again
     assert first == [("hourly_data", "table"), ("vw_analysis_thresholds", "view"), ("vw_daily_summary_utc", "view"),
                      ("vw_hourly_dashboard", "view"), ("vw_hourly_summary_utc", "view")]
-    assert spark.table("vw_hourly_dashboard").count() == pipeline.hourly(spark, odd_dir).count()
+    assert spark.table("vw_hourly_dashboard").count() == hourly_etl.hourly(spark, odd_dir).count()
     assert views.ensure_column(spark, "hourly_data", "demand_mw") is True
     assert views.ensure_column(spark, "hourly_data", "demand_mw") is False
     assert spark.table("hourly_data").where(F.col("demand_mw").isNotNull()).count() == 0

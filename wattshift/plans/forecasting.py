@@ -24,7 +24,7 @@ from wattshift.functions.stats import regression_metrics
 from wattshift.models import forecast as fc
 from wattshift.operators import features as fe
 from wattshift.operators.profiles import describe_measures
-from wattshift.plans import pipeline, storage
+from wattshift.plans import hourly_etl, storage
 
 MODEL_NAMES = {
     "linear": "Linear Regression",
@@ -56,14 +56,14 @@ class ForecastRun:
     def __init__(self, spark: SparkSession, data_dir: str, forest_max_depth: int = fc.FOREST_MAX_DEPTH):
         self.spark = spark
         self.data_dir = data_dir
-        self.root = f"{pipeline.hourly_table_path(spark, data_dir)}_forecast"
+        self.root = f"{hourly_etl.hourly_table_path(spark, data_dir)}_forecast"
         self.forest_max_depth = forest_max_depth
         self._forecaster = None
         self._models = {}
 
     # ------------------------------------------------------------ tables
     def features(self) -> DataFrame:
-        return fe.feature_table(pipeline.hourly(self.spark, self.data_dir), pipeline.zones(self.spark, self.data_dir))
+        return fe.feature_table(hourly_etl.hourly(self.spark, self.data_dir), hourly_etl.zones(self.spark, self.data_dir))
 
     def split(self) -> DataFrame:
         """Feature rows with position and split, stored once per input."""

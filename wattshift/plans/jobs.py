@@ -19,7 +19,7 @@ from wattshift.operators import impact as im
 from wattshift.operators import profiles as pr
 from wattshift.operators import quality as qu
 from wattshift.operators import recommend as rc
-from wattshift.plans import pipeline, storage, views
+from wattshift.plans import hourly_etl, storage, views
 from wattshift.plans.forecasting import ForecastRun
 from wattshift.schemas import HOURLY_COLUMNS
 from wattshift.sources import files, payloads
@@ -33,7 +33,7 @@ def _src(spark, data_dir) -> Sources:
 
 def landing_dir(spark: SparkSession, data_dir: str) -> str:
     """Where the raw feeds of these inputs land."""
-    return f"{pipeline.hourly_table_path(spark, data_dir)}_raw"
+    return f"{hourly_etl.hourly_table_path(spark, data_dir)}_raw"
 
 
 # -------------------------------------------------------------- ingestion
@@ -87,7 +87,7 @@ def generation_wide_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_generation_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.Feeds(spark, data_dir).generation_mix()
+    return hourly_etl.Feeds(spark, data_dir).generation_mix()
 
 
 def generation_type_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,33 +95,33 @@ def generation_type_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_carbon_complete(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.Feeds(spark, data_dir).carbon_hourly()
+    return hourly_etl.Feeds(spark, data_dir).carbon_hourly()
 
 
 def duplicate_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    feeds = pipeline.Feeds(spark, data_dir)
+    feeds = hourly_etl.Feeds(spark, data_dir)
     return ho.duplicate_timestamps(feeds.prices(), feeds.weather())
 
 
 # ---------------------------------------------------------- hourly table
 def build_clean_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.build_clean_hourly(spark, data_dir)
+    return hourly_etl.build_clean_hourly(spark, data_dir)
 
 
 def hourly_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate rows the latest build refused, with the first rule each broke."""
-    pipeline.hourly(spark, data_dir)
-    return pipeline.quarantine(spark, data_dir)
+    hourly_etl.hourly(spark, data_dir)
+    return hourly_etl.quarantine(spark, data_dir)
 
 
 def null_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone, candidate rows the latest build dropped for a null measure."""
-    pipeline.hourly(spark, data_dir)
-    return pipeline.null_drops(spark, data_dir)
+    hourly_etl.hourly(spark, data_dir)
+    return hourly_etl.null_drops(spark, data_dir)
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ho.constraint_violations(pipeline.Feeds(spark, data_dir).candidates())
+    return ho.constraint_violations(hourly_etl.Feeds(spark, data_dir).candidates())
 
 
 def reload_hourly_table(spark: SparkSession, table: str, candidate: DataFrame) -> DataFrame:
@@ -130,35 +130,35 @@ def reload_hourly_table(spark: SparkSession, table: str, candidate: DataFrame) -
     A failing candidate raises ``ValidationError`` and leaves the table as it
     was; readers only ever see one complete committed version.
     """
-    return storage.replace(spark, table, candidate.select(*HOURLY_COLUMNS), pipeline.validate_hourly)
+    return storage.replace(spark, table, candidate.select(*HOURLY_COLUMNS), hourly_etl.validate_hourly)
 
 
 def densify_clock(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ho.densify_clock(pipeline.hourly(spark, data_dir))
+    return ho.densify_clock(hourly_etl.hourly(spark, data_dir))
 
 
 def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ho.missing_hours(pipeline.hourly(spark, data_dir))
+    return ho.missing_hours(hourly_etl.hourly(spark, data_dir))
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qu.quality_summary(pipeline.hourly(spark, data_dir))
+    return qu.quality_summary(hourly_etl.hourly(spark, data_dir))
 
 
 def column_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qu.column_health(pipeline.hourly(spark, data_dir), pipeline.zones(spark, data_dir))
+    return qu.column_health(hourly_etl.hourly(spark, data_dir), hourly_etl.zones(spark, data_dir))
 
 
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    pipeline.hourly(spark, data_dir)
-    location = storage.current_path(spark, pipeline.hourly_table_path(spark, data_dir))
+    hourly_etl.hourly(spark, data_dir)
+    location = storage.current_path(spark, hourly_etl.hourly_table_path(spark, data_dir))
     return views.register_views(spark, location)
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated rows as computed now, against the stored table and the view."""
     register_views(spark, data_dir)
-    feeds = pipeline.Feeds(spark, data_dir)
+    feeds = hourly_etl.Feeds(spark, data_dir)
     validated = ho.classify_candidates(feeds.candidates()).where(F.col("rule").isNull())
     stored = spark.table(views.HOURLY_TABLE)
     view = spark.table("vw_hourly_dashboard")
@@ -167,19 +167,19 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------- thresholds, flags
 def quartile_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fl.quartile_thresholds(pipeline.hourly(spark, data_dir))
+    return fl.quartile_thresholds(hourly_etl.hourly(spark, data_dir))
 
 
 def approx_quartile_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fl.approx_quartile_thresholds(pipeline.hourly(spark, data_dir))
+    return fl.approx_quartile_thresholds(hourly_etl.hourly(spark, data_dir))
 
 
 def threshold_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fl.threshold_cross_check(pipeline.hourly(spark, data_dir))
+    return fl.threshold_cross_check(hourly_etl.hourly(spark, data_dir))
 
 
 def sustainability_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = pipeline.flagged(spark, data_dir)
+    f = hourly_etl.flagged(spark, data_dir)
     return f.select(
         "zone",
         "timestamp_utc",
@@ -191,26 +191,26 @@ def sustainability_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def local_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.hourly_local(spark, data_dir).select(
+    return hourly_etl.hourly_local(spark, data_dir).select(
         "zone", "timestamp_utc", "timestamp_local", "date_local", "hour_local", "weekday_name_local"
     )
 
 
 def hourly_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fl.hourly_dashboard(pipeline.flagged(spark, data_dir))
+    return fl.hourly_dashboard(hourly_etl.flagged(spark, data_dir))
 
 
 def hour_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fl.hour_status(pipeline.flagged(spark, data_dir))
+    return fl.hour_status(hourly_etl.flagged(spark, data_dir))
 
 
 def extract_dir(spark: SparkSession, data_dir: str) -> str:
-    return f"{pipeline.hourly_table_path(spark, data_dir)}_extract"
+    return f"{hourly_etl.hourly_table_path(spark, data_dir)}_extract"
 
 
 def publish_bi_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the BI extract folder, then return its rows in file column order."""
-    fl_local = pipeline.flagged_local(spark, data_dir)
+    fl_local = hourly_etl.flagged_local(spark, data_dir)
     files.publish_bi_extract(fl_local, extract_dir(spark, data_dir))
     return files.bi_extract(fl_local)
 
@@ -222,7 +222,7 @@ def load_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------- summaries
 def _dashboard(spark, data_dir):
-    return fl.hourly_dashboard(pipeline.flagged(spark, data_dir))
+    return fl.hourly_dashboard(hourly_etl.flagged(spark, data_dir))
 
 
 def daily_summary_utc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,71 +238,71 @@ def latest_daily_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.flag_totals(pipeline.flagged(spark, data_dir))
+    return pr.flag_totals(hourly_etl.flagged(spark, data_dir))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.kpi_summary(pipeline.flagged_local(spark, data_dir))
+    return pr.kpi_summary(hourly_etl.flagged_local(spark, data_dir))
 
 
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.describe_measures(pipeline.hourly(spark, data_dir))
+    return pr.describe_measures(hourly_etl.hourly(spark, data_dir))
 
 
 def price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.price_distribution(pipeline.hourly(spark, data_dir))
+    return pr.price_distribution(hourly_etl.hourly(spark, data_dir))
 
 
 def measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.measure_histograms(pipeline.hourly(spark, data_dir))
+    return pr.measure_histograms(hourly_etl.hourly(spark, data_dir))
 
 
 def price_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.price_by_hour(pipeline.hourly_local(spark, data_dir))
+    return pr.price_by_hour(hourly_etl.hourly_local(spark, data_dir))
 
 
 def price_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.price_by_weekday(pipeline.hourly_local(spark, data_dir))
+    return pr.price_by_weekday(hourly_etl.hourly_local(spark, data_dir))
 
 
 def price_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.price_heatmap(pipeline.hourly_local(spark, data_dir))
+    return pr.price_heatmap(hourly_etl.hourly_local(spark, data_dir))
 
 
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.hourly_profile(pipeline.flagged_local(spark, data_dir))
+    return pr.hourly_profile(hourly_etl.flagged_local(spark, data_dir))
 
 
 def recommendation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.recommendation_profile(pipeline.flagged_local(spark, data_dir))
+    return pr.recommendation_profile(hourly_etl.flagged_local(spark, data_dir))
 
 
 def correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.correlations(pipeline.hourly(spark, data_dir))
+    return pr.correlations(hourly_etl.hourly(spark, data_dir))
 
 
 def linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.linear_trend(pipeline.hourly(spark, data_dir))
+    return pr.linear_trend(hourly_etl.hourly(spark, data_dir))
 
 
 def price_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.price_autocorrelation(pipeline.hourly(spark, data_dir))
+    return pr.price_autocorrelation(hourly_etl.hourly(spark, data_dir))
 
 
 def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.daily_trend(pipeline.hourly_local(spark, data_dir))
+    return pr.daily_trend(hourly_etl.hourly_local(spark, data_dir))
 
 
 def available_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.available_hours(pipeline.hourly_local(spark, data_dir))
+    return pr.available_hours(hourly_etl.hourly_local(spark, data_dir))
 
 
 def first_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.first_hours(pipeline.hourly(spark, data_dir))
+    return pr.first_hours(hourly_etl.hourly(spark, data_dir))
 
 
 def top_good_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.top_good_hours(pipeline.flagged(spark, data_dir))
+    return pr.top_good_hours(hourly_etl.flagged(spark, data_dir))
 
 
 def cheapest_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,7 +334,7 @@ def best_window_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
 def _weekday_candidates(spark, data_dir):
     """Complete windows of each weekday's own profile (flags stay zone-wide)."""
     keys = ("zone", "weekday_name")
-    fl_local = pipeline.flagged_local(spark, data_dir).withColumn("weekday_name", F.col("weekday_name_local"))
+    fl_local = hourly_etl.flagged_local(spark, data_dir).withColumn("weekday_name", F.col("weekday_name_local"))
     return rc.window_candidates(pr.hourly_profile(fl_local, keys), keys)
 
 
@@ -358,7 +358,7 @@ def zone_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- impact
 def complete_paired_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return im.complete_paired_days(pipeline.flagged_local(spark, data_dir))
+    return im.complete_paired_days(hourly_etl.flagged_local(spark, data_dir))
 
 
 def paired_window_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,7 +367,7 @@ def paired_window_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_task_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     tasks = im.distinct_tasks(_src(spark, data_dir).load_tasks)
-    lookup = im.hour_lookup(pipeline.flagged_local(spark, data_dir))
+    lookup = im.hour_lookup(hourly_etl.flagged_local(spark, data_dir))
     return im.lookup_task_hours(tasks, lookup).select(
         "task_id", "zone", "date_local", "hour_local", "timestamp_utc", "electricity_price", "carbon_intensity_gco2_kwh"
     )
@@ -382,7 +382,7 @@ def _priced_tasks(spark, data_dir, priority):
     winners = rc.best_window(window_candidates(spark, data_dir), priority).select(
         "zone", "window_start", F.col("avg_price").alias("window_price"), F.col("avg_carbon").alias("window_carbon")
     )
-    lookup = im.hour_lookup(pipeline.flagged_local(spark, data_dir)).join(winners, "zone", "inner")
+    lookup = im.hour_lookup(hourly_etl.flagged_local(spark, data_dir)).join(winners, "zone", "inner")
     tasks = im.distinct_tasks(_src(spark, data_dir).load_tasks)
     resolved = im.lookup_task_hours(tasks, lookup, extra=("window_start", "window_price", "window_carbon"))
     return im.price_tasks(resolved)
@@ -423,14 +423,14 @@ _runs: dict[tuple, ForecastRun] = {}
 
 
 def forecast_run(spark: SparkSession, data_dir: str) -> ForecastRun:
-    key = (id(spark), pipeline.hourly_table_path(spark, data_dir))
+    key = (id(spark), hourly_etl.hourly_table_path(spark, data_dir))
     if key not in _runs:
         _runs[key] = ForecastRun(spark, data_dir)
     return _runs[key]
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fe.feature_table(pipeline.hourly(spark, data_dir), pipeline.zones(spark, data_dir))
+    return fe.feature_table(hourly_etl.hourly(spark, data_dir), hourly_etl.zones(spark, data_dir))
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from wattshift import schemas, session
 from wattshift.functions.columns import is_renewable
 from wattshift.operators.hourly import READINGS_PER_HOUR
-from wattshift.plans import pipeline, storage
+from wattshift.plans import hourly_etl, storage
 from wattshift.sources import payloads
 
 GENERATION_OUT = (
@@ -72,7 +72,7 @@ def stream_source(spark: SparkSession, data_dir: str, table: str, schema, max_fi
 
 
 def _stream_root(spark: SparkSession, data_dir: str, name: str) -> str:
-    return f"{pipeline.hourly_table_path(spark, data_dir)}_streams/{name}"
+    return f"{hourly_etl.hourly_table_path(spark, data_dir)}_streams/{name}"
 
 
 def _merged(state: GroupState, fields: list[str], batches: Iterator[pd.DataFrame]) -> tuple[pd.DataFrame, int]:
