@@ -64,6 +64,7 @@ CASES = {
     "recommended_hour_chart": recommend.RECOMMENDED_HOUR_CHART_SQL,
     "weekday_best_windows": recommend.WEEKDAY_BEST_WINDOWS_SQL,
     "weekday_window_report": recommend.WEEKDAY_WINDOW_REPORT_SQL,
+    "daily_window_spread": recommend.DAILY_WINDOW_SPREAD_SQL,
     "complete_paired_days": impact.COMPLETE_PAIRED_DAYS_SQL,
     "paired_window_average": impact.PAIRED_WINDOW_AVERAGE_SQL,
     "lookup_task_hours": impact.LOOKUP_TASK_HOURS_SQL,

@@ -179,6 +179,31 @@ def weekday_window_report(weekday_candidates: DataFrame) -> DataFrame:
     )
 
 
+def daily_window_spread(flagged_local: DataFrame, size: int = WINDOW_HOURS) -> DataFrame:
+    """Per zone and local date, how far apart its best and worst complete windows are.
+
+    Each date's own hours form the windows (a repeated local hour is averaged
+    first). ``price_spread`` and ``carbon_spread`` are the greatest minus the
+    least window mean; dates without a complete window give no row.
+    """
+    keys = ["zone", "date_local"]
+    hours = flagged_local.groupBy(*keys, "hour_local").agg(
+        F.avg("electricity_price").alias("electricity_price"),
+        F.avg("carbon_intensity_gco2_kwh").alias("carbon_intensity_gco2_kwh"),
+        F.avg("is_cheap_and_low_carbon").alias("cheap_low_carbon_rate"),
+    )
+    windows = window_candidates(hours, keys, size)
+    return windows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("windows"),
+        F.min("avg_price").alias("best_price"),
+        F.max("avg_price").alias("worst_price"),
+        (F.max("avg_price") - F.min("avg_price")).alias("price_spread"),
+        F.min("avg_carbon").alias("best_carbon"),
+        F.max("avg_carbon").alias("worst_carbon"),
+        (F.max("avg_carbon") - F.min("avg_carbon")).alias("carbon_spread"),
+    )
+
+
 def recommended_hour_chart(profile: DataFrame, ranked: DataFrame) -> DataFrame:
     """Each local hour's mean price, split into the recommended window and the rest."""
     top = ranked.where(F.col("rank") == 1).select("zone", "window_start", "window_end")
@@ -342,3 +367,18 @@ WITH wk_profile AS (
 SELECT zone, weekday_name, method, window_start, window_end, (window_start + window_end) / 2.0 AS midpoint,
        {LABEL_SQL} AS label, avg_price AS average_price, avg_carbon AS average_carbon
 FROM winners"""
+
+
+DAILY_WINDOW_SPREAD_SQL = """
+WITH day_hours AS (
+    SELECT zone, date_local, hour_local, avg(electricity_price) AS p, avg(carbon_intensity_gco2_kwh) AS c
+    FROM fl GROUP BY ALL
+), day_windows AS (
+    SELECT d.zone, d.date_local, s.start, avg(d.p) AS avg_price, avg(d.c) AS avg_carbon
+    FROM day_hours d JOIN (SELECT unnest(range(0, 21)) AS start) s ON d.hour_local >= s.start AND d.hour_local < s.start + 4
+    GROUP BY d.zone, d.date_local, s.start HAVING count(*) = 4
+)
+SELECT zone, date_local, count(*) AS windows, min(avg_price) AS best_price, max(avg_price) AS worst_price,
+       max(avg_price) - min(avg_price) AS price_spread, min(avg_carbon) AS best_carbon, max(avg_carbon) AS worst_carbon,
+       max(avg_carbon) - min(avg_carbon) AS carbon_spread
+FROM day_windows GROUP BY zone, date_local"""

@@ -348,6 +348,10 @@ def weekday_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rc.weekday_window_report(_weekday_candidates(spark, data_dir))
 
 
+def daily_window_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rc.daily_window_spread(hourly_etl.flagged_local(spark, data_dir))
+
+
 def recommended_hour_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     return rc.recommended_hour_chart(hourly_profile(spark, data_dir), rank_windows(spark, data_dir))
 
