@@ -8,7 +8,7 @@ again, so a stage that fails is repeated alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshift.llm import byte_bpe, decontaminate, ngram_join, quality, secrets
@@ -16,29 +16,34 @@ from wattshift.llm.jobs import read
 from wattshift.llm.scratch import broadcast_if_small, saved
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(broadcast_if_small(saved(ids.select("doc_id"), "kept"), 16), "doc_id", "left_semi")
+def _keep(docs: DataFrame, verdicts: DataFrame, is_kept: Column) -> DataFrame:
+    """The documents whose verdict is to stay. Verdicts are written first, so that the
+    filter doesn't compute them again."""
+    kept = saved(verdicts.select("doc_id", is_kept.alias("is_kept")), "verdicts").where("is_kept").select("doc_id")
+    return docs.join(broadcast_if_small(kept, 16), "doc_id", "left_semi")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the quality rules reject."""
-    return _keep(docs, quality.judge_quality(docs, read(spark, sf_dir, "labels")).where("kept"))
+    return _keep(docs, quality.judge_quality(docs, read(spark, sf_dir, "labels")), F.col("kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that share 80 % of their five-word shingles, keep the one with the
     smallest id."""
-    return _keep(docs, ngram_join.similar_documents(docs, n=5, percent=80).where("doc_id = component_id"))
+    groups = ngram_join.similar_documents(docs, n=5, percent=80)
+    return _keep(docs, groups, F.col("doc_id") == F.col("component_id"))
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold ten words in a row of a benchmark item."""
-    return _keep(docs, decontaminate.find_passages(docs, read(spark, sf_dir, "benchmark")).where("size(exact) = 0"))
+    found = decontaminate.find_passages(docs, read(spark, sf_dir, "benchmark"))
+    return _keep(docs, found, F.size("exact") == 0)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mask in the place of credentials; ``n_chars`` follows the text."""
-    found = saved(secrets.find_secrets(docs).where("size(spans) > 0").select("doc_id", "spans"), "secrets")
+    found = saved(secrets.find_secrets(docs).select("doc_id", "spans"), "secrets").where("size(spans) > 0")
     masked = F.when(F.col("spans").isNull(), F.col("text")).otherwise(secrets.mask_spans(F.col("text"), F.col("spans")))
     changed = docs.join(found, "doc_id", "left").withColumn("text", masked)
     if "n_chars" in docs.columns:
