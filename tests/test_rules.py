@@ -257,6 +257,8 @@ def test_task_lookup_defaults_and_fall_back_hour(spark):
             (1, 9, "Z1", dt.date(2026, 10, 25), 2, "Dishwasher", None, ts(2026, 10, 1)),
             (2, 9, "Z1", dt.date(2026, 10, 25), None, None, 1.0, ts(2026, 10, 1)),
             (3, 9, "Z1", dt.date(2026, 10, 26), None, None, 1.0, ts(2026, 10, 1)),
+            (5, 9, "Z1", dt.date(2026, 10, 26), -1, None, 1.0, ts(2026, 10, 1)),
+            (6, 9, "Z1", dt.date(2026, 10, 26), 0, None, 1.0, ts(2026, 10, 1)),
             (4, 9, "Z1", dt.date(2026, 10, 26), 24, None, 1.0, ts(2026, 10, 1)),
             (4, 9, "Z1", dt.date(2026, 10, 26), 24, None, 1.0, ts(2026, 10, 1)),
         ],

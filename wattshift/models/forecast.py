@@ -187,29 +187,26 @@ class Forecaster:
         return sum(scores) / len(scores)
 
     def grid_search(self) -> list[dict]:
-        """Mean fold RMSE of every grid setting.
-
-        One fit with the most trees serves every tree count of the same rate
-        and depth: the loss after each boosting iteration is read from the
-        fitted ensemble, and with full-data trees the first k trees are
-        exactly a k-tree fit.
-        """
-        most = max(GRID_TREES)
-        jobs = [(r, d, i) for r in GRID_RATES for d in GRID_DEPTHS for i in range(self.folds)]
+        """Mean fold RMSE of every grid setting, each fitted on every fold."""
         self._prepare_folds()
 
         def one(job):
-            r, d, i = job
-            model = boosting_model(most, r, d).fit(self._fold(i, "train"))
-            losses = model.evaluateEachIteration(self._fold(i, "test"), "squared")
-            return job, {n: math.sqrt(losses[n - 1]) for n in GRID_TREES}
+            setting, fold = job
+            model = boosting_model(*setting).fit(self._fold(fold, "train"))
+            return score(model.transform(self._fold(fold, "test")))["rmse"]
 
+        jobs = [(setting, fold) for setting in grid() for fold in range(self.folds)]
         with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-            results = dict(pool.map(one, jobs))
-        rows = []
-        for n, r, d in grid():
-            fold_scores = [results[(r, d, i)][n] for i in range(self.folds)]
-            rows.append({"n_trees": n, "learning_rate": r, "max_depth": d, "cv_rmse": sum(fold_scores) / len(fold_scores)})
+            scores = dict(zip(jobs, pool.map(one, jobs), strict=True))
+        rows = [
+            {
+                "n_trees": n,
+                "learning_rate": r,
+                "max_depth": d,
+                "cv_rmse": sum(scores[(n, r, d), fold] for fold in range(self.folds)) / self.folds,
+            }
+            for n, r, d in grid()
+        ]
         best = min(range(len(rows)), key=lambda k: (round(rows[k]["cv_rmse"], 12), k))
         for k, row in enumerate(rows):
             row["chosen"] = k == best

@@ -109,7 +109,7 @@ def threshold_cross_check(hourly: DataFrame, tolerance: float = 1e-9) -> DataFra
     ).select("zone", "d.measure", "d.direct_value")
     both = ranked_quantiles(hourly).join(direct, ["zone", "measure"], "inner")
     diff = F.abs(F.col("ranked_value") - F.col("direct_value"))
-    scale = F.greatest(F.abs("ranked_value"), F.abs("direct_value"), F.lit(1.0))
+    scale = F.greatest(F.abs("ranked_value"), F.abs("direct_value"))
     return both.select(
         "zone",
         "measure",
@@ -278,7 +278,9 @@ SELECT r.zone, r.measure, r.ranked_value,
        CASE r.measure WHEN 'electricity_price' THEN t.cheap_price_threshold ELSE t.low_carbon_threshold_gco2_kwh END AS direct_value,
        abs(r.ranked_value - CASE r.measure WHEN 'electricity_price' THEN t.cheap_price_threshold
                                            ELSE t.low_carbon_threshold_gco2_kwh END)
-           <= 1e-9 * greatest(abs(r.ranked_value), 1.0) AS agree
+           <= 1e-9 * greatest(abs(r.ranked_value),
+                              abs(CASE r.measure WHEN 'electricity_price' THEN t.cheap_price_threshold
+                                                 ELSE t.low_carbon_threshold_gco2_kwh END)) AS agree
 FROM (
     SELECT zone, measure,
            max(CASE WHEN rn = floor((n - 1) * 0.25) + 1 THEN v END)

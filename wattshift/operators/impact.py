@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshift.functions.columns import device_default_kwh
+from wattshift.functions.columns import device_default_kwh, window_label
+from wattshift.operators.recommend import WINDOW_HOURS
 
 MIDDAY_HOURS = (12, 13, 14, 15)
 EVENING_HOURS = (18, 19, 20, 21)
@@ -68,17 +69,13 @@ def paired_window_average(paired: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- tasks
-# Key of the lookup row a task without an hour resolves through.
-_DEFAULT_KEY = -1
-
-
 def hour_lookup(flagged_local: DataFrame) -> DataFrame:
-    """One lookup row per (zone, local date, hour key).
+    """One lookup row per (zone, local date, hour), and one for tasks without an hour.
 
-    Hour keys 0–23 resolve a given local hour; where clocks go back, the
-    earlier UTC hour is used. Key -1 resolves a task without an hour: hour 14
-    when the date has it, else the middle one (position ``n // 2``) of the
-    date's sorted distinct hours.
+    Where clocks go back, a given local hour means the earlier UTC hour. The row
+    with ``no_hour`` (its ``hour_key`` is null) resolves a task that names none:
+    hour 14 when the date has it, else the middle one (position ``n // 2``) of
+    the date's sorted distinct hours.
     """
     per_hour = flagged_local.groupBy("zone", "date_local", "hour_local").agg(
         F.min_by(
@@ -86,7 +83,7 @@ def hour_lookup(flagged_local: DataFrame) -> DataFrame:
         ).alias("r")
     )
     per_hour = per_hour.select(
-        "zone", "date_local", F.col("hour_local").alias("hour_key"), "hour_local", "r.*"
+        "zone", "date_local", F.col("hour_local").alias("hour_key"), F.lit(False).alias("no_hour"), "hour_local", "r.*"
     )
     per_date = per_hour.groupBy("zone", "date_local").agg(
         F.sort_array(F.collect_list("hour_local")).alias("hours")
@@ -95,20 +92,20 @@ def hour_lookup(flagged_local: DataFrame) -> DataFrame:
         F.array_contains("hours", F.lit(DEFAULT_TASK_HOUR)), F.lit(DEFAULT_TASK_HOUR)
     ).otherwise(F.get(F.col("hours"), F.floor(F.size("hours") / 2).cast("int")))
     defaults = per_date.select("zone", "date_local", default_hour.alias("hour_local")).join(
-        per_hour.drop("hour_key"), ["zone", "date_local", "hour_local"], "inner"
+        per_hour.drop("hour_key", "no_hour"), ["zone", "date_local", "hour_local"], "inner"
     )
-    defaults = defaults.withColumn("hour_key", F.lit(_DEFAULT_KEY))
+    defaults = defaults.withColumn("hour_key", F.lit(None).cast("int")).withColumn("no_hour", F.lit(True))
     return per_hour.unionByName(defaults)
 
 
 def distinct_tasks(load_tasks: DataFrame) -> DataFrame:
     """Retried tasks repeat whole rows under one task_id; keep one.
 
-    Copies are identical rows, so a hash aggregate on the whole row removes
-    them, combining map-side first; the shuffle hashes the random 64-bit
-    task_id with the rest of the row, so it is even whatever the zone mix.
+    Copies are identical rows, so a hash aggregate on the columns that pricing
+    needs removes them, combining map-side first; the shuffle hashes the random
+    64-bit task_id with the rest, so it is even whatever the zone mix.
     """
-    return load_tasks.distinct()
+    return load_tasks.select("task_id", "zone", "date_local", "hour_local", "device", "kwh").distinct()
 
 
 def lookup_task_hours(tasks: DataFrame, lookup: DataFrame, extra=()) -> DataFrame:
@@ -117,9 +114,11 @@ def lookup_task_hours(tasks: DataFrame, lookup: DataFrame, extra=()) -> DataFram
     ``extra`` names lookup columns to carry along (for example the zone's
     winning window). Tasks whose date or hour has no row give no row.
     """
-    key = F.coalesce(F.col("hour_local"), F.lit(_DEFAULT_KEY)).cast("int")
-    t = tasks.select("task_id", "zone", "date_local", key.alias("hour_key"), "device", "kwh")
-    out = t.join(lookup, ["zone", "date_local", "hour_key"], "inner")
+    t = tasks.withColumnRenamed("hour_local", "given_hour")
+    same_hour = F.coalesce("given_hour", F.lit(0)) == F.coalesce("hour_key", F.lit(0))
+    asks_default = F.col("given_hour").isNull() == F.col("no_hour")
+    out = t.join(lookup.withColumnsRenamed({"zone": "z", "date_local": "d"}),
+                 (F.col("zone") == F.col("z")) & (F.col("date_local") == F.col("d")) & same_hour & asks_default)
     return out.select(
         "task_id",
         "zone",
@@ -194,6 +193,72 @@ def task_savings_by_zone(savings: DataFrame) -> DataFrame:
     )
 
 
+def shifted_load_curve(priced: DataFrame) -> DataFrame:
+    """Energy per zone and local hour, now and after following the advice.
+
+    Tasks that save both cost and carbon move to their zone's best window, spread
+    evenly over its hours; all others stay. ``priced`` has ``hour_local``, ``kwh``,
+    ``verdict`` and ``window_start``. All 24 hours of a zone are returned.
+    """
+    moves = F.when(F.col("verdict") == "both", F.col("kwh")).otherwise(0.0)
+    by_hour = priced.groupBy("zone", "hour_local").agg(
+        F.sum("kwh").alias("current_kwh"), F.sum(moves).alias("moved"), F.first("window_start").alias("start")
+    )
+    zones = by_hour.groupBy("zone").agg(F.first("start").alias("start"), F.sum("moved").alias("all_moved"))
+    clock = zones.withColumn("hour_local", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    in_window = F.col("hour_local").between(F.col("start"), F.col("start") + WINDOW_HOURS - 1)
+    current = F.coalesce("current_kwh", F.lit(0.0))
+    gained = F.when(in_window, F.col("all_moved") / WINDOW_HOURS).otherwise(0.0)
+    return clock.join(by_hour.drop("start"), ["zone", "hour_local"], "left").select(
+        "zone",
+        F.col("hour_local").cast("int").alias("hour_local"),
+        current.alias("current_kwh"),
+        (current - F.coalesce("moved", F.lit(0.0)) + gained).alias("shifted_kwh"),
+        in_window.alias("in_window"),
+    )
+
+
+STATUS_TEXTS = {
+    "good": "Good time to use electricity",
+    "mixed": "Mixed conditions",
+    "wait": "Better to wait if possible",
+}
+
+
+def task_advice(priced: DataFrame) -> DataFrame:
+    """The answer for each priced task in words.
+
+    ``priced`` also has the ``status`` of the task's hour. A saving is rounded to
+    nine decimals before its sign picks the wording, so noise of the arithmetic
+    doesn't count as a difference.
+    """
+    status = F.create_map(*[F.lit(x) for pair in STATUS_TEXTS.items() for x in pair])[F.col("status")]
+    cost, carbon = (F.round(c, 9) for c in ("cost_saving", "carbon_saving_kg"))
+
+    def amount(value: F.Column) -> F.Column:
+        return F.format_string("%.2f", F.round(F.abs(value).cast("decimal(38,9)"), 2).cast("double"))
+
+    cost_label = (
+        F.when(cost > 0, F.concat(F.lit("€"), amount(cost), F.lit(" estimated saving")))
+        .when(cost < 0, F.concat(F.lit("€"), amount(cost), F.lit(" higher estimated cost")))
+        .otherwise("No estimated cost difference")
+    )
+    carbon_label = (
+        F.when(carbon > 0, F.concat(amount(carbon), F.lit(" kg lower associated carbon")))
+        .when(carbon < 0, F.concat(amount(carbon), F.lit(" kg higher associated carbon")))
+        .otherwise("No associated carbon difference")
+    )
+    return priced.select(
+        "task_id",
+        F.date_format("date_local", "dd MMMM yyyy").alias("date_label"),
+        F.format_string("%02d:00", F.col("hour_local")).alias("hour_label"),
+        status.alias("status"),
+        window_label(F.col("window_start"), F.col("window_start") + WINDOW_HOURS).alias("window_label"),
+        cost_label.alias("cost_label"),
+        carbon_label.alias("carbon_label"),
+    )
+
+
 # ------------------------------------------------------------ households
 def household_baskets(household_loads: DataFrame) -> DataFrame:
     """Weekly flexible energy per household; every appliance row counts."""

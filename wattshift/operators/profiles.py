@@ -8,7 +8,7 @@ by the hours of one zone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshift.functions.columns import hour_index, rounded
@@ -117,44 +117,38 @@ def price_distribution(hourly: DataFrame) -> DataFrame:
 
 
 def measure_histograms(hourly: DataFrame, bins: dict[str, int] = HISTOGRAM_BINS) -> DataFrame:
-    """Equal-width histograms from each zone's minimum to maximum.
+    """Equal-width histograms of each zone's measures."""
+    n_bins = F.create_map(*[x for m, b in bins.items() for x in (F.lit(m), F.lit(b))])
+    return equal_width_histogram(_long_measures(hourly, list(bins)), ["zone", "measure"], n_bins[F.col("measure")])
 
-    Every bin is reported, empty ones included; the maximum falls in the last
-    bin. A zone whose values are all equal gives one bin holding every row.
-    The bin spine is generated per zone with ``sequence`` and joined to the
-    counts, so no value list is ever collected.
+
+def equal_width_histogram(values: DataFrame, keys: list[str], n_bins: Column) -> DataFrame:
+    """Histogram of ``value`` for each key, from its minimum to its maximum.
+
+    Every bin is reported, empty ones included. A value belongs to the bin whose
+    reported edges hold it: from ``bin_start`` on and below ``bin_end``; the last
+    bin has the maximum too. Where all values are equal, one bin holds every row.
     """
-    spec = F.create_map(*[x for m, b in bins.items() for x in (F.lit(m), F.lit(b))])
-    long = _long_measures(hourly, list(bins)).withColumn("b", spec[F.col("measure")])
-    z = Window.partitionBy("zone", "measure")
-    long = long.withColumn("lo", F.min("value").over(z)).withColumn("hi", F.max("value").over(z))
-    width = (F.col("hi") - F.col("lo")) / F.col("b")
-    index = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
-        F.least(F.floor((F.col("value") - F.col("lo")) / width).cast("int") + 1, F.col("b"))
-    )
-    counts = long.groupBy("zone", "measure", index.alias("bin")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.first("lo").alias("lo"),
-        F.first("hi").alias("hi"),
-        F.first("b").alias("b"),
-    )
-    spans = counts.groupBy("zone", "measure").agg(
-        F.first("lo").alias("lo"), F.first("hi").alias("hi"), F.first("b").alias("b")
+    spans = values.groupBy(*keys).agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    spans = spans.withColumn("b", F.when(F.col("hi") == F.col("lo"), 1).otherwise(n_bins))
+    spans = spans.withColumn("w", (F.col("hi") - F.col("lo")) / F.col("b"))
+
+    def edge(number: Column) -> Column:
+        return F.when(number == F.col("b"), F.col("hi")).otherwise(F.col("lo") + number * F.col("w"))
+
+    # Division can land a value next to its bin; the edges decide.
+    near = F.when(F.col("w") == 0, 0).otherwise(F.floor((F.col("value") - F.col("lo")) / F.col("w")).cast("int"))
+    binned = values.join(spans, keys).withColumn("near", F.least(near, F.col("b") - 1))
+    moved = F.when((F.col("value") < edge(F.col("near"))) & (F.col("near") > 0), F.col("near") - 1).when(
+        (F.col("value") >= edge(F.col("near") + 1)) & (F.col("near") < F.col("b") - 1), F.col("near") + 1
     )
-    n_bins = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.col("b"))
-    spine = spans.select(
-        "zone", "measure", "lo", "hi", "b", F.explode(F.sequence(F.lit(1), n_bins)).alias("bin")
-    )
-    w = (F.col("hi") - F.col("lo")) / F.col("b")
-    out = spine.join(counts.select("zone", "measure", "bin", "rows"), ["zone", "measure", "bin"], "left")
-    return out.select(
-        "zone",
-        "measure",
+    counts = binned.groupBy(*keys, (F.coalesce(moved, "near") + 1).alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
+    spine = spans.withColumn("bin", F.explode(F.sequence(F.lit(1), F.col("b"))))
+    return spine.join(counts, [*keys, "bin"], "left").select(
+        *keys,
         F.col("bin").cast("int").alias("bin"),
-        (F.col("lo") + (F.col("bin") - 1) * w).alias("bin_start"),
-        F.when(F.col("hi") == F.col("lo"), F.col("lo"))
-        .otherwise(F.col("lo") + F.col("bin") * w)
-        .alias("bin_end"),
+        edge(F.col("bin") - 1).alias("bin_start"),
+        edge(F.col("bin")).alias("bin_end"),
         F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
     )
 
@@ -436,20 +430,18 @@ WITH long AS (
     SELECT zone, 'electricity_price' AS measure, 40 AS b, electricity_price AS v FROM h
     UNION ALL SELECT zone, 'renewable_share', 35, renewable_share FROM h
 ), spans AS (
-    SELECT zone, measure, b, min(v) AS lo, max(v) AS hi FROM long GROUP BY zone, measure, b
-), binned AS (
-    SELECT l.zone, l.measure,
-           CASE WHEN s.hi = s.lo THEN 1
-                ELSE least(CAST(floor((l.v - s.lo) / ((s.hi - s.lo) / s.b)) AS INTEGER) + 1, s.b) END AS bin
-    FROM long l JOIN spans s USING (zone, measure)
-), spine AS (
-    SELECT zone, measure, lo, hi, b, unnest(range(1, CASE WHEN hi = lo THEN 1 ELSE b END + 1)) AS bin FROM spans
+    SELECT zone, measure, CASE WHEN min(v) = max(v) THEN 1 ELSE b END AS b, min(v) AS lo, max(v) AS hi
+    FROM long GROUP BY zone, measure, long.b
+), edges AS (
+    SELECT zone, measure, b, unnest(range(1, b + 1)) AS bin, lo, hi, (hi - lo) / b AS w FROM spans
+), bins AS (
+    SELECT zone, measure, b, bin, lo + (bin - 1) * w AS bin_start, CASE WHEN bin = b THEN hi ELSE lo + bin * w END AS bin_end
+    FROM edges
 )
-SELECT s.zone, s.measure, CAST(s.bin AS INTEGER) AS bin,
-       s.lo + (s.bin - 1) * (s.hi - s.lo) / s.b AS bin_start,
-       CASE WHEN s.hi = s.lo THEN s.lo ELSE s.lo + s.bin * (s.hi - s.lo) / s.b END AS bin_end,
-       CAST(coalesce(c.n, 0) AS BIGINT) AS "rows"
-FROM spine s LEFT JOIN (SELECT zone, measure, bin, count(*) AS n FROM binned GROUP BY ALL) c USING (zone, measure, bin)"""
+SELECT s.zone, s.measure, CAST(s.bin AS INTEGER) AS bin, s.bin_start, s.bin_end, count(l.v) AS "rows"
+FROM bins s LEFT JOIN long l
+  ON l.zone = s.zone AND l.measure = s.measure AND l.v >= s.bin_start AND (l.v < s.bin_end OR s.bin = s.b)
+GROUP BY ALL"""
 
 PRICE_BY_HOUR_SQL = """
 SELECT zone, CAST(hour(timestamp_local) AS INTEGER) AS hour_local, avg(electricity_price) AS mean_price,

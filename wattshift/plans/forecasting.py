@@ -10,6 +10,7 @@ residuals and importance and a rerun after a stop reuses finished steps.
 from __future__ import annotations
 
 import math
+import random
 import threading
 
 from pyspark.ml.regression import (
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from wattshift.functions.stats import regression_metrics
 from wattshift.models import forecast as fc
 from wattshift.operators import features as fe
-from wattshift.operators.profiles import describe_measures
+from wattshift.operators.profiles import describe_measures, equal_width_histogram
 from wattshift.plans import hourly_etl, storage
 
 MODEL_NAMES = {
@@ -44,12 +45,28 @@ MODEL_CLASSES = {
 DENSITY_POINTS = 200
 DENSITY_CUT = 3.0
 
-# Test rows per block within which one feature's values are permuted.
-PERMUTATION_BLOCK_ROWS = 200_000
-
 _lock = threading.RLock()
 
 
+def in_random_order(rows: DataFrame, seed: int) -> tuple[DataFrame, int]:
+    """Number all rows (``place``, from 0) in a random order, and count them.
+
+    Rows are dealt into slices by a hash and numbered within each; a slice
+    starts where the one before it ends, so no task orders all rows.
+    """
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = F.xxhash64(F.lit(seed), "zone", "timestamp_utc")
+    dealt = rows.withColumn("order", order).withColumn("slice", F.pmod("order", F.lit(slices)))
+    starts, n = {}, 0
+    for row in dealt.groupBy("slice").count().orderBy("slice").collect():
+        starts[row["slice"]], n = n, n + row["count"]
+    if not n:
+        return dealt.withColumn("place", F.lit(0)).drop("order", "slice"), 0
+    start = F.create_map(*[F.lit(x) for pair in starts.items() for x in pair])[F.col("slice")]
+    within = F.row_number().over(Window.partitionBy("slice").orderBy("order", "zone", "timestamp_utc"))
+    return dealt.withColumn("place", start + within - 1).drop("order", "slice"), n
+
+
 class ForecastRun:
     """All forecasting artefacts of one input folder."""
 
@@ -186,6 +203,11 @@ class ForecastRun:
         )
         return out.withColumn("residual", F.col("actual") - F.col("predicted"))
 
+    def residual_histogram(self, bins: int = 30) -> DataFrame:
+        """Equal-width histogram of each zone's held-out residuals."""
+        values = self.residuals().select("zone", F.col("residual").alias("value"))
+        return equal_width_histogram(values, ["zone"], F.lit(bins))
+
     def residual_summary(self) -> DataFrame:
         r = self.residuals().withColumn("timestamp_utc", F.col("target_timestamp"))
         return describe_measures(
@@ -226,55 +248,38 @@ class ForecastRun:
             F.lit(bw).alias("bandwidth"),
         ).orderBy("point")
 
-    def permutation_importance(
-        self,
-        repeats: int = fc.PERMUTATION_REPEATS,
-        seed: int = fc.SEED,
-        rows_per_block: int = PERMUTATION_BLOCK_ROWS,
-    ) -> DataFrame:
+    def permutation_importance(self, repeats: int = fc.PERMUTATION_REPEATS, seed: int = fc.SEED) -> DataFrame:
         """Rise in held-out RMSE of the tuned model when one feature is shuffled.
 
-        Every (feature, repeat) pair gets its own copy of the test rows. Each
-        copy is cut into blocks of about ``rows_per_block`` rows by a seeded
-        hash, and within a block the feature's values are re-paired by a
-        second seeded hash ranking: a random permutation whose window
-        partitions stay bounded however many test rows there are. One model
-        pass scores all copies and one aggregate gives the RMSEs.
+        All test rows are numbered once in a random order. Each repeat moves
+        every row's values to the row a random number of places further on,
+        across the end, which permutes them over the whole test set. The
+        features of one repeat share the pairs, so the rows are joined once for
+        each repeat. One model pass scores everything and one aggregate gives
+        the RMSEs.
         """
         model = self.tuned()
         f = self.forecaster()
-        test = f.test.select("zone", "timestamp_utc", fe.TARGET, *fe.FEATURES)
         base_rmse = fc.score(model.transform(f.test_set()))["rmse"]
-        n = f.test_set().count()
-        blocks = max(1, -(-n // rows_per_block))
-        pairs = F.array(
+        test, n = in_random_order(f.test.select("zone", "timestamp_utc", fe.TARGET, *fe.FEATURES), seed)
+        chosen = random.Random(seed)
+        shifts = F.array(
             *[
-                F.struct(F.lit(feat).alias("feature"), F.lit(rep).alias("rep"))
-                for feat in fe.FEATURES
+                F.struct(F.lit(rep).alias("rep"), F.lit(chosen.randrange(1, max(n, 2))).alias("shift"))
                 for rep in range(repeats)
             ]
         )
-        copies = test.select("*", F.explode(pairs).alias("p")).select("*", "p.feature", "p.rep").drop("p")
-        block = F.pmod(F.xxhash64(F.lit(seed), F.lit("block"), "feature", "rep", "zone", "timestamp_utc"), F.lit(blocks))
-        copies = copies.withColumn("block", block)
-        group = Window.partitionBy("feature", "rep", "block")
-        own = F.row_number().over(group.orderBy("zone", "timestamp_utc"))
-        shuffled = F.row_number().over(
-            group.orderBy(F.xxhash64(F.lit(seed), "feature", "rep", "zone", "timestamp_utc"), "zone", "timestamp_utc")
-        )
-        by_name = F.map_from_arrays(
-            F.array(*[F.lit(x) for x in fe.FEATURES]), F.array(*[F.col(x).cast("double") for x in fe.FEATURES])
+        donors = test.select(
+            "place", F.array(*[F.col(x).cast("double") for x in fe.FEATURES]).alias("donated")
         )
-        ranked = (
-            copies.withColumn("own_rank", own)
-            .withColumn("shuffled_rank", shuffled)
-            .withColumn("v", F.element_at(by_name, F.col("feature")))
+        copies = test.select("*", F.explode(shifts).alias("s")).select(
+            *test.columns, "s.rep", F.pmod(F.col("place") + F.col("s.shift"), F.lit(n)).alias("donor")
         )
-        keys = ["feature", "rep", "block", "own_rank"]
-        donors = ranked.select(
-            "feature", "rep", "block", F.col("shuffled_rank").alias("own_rank"), F.col("v").alias("permuted")
+        features = F.array(*[F.lit(x) for x in fe.FEATURES])
+        paired = copies.join(donors.withColumnRenamed("place", "donor"), "donor").select(
+            "*", F.posexplode(features).alias("number", "feature")
         )
-        paired = ranked.drop("v", "shuffled_rank").join(donors, keys, "inner")
+        paired = paired.withColumn("permuted", F.get("donated", F.col("number"))).drop("donated", "number")
         overrides = {
             feat: F.when(F.col("feature") == feat, f.scaling.column(feat, "permuted")).otherwise(f.scaling.column(feat))
             for feat in fe.FEATURES

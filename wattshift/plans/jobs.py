@@ -407,6 +407,18 @@ def task_savings_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return im.task_savings_by_zone(task_shift_savings(spark, data_dir))
 
 
+def shifted_load_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the advice creates a new peak: energy per hour now and after it."""
+    return im.shifted_load_curve(_priced_tasks(spark, data_dir, rc.DEFAULT_PRIORITY).where("accepted"))
+
+
+def task_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every priced task's answer in words."""
+    priced = _priced_tasks(spark, data_dir, rc.DEFAULT_PRIORITY).where("accepted")
+    status = hour_status(spark, data_dir).select("zone", "timestamp_utc", "status")
+    return im.task_advice(priced.join(status, ["zone", "timestamp_utc"]))
+
+
 def household_annual_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     baskets = im.household_baskets(_src(spark, data_dir).household_loads)
     return im.household_annual_savings(baskets, hourly_profile(spark, data_dir))
@@ -485,6 +497,10 @@ def forecast_residual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_run(spark, data_dir).residual_summary()
 
 
+def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast_run(spark, data_dir).residual_histogram()
+
+
 def residual_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_run(spark, data_dir).residual_density()
 

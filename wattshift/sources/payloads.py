@@ -56,8 +56,8 @@ def ingest_prices(price_payloads: DataFrame) -> DataFrame:
     readings = docs.select(
         "zone",
         F.from_json("body", schemas.PRICE_BODY).getField("Prices").alias("prices"),
-    ).select("zone", F.inline_outer(F.col("prices")))
-    return readings.where(F.col("readingDate").isNotNull() | F.col("price").isNotNull()).select(
+    ).select("zone", F.inline(F.col("prices")))
+    return readings.select(
         "zone",
         parse_instant("readingDate").alias("timestamp_utc"),
         F.col("price").cast("double").alias("electricity_price"),
@@ -175,7 +175,7 @@ def checked_carbon_payloads(carbon_payloads: DataFrame) -> DataFrame:
     strict decimal (``NaN`` allowed), a negative value.
     """
     body = F.col("body")
-    is_list = F.ltrim(body).startswith("[")
+    is_list = body.rlike(r"^[ \t\r\n]*\[")
     parsed_body = F.when(is_list, F.from_json(body, schemas.CARBON_BODY))
     p = parsed_once(carbon_payloads, parsed_body, "footprints", "zone", "request_start", "fetched_at")
     matched = F.filter("footprints", lambda fp: _matches_footprint(fp, F.col("zone")))
