@@ -8,8 +8,9 @@ The join then works on classes:
    the smaller size, so with more groups than that, at least one group has the
    same members in both. The hash of a group's members is thus a join key that
    no linked pair escapes, while sets that share a passage seldom share one.
-2. *Hubs.* Every class is compared with the smallest class it shares a key
-   with. This joins a family of near copies after one comparison for each.
+2. *Hubs.* In a few rounds, every class is compared with one class of another
+   component that it shares a key with. Each round picks its hubs by another hash.
+   This joins a family of near copies after a few comparisons for each.
 3. *Count-vector R-tree.* Where a key still spans several components, classes
    are points whose coordinates are the sizes of coarser groups. An R-tree over
    the points finds the pairs whose summed coordinate minima, an upper bound of
@@ -24,14 +25,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshift.llm.components import connected_components
 from wattshift.llm.scratch import broadcast_if_small, saved
 from wattshift.llm.words import mix, sequence_hashes, texts_of, window_hashes, word_hashes
 
-COORDINATES = 32
+COORDINATES = 128
+HUB_ROUNDS = 2
 LEAF = 16
 TILE = 1000
 
@@ -112,129 +114,151 @@ def least_overlap(a, b, percent: int):
 
 
 class CountTree:
-    """A packed R-tree over count vectors, searched by an upper bound of overlaps."""
+    """A packed R-tree over count vectors that joins its points with each other.
+
+    A leaf holds neighbours in the order of size and first coordinates, and is
+    described by its largest coordinates and its smallest size.
+    """
 
     def __init__(self, points: np.ndarray, sizes: np.ndarray):
         self.order = np.lexsort((points[:, 1], points[:, 0], sizes))
-        self.levels = [(points[self.order], sizes[self.order])]
-        while len(self.levels[-1][0]) > LEAF:
-            high, low = self.levels[-1]
-            starts = np.arange(0, len(high), LEAF)
-            self.levels.append((np.maximum.reduceat(high, starts), np.minimum.reduceat(low, starts)))
-
-    def search(self, point: np.ndarray, size: int, percent: int) -> np.ndarray:
-        """Positions of the points that may overlap enough with the given one."""
-        found = np.arange(len(self.levels[-1][0]))
-        for level in range(len(self.levels) - 1, -1, -1):
-            high, low = self.levels[level]
-            bound = np.minimum(high[found], point).sum(1)
-            found = found[bound >= least_overlap(np.maximum(low[found], 0), size, percent)]
-            if level:
-                children = (found[:, None] * LEAF + np.arange(LEAF)).ravel()
-                found = children[children < len(self.levels[level - 1][0])]
-        return self.order[found]
-
-
-def _describe(documents: DataFrame, n: int) -> DataFrame:
-    """``doc_id``, size, class and count vector of every document's set."""
+        self.points, self.sizes = points[self.order], sizes[self.order]
+        self.starts = np.arange(0, len(points), LEAF)
+        self.high = np.maximum.reduceat(self.points, self.starts)
+        self.low = np.minimum.reduceat(self.sizes, self.starts)
+
+    def pairs(self, percent: int) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of every two points whose overlap may be large enough."""
+        found = [np.empty((2, 0), np.int64)]
+        for leaf, start in enumerate(self.starts):
+            bound = np.minimum(self.high[leaf], self.high[leaf:]).sum(1)
+            near = self.starts[leaf:][bound >= least_overlap(self.low[leaf], self.low[leaf:], percent)]
+            others = (near[:, None] + np.arange(LEAF)).ravel()
+            others = others[others < len(self.points)]
+            own = np.arange(start, min(start + LEAF, len(self.points)))
+            bound = np.minimum(self.points[own, None], self.points[others]).sum(2)
+            enough = bound >= least_overlap(self.sizes[own, None], self.sizes[others], percent)
+            left, right = np.nonzero(enough & (own[:, None] < others))
+            found.append(np.stack([own[left], others[right]]))
+        return tuple(self.order[np.concatenate(found, axis=1)])
+
+
+def _describe(documents: DataFrame, n: int, bands: SizeBands) -> DataFrame:
+    """``doc_id``, size, class, count vector and join keys of every document's set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [ngram_set(text, n) for text in texts_of(batch)]
+            sizes, ids, counts, keys = [], [], [], []
+            for text in texts_of(batch):
+                members = ngram_set(text, n)
+                sizes.append(len(members))
+                ids.append(set_id(members))
+                counts.append(count_vector(members).astype("<i4").tobytes())
+                keys.append(bands.keys(members).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([set_id(s) for s in sets], pa.int64()),
-                    pa.array([count_vector(s).astype("<i4").tobytes() for s in sets], pa.binary()),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(ids, pa.int64()),
+                    pa.array(counts, pa.binary()),
+                    pa.array(keys, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "size", "set_id", "counts"],
+                ["doc_id", "size", "set_id", "counts", "keys"],
             )
 
     return documents.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, size long, set_id long, counts binary"
+        describe, "doc_id long, size long, set_id long, counts binary, keys array<long>"
     )
 
 
-def _keys(documents: DataFrame, n: int, bands: SizeBands) -> DataFrame:
-    """``key``, ``set_id`` of every document's set."""
-
-    def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text in texts_of(batch):
-                members = ngram_set(text, n)
-                keys = bands.keys(members)
-                if len(keys):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), set_id(members)))],
-                        ["key", "set_id"],
-                    )
-
-    return documents.select("text").mapInArrow(list_keys, "key long, set_id long")
-
-
 def _members(documents: DataFrame, n: int) -> DataFrame:
-    """``doc_id`` and the sorted n-gram hashes of the given documents."""
+    """``doc_id`` and the n-gram hashes of the given documents."""
 
     def list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id"), texts_of(batch), strict=True):
-                members = pa.array([ngram_set(text, n).view(np.int64)], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([pa.array([doc_id.as_py()]), members], ["doc_id", "members"])
+            members = [ngram_set(text, n).view(np.int64) for text in texts_of(batch)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(members, pa.list_(pa.int64()))], ["doc_id", "members"]
+            )
 
     return documents.select("doc_id", "text").mapInArrow(list_members, "doc_id long, members array<long>")
 
 
-def _linked(pairs: DataFrame, documents: DataFrame, n: int, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``a``, ``b`` of documents whose sets are similar enough."""
-    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
-    members = saved(_members(documents.join(broadcast_if_small(wanted, 16), "doc_id"), n), "members")
     sides = [members.select(F.col("doc_id").alias(side), F.col("members").alias(f"of_{side}")) for side in "ab"]
     overlap = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - overlap
-    return saved(
-        pairs.join(sides[0], "a").join(sides[1], "b").where(100 * overlap >= percent * union).select("a", "b"),
-        "linked",
+    linked = pairs.join(sides[0], "a").join(sides[1], "b").where(100 * overlap >= percent * union)
+    return saved(linked.select("a", "b"), "linked")
+
+
+def _with_components(shared: DataFrame, links: DataFrame | None) -> DataFrame:
+    """Keys and their classes, with the component that the links so far give each."""
+    if links is None:
+        return shared.withColumn("component", F.col("rep"))
+    components = connected_components(links).withColumnRenamed("node", "rep")
+    return shared.join(components, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+
+
+def _open_keys(known: DataFrame, *columns: Column) -> DataFrame:
+    """Keys whose classes are in more than one component."""
+    first, last = F.min("component").alias("first"), F.max("component").alias("last")
+    return known.groupBy("key").agg(first, last, *columns).where("first <> last").drop("first", "last")
+
+
+def _hub_pairs(known: DataFrame, seed: int) -> DataFrame:
+    """Each class with one class of another component that it shares a key with."""
+
+    def pick(*columns: str) -> Column:
+        return F.min(F.struct(F.xxhash64(F.lit(seed), F.col(columns[0])).alias("order"), *columns))
+
+    hubs = _open_keys(known, pick("rep", "component").alias("hub"))
+    return (
+        known.join(hubs, "key")
+        .where("component <> hub.component")
+        .select("rep", F.col("hub.rep").alias("b"))
+        .groupBy("rep")
+        .agg(pick("b").alias("hub"))
+        .select(F.col("rep").alias("a"), F.col("hub.b").alias("b"))
     )
 
 
 def _tree_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes in the same key, but not yet in the same component, whose
     count vectors allow a link. Large keys are cut into tiles, every two of which
-    meet in a group of their own, so that none holds more than two tiles."""
+    meet in a block of their own, so that none holds more than two tiles. Blocks are
+    small and many, so a bucket of them is handed to Python at once."""
     keys = members.groupBy("key").agg(
         F.count("*").alias("n"), F.sum(F.xxhash64("rep").cast("decimal(38,0)")).alias("who")
     )
     tiles = (F.col("n") / TILE).cast("long") + 1
-    tile = F.pmod(F.xxhash64("rep"), "tiles")
     others = F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)
+    tile = F.pmod(F.xxhash64("rep"), "tiles")
     tiled = (
         members.join(keys.dropDuplicates(["n", "who"]).withColumn("tiles", tiles), "key")
-        .withColumn("tile", tile)
         .withColumn("other", F.explode(others))
-        .select(
-            "key",
-            F.least("tile", "other").alias("low"),
-            F.greatest("tile", "other").alias("high"),
-            "rep",
-            "component",
-            "size",
-            "counts",
-        )
+        .withColumn("block", F.xxhash64("key", F.least(tile, "other"), F.greatest(tile, "other")))
     )
+    buckets = members.count() // TILE + 1
 
-    def search(group: pd.DataFrame) -> pd.DataFrame:
-        points = np.stack([np.frombuffer(c, "<i4") for c in group["counts"]])
-        sizes, reps, components = (group[c].to_numpy() for c in ("size", "rep", "component"))
-        tree = CountTree(points, sizes)
+    def search(bucket: pd.DataFrame) -> pd.DataFrame:
+        bucket = bucket.sort_values("block", kind="stable")
+        points = np.frombuffer(b"".join(bucket["counts"]), "<i4").reshape(-1, COORDINATES)
+        blocks, sizes, reps, components = (bucket[c].to_numpy() for c in ("block", "size", "rep", "component"))
+        borders = np.flatnonzero(np.diff(blocks)) + 1
         found = [np.empty((0, 2), np.int64)]
-        for rep, component, size, point in zip(reps, components, sizes, points, strict=True):
-            near = tree.search(point, size, percent)
-            near = near[(reps[near] < rep) & (components[near] != component)]
-            found.append(np.column_stack([np.full(len(near), rep), reps[near]]))
-        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
-
-    return tiled.groupBy("key", "low", "high").applyInPandas(search, "a long, b long").distinct()
+        for start, end in zip(np.append(0, borders), np.append(borders, len(blocks)), strict=True):
+            left, right = CountTree(points[start:end], sizes[start:end]).pairs(percent)
+            left, right = left + start, right + start
+            apart = components[left] != components[right]
+            found.append(np.column_stack([reps[left[apart]], reps[right[apart]]]))
+        return pd.DataFrame(np.sort(np.concatenate(found), axis=1), columns=["a", "b"]).drop_duplicates()
+
+    in_buckets = tiled.select(
+        F.pmod("block", F.lit(buckets)).alias("bucket"), "block", "rep", "component", "size", "counts"
+    )
+    return in_buckets.groupBy("bucket").applyInPandas(search, "a long, b long").distinct()
 
 
 def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -247,43 +271,33 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     A missing text, or one without words, has an empty set and no links.
     Repeated rows of one ``doc_id`` are repeated in the result.
     """
-    bands = SizeBands(percent)
-    sets = saved(_describe(documents, n), "sets")
+    sets = saved(_describe(documents, n, SizeBands(percent)), "sets")
     classes = saved(
         sets.where("size > 0").groupBy("set_id", "size").agg(F.min("doc_id").alias("rep"), F.min("counts").alias("counts")),
         "classes",
     )
-    keys = _keys(documents, n, bands)
-    spans = keys.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub <> last")
-    shared = saved(keys.join(spans.select("key", "hub"), "key").distinct(), "shared")
-
-    rep = classes.select("set_id", "rep")
-    hubs = (
-        shared.where("set_id <> hub")
-        .groupBy("set_id")
-        .agg(F.min("hub").alias("hub"))
-        .join(rep, "set_id")
-        .join(rep.select(F.col("set_id").alias("hub"), F.col("rep").alias("hub_rep")), "hub")
-        .select(F.col("rep").alias("a"), F.col("hub_rep").alias("b"))
-    )
-    links = _linked(saved(hubs, "hubs"), documents, n, percent)
-    components = connected_components(links)
-
-    known = (
-        shared.select("key", "set_id")
-        .join(classes, "set_id")
-        .join(components.withColumnRenamed("node", "rep"), "rep", "left")
-        .withColumn("component", F.coalesce("component", "rep"))
-    )
-    open_keys = (
-        known.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c <> d").select("key")
+    keys = sets.select(F.explode("keys").alias("key"), "set_id")
+    spans = keys.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b")
+    shared = saved(
+        keys.join(spans.select("key"), "key").distinct().join(classes.select("set_id", "rep"), "set_id").select("key", "rep"),
+        "shared",
     )
-    more = _linked(saved(_tree_pairs(known.join(open_keys, "key"), percent), "pairs"), documents, n, percent)
-    components = connected_components(links.union(more)).withColumnRenamed("node", "rep")
+    compared = saved(shared.select(F.col("rep").alias("doc_id")).distinct(), "compared")
+    members = saved(_members(documents.join(broadcast_if_small(compared, 16), "doc_id"), n), "members")
+
+    links = None
+    for seed in range(HUB_ROUNDS):
+        found = _linked(_hub_pairs(_with_components(shared, links), seed), members, percent)
+        links = found if links is None else links.union(found)
+    known = _with_components(shared, links)
+    crowded = known.join(_open_keys(known), "key").join(classes.select("rep", "size", "counts"), "rep")
+    links = links.union(_linked(saved(_tree_pairs(crowded, percent), "pairs"), members, percent))
+    components = connected_components(links).withColumnRenamed("node", "rep")
 
     own = F.when(F.col("size") == 0, F.col("doc_id"))
     return (
-        sets.join(classes.select("set_id", "size", "rep"), ["set_id", "size"], "left")
+        sets.select("doc_id", "size", "set_id")
+        .join(classes.select("set_id", "size", "rep"), ["set_id", "size"], "left")
         .join(components, "rep", "left")
         .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce(own, "component", "rep").alias("component_id"))
     )
