@@ -15,6 +15,7 @@ import base64
 import functools
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
@@ -124,7 +125,7 @@ class PrefixEncoder:
         return ids
 
     def _encode_piece(self, piece: str) -> bytes:
-        ids = np.array(self.encode_piece(piece.encode()), np.int32).tobytes()
+        ids = array("i", self.encode_piece(piece.encode())).tobytes()
         if len(self._pieces) >= REMEMBERED:
             self._pieces.clear()
         self._pieces[piece] = ids
