@@ -44,6 +44,71 @@ def test_scan_fails_on_unparsable_timestamp(spark):
         files.scan_raw_csv(spark, {"prices": folder}).collect()
 
 
+def test_scan_fails_on_empty_timestamp(spark):
+    folder = _fresh("bad")
+    os.makedirs(folder)
+    with open(f"{folder}/part-0.csv", "w") as fh:
+        fh.write("zone,timestamp_utc,electricity_price\nZ1,,0.1\n")
+    with pytest.raises(Exception, match="unparsable timestamp"):
+        files.scan_raw_csv(spark, {"prices": folder}).collect()
+
+
+def test_last_commit_wins_whichever_version_was_started_first(spark):
+    table = _fresh("numbers")
+    early, late = storage.new_version(), storage.new_version()
+    for version, value in ((late, 2), (early, 1)):
+        storage.replace(spark, table, spark.range(value), version=version)
+    assert storage.current_version(spark, table) == early
+    assert storage.read_current(spark, table).count() == 1
+
+
+def test_a_rewritten_file_in_a_subfolder_is_noticed(spark):
+    folder = _fresh("input")
+    os.makedirs(f"{folder}/day=1")
+    path = f"{folder}/day=1/part-0"
+    with open(path, "w") as fh:
+        fh.write("a")
+    before = storage.fingerprint(spark, [folder])
+    assert storage.fingerprint(spark, [folder]) == before
+    os.utime(path, (1, 1))
+    assert storage.fingerprint(spark, [folder]) != before
+
+
+def test_a_table_made_elsewhere_is_not_replaced(spark):
+    from wattshift.plans import views
+
+    table = _fresh("stored")
+    storage.replace(spark, table, spark.range(3))
+    spark.sql(f"CREATE TABLE made_elsewhere USING parquet LOCATION '{_fresh('own')}' AS SELECT 1 AS id")
+    with pytest.raises(ValueError, match="did not make"):
+        views.register_table(spark, table, "made_elsewhere")
+    assert spark.table("made_elsewhere").count() == 1
+
+
+def test_catalog_table_shows_a_new_version(spark):
+    from wattshift.plans import views
+
+    table = _fresh("stored")
+    storage.replace(spark, table, spark.range(3))
+    views.register_table(spark, table, "followed")
+    assert spark.table("followed").count() == 3
+    storage.replace(spark, table, spark.range(5))
+    views.follow(spark, table, "followed")
+    assert spark.table("followed").count() == 5
+
+
+def test_stream_reads_only_newly_landed_files(spark, odd_dir):
+    folder = _fresh("landed")
+    readings = spark.read.parquet(f"{odd_dir}/generation_readings.parquet")
+    zones = [row[0] for row in readings.select("zone").distinct().orderBy("zone").limit(2).collect()]
+    for zone in zones:
+        readings.where(F.col("zone") == zone).coalesce(1).write.mode("append").parquet(f"{folder}/generation_readings.parquet")
+        streamed = streams.stream_hourly_generation(spark, folder)
+        assert_same_rows(streamed, jobs.hourly_generation_mix(spark, folder).toPandas(), abs_=1e-6)
+    written = spark.read.parquet(f"{streams._stream_root(spark, folder, 'generation')}/out")
+    assert written.agg(F.max("version")).first()[0] == 1
+
+
 def test_load_extract_names_missing_columns(spark, odd_dir):
     folder = _fresh("extract")
     extract = files.bi_extract(hourly_etl.flagged_local(spark, odd_dir)).drop("hour_local", "date_local")

@@ -73,7 +73,7 @@ class ForecastRun:
     def __init__(self, spark: SparkSession, data_dir: str, forest_max_depth: int = fc.FOREST_MAX_DEPTH):
         self.spark = spark
         self.data_dir = data_dir
-        self.root = f"{hourly_etl.hourly_table_path(spark, data_dir)}_forecast"
+        self.root = f"{hourly_etl.job_root(spark, data_dir)}/forecast/{hourly_etl.inputs_tag(spark, data_dir)}"
         self.forest_max_depth = forest_max_depth
         self._forecaster = None
         self._models = {}
@@ -104,6 +104,8 @@ class ForecastRun:
             if key in self._models:
                 return self._models[key]
             base = f"{self.root}/models/{key}"
+            if key == "forest":
+                base += f"-depth-{self.forest_max_depth}"
             path = storage.current_path(self.spark, base)
             if path is None:
                 model = fit()
@@ -160,7 +162,7 @@ class ForecastRun:
 
     def cv_scores(self) -> dict[str, float]:
         """Mean fold RMSE per model; boosting reuses its grid setting's score."""
-        base = f"{self.root}/cv"
+        base = f"{self.root}/cv-depth-{self.forest_max_depth}"
         with _lock:
             path = storage.current_path(self.spark, base)
             if path is None:

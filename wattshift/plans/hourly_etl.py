@@ -4,8 +4,8 @@
 hourly resampling → four-way join → validation, and publishes the validated
 hourly table H with all-or-nothing replacement. Every analysis then reads the
 published table (``hourly``), the way a warehouse table is read, instead of
-re-parsing the payloads: the table is derived by Spark from the given inputs
-and is rebuilt whenever an input changes.
+re-parsing the payloads. The table has one fixed place for each input folder; a
+changed input makes a new version of it.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wattshift import session
 from wattshift.operators import flags as flag_ops
 from wattshift.operators import hourly as hourly_ops
-from wattshift.plans import storage
+from wattshift.plans import storage, views
 from wattshift.schemas import HOURLY_COLUMNS, MEASURES
 from wattshift.sources import payloads
 from wattshift.sources.tables import Sources
@@ -83,16 +83,20 @@ def _code_tag() -> str:
 _CODE_TAG = _code_tag()
 
 
-def _job_root(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the tables derived from one set of inputs (by fingerprint)."""
-    fp = storage.fingerprint(spark, _input_paths(data_dir)) + "|" + _CODE_TAG
-    tag = hashlib.sha1(fp.encode()).hexdigest()[:16]
-    return session.workspace(spark, data_dir, f"hourly-{tag}")
+def job_root(spark: SparkSession, data_dir: str) -> str:
+    """The one folder of everything stored for an input folder."""
+    return session.workspace(spark, data_dir, "hourly")
+
+
+def inputs_tag(spark: SparkSession, data_dir: str) -> str:
+    """Changes with any input file and with this package's source."""
+    found = storage.fingerprint(spark, _input_paths(data_dir)) + _CODE_TAG
+    return hashlib.sha1(found.encode()).hexdigest()[:16]
 
 
 def hourly_table_path(spark: SparkSession, data_dir: str) -> str:
-    """Location of the stored hourly table for these inputs."""
-    return f"{_job_root(spark, data_dir)}/hourly_data"
+    """Location of the stored hourly table of an input folder."""
+    return f"{job_root(spark, data_dir)}/hourly_data"
 
 
 def validate_hourly(df: DataFrame) -> None:
@@ -118,11 +122,12 @@ def build_clean_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     publish the clean rows as a new table version, validated before commit,
     and keep the quarantined rows with their rule and the per-zone count of
     rows dropped for nulls beside it. A rerun after a stop starts a new
-    uncommitted version and ends in the same table.
+    uncommitted version and ends in the same table. A catalog table that stands
+    for it, and with it the views, shows the new version from then on.
     """
     feeds = Feeds(spark, data_dir)
-    root = _job_root(spark, data_dir)
-    version = storage.new_version()
+    root = job_root(spark, data_dir)
+    version = storage.new_version(inputs_tag(spark, data_dir))
     classified = storage.write_once(
         hourly_ops.classify_candidates(feeds.candidates()), f"{root}/candidates/{version}"
     )
@@ -137,29 +142,29 @@ def build_clean_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{root}/null_drops/{version}",
     )
     clean = classified.where(F.col("rule").isNull()).select(*HOURLY_COLUMNS)
-    return storage.replace(spark, f"{root}/hourly_data", clean, validate_hourly)
+    published = storage.replace(spark, f"{root}/hourly_data", clean, validate_hourly, version)
+    views.follow(spark, f"{root}/hourly_data")
+    return published
 
 
 def hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published hourly table H for these inputs, built on first use."""
+    """The published hourly table H, built on first use and after a change of an input."""
     session.prepare(spark)
     table = hourly_table_path(spark, data_dir)
     with _build_lock:
-        current = storage.read_current(spark, table)
-        if current is None:
+        version = storage.current_version(spark, table)
+        if version is not None and storage.tag_of(version) == inputs_tag(spark, data_dir):
+            current = spark.read.parquet(f"{table}/data/{version}")
+        else:
             current = build_clean_hourly(spark, data_dir)
     return current.select(*HOURLY_COLUMNS)
 
 
 def _latest_side_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     """The side table ``name`` written by the build that made the current version."""
-    root = _job_root(spark, data_dir)
-    version = storage.current_version(spark, f"{root}/hourly_data")
-    names = storage.list_names(spark, f"{root}/{name}")
-    older = [n for n in names if version is not None and n <= version]
-    if not older:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{root}/{name}/{older[-1]}")
+    root = job_root(spark, data_dir)
+    path = f"{root}/{name}/{storage.current_version(spark, f'{root}/hourly_data')}"
+    return spark.read.parquet(path) if storage.exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,6 +205,8 @@ __all__ = [
     "hourly",
     "hourly_local",
     "hourly_table_path",
+    "inputs_tag",
+    "job_root",
     "null_drops",
     "quarantine",
     "validate_hourly",

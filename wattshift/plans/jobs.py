@@ -32,8 +32,8 @@ def _src(spark, data_dir) -> Sources:
 
 
 def landing_dir(spark: SparkSession, data_dir: str) -> str:
-    """Where the raw feeds of these inputs land."""
-    return f"{hourly_etl.hourly_table_path(spark, data_dir)}_raw"
+    """Where the raw feeds land, and the payloads refused for them."""
+    return f"{hourly_etl.job_root(spark, data_dir)}/raw"
 
 
 # -------------------------------------------------------------- ingestion
@@ -47,6 +47,8 @@ def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     src = _src(spark, data_dir)
     rows = payloads.ingest_weather(src.weather_payloads)
     files.write_feed_csv(rows, f"{landing_dir(spark, data_dir)}/weather")
+    refused = payloads.weather_rejections(src.weather_payloads)
+    files.write_feed_csv(refused, f"{landing_dir(spark, data_dir)}/weather_rejections", "fetched_at")
     return rows
 
 
@@ -57,8 +59,11 @@ def ingest_generation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_carbon(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = payloads.ingest_carbon(_src(spark, data_dir).carbon_payloads)
+    src = _src(spark, data_dir)
+    rows = payloads.ingest_carbon(src.carbon_payloads)
     files.write_feed_csv(rows, f"{landing_dir(spark, data_dir)}/carbon")
+    refused = payloads.carbon_rejections(src.carbon_payloads)
+    files.write_feed_csv(refused, f"{landing_dir(spark, data_dir)}/carbon_rejections", "fetched_at")
     return rows
 
 
@@ -151,8 +156,7 @@ def column_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     hourly_etl.hourly(spark, data_dir)
-    location = storage.current_path(spark, hourly_etl.hourly_table_path(spark, data_dir))
-    return views.register_views(spark, location)
+    return views.register_views(spark, hourly_etl.hourly_table_path(spark, data_dir))
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +209,7 @@ def hour_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_dir(spark: SparkSession, data_dir: str) -> str:
-    return f"{hourly_etl.hourly_table_path(spark, data_dir)}_extract"
+    return f"{hourly_etl.job_root(spark, data_dir)}/extract"
 
 
 def publish_bi_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -439,7 +443,7 @@ _runs: dict[tuple, ForecastRun] = {}
 
 
 def forecast_run(spark: SparkSession, data_dir: str) -> ForecastRun:
-    key = (id(spark), hourly_etl.hourly_table_path(spark, data_dir))
+    key = (id(spark), data_dir, hourly_etl.inputs_tag(spark, data_dir))
     if key not in _runs:
         _runs[key] = ForecastRun(spark, data_dir)
     return _runs[key]

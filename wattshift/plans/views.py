@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattshift.plans import storage
+
 HOURLY_TABLE = "hourly_data"
+STORED_TABLE = "wattshift.stored_table"  # property with the folder that the catalog table shows
 
 THRESHOLDS_VIEW_SQL = f"""
 CREATE OR REPLACE TEMP VIEW vw_analysis_thresholds AS
@@ -72,19 +75,45 @@ VIEW_STATEMENTS = [THRESHOLDS_VIEW_SQL, DASHBOARD_VIEW_SQL, DAILY_VIEW_SQL, HOUR
 VIEW_NAMES = ["vw_analysis_thresholds", "vw_hourly_dashboard", "vw_daily_summary_utc", "vw_hourly_summary_utc"]
 
 
-def register_table(spark: SparkSession, location: str, name: str = HOURLY_TABLE) -> None:
-    """Point the catalog table ``name`` at the parquet folder ``location``.
+def _stands_for(spark: SparkSession, name: str) -> str | None:
+    """The stored table behind a catalog table; none if this module didn't make it."""
+    found = spark.sql(f"SHOW TBLPROPERTIES {name}").where(F.col("key") == STORED_TABLE).first()
+    return found["value"] if found else None
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("'", "\\'") + "'"
+
+
+def _point(spark: SparkSession, table: str, name: str) -> None:
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(storage.current_path(spark, table))}")
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{STORED_TABLE}' = {_quoted(table)})")
 
-    The entry is external: dropping and re-creating it changes metadata only.
+
+def register_table(spark: SparkSession, table: str, name: str = HOURLY_TABLE) -> None:
+    """Let the catalog table ``name`` show the current version of a stored table.
+
+    A table of that name that was made elsewhere is left alone, with an error.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    escaped = location.replace("'", "\\'")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{escaped}'")
+    if not spark.catalog.tableExists(name):
+        location = _quoted(storage.current_path(spark, table))
+        properties = f"TBLPROPERTIES ('{STORED_TABLE}' = {_quoted(table)})"
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {location} {properties}")
+    elif _stands_for(spark, name) is None:
+        raise ValueError(f"there is already a table {name} that this library did not make")
+    else:
+        _point(spark, table, name)
+
+
+def follow(spark: SparkSession, table: str, name: str = HOURLY_TABLE) -> None:
+    """After a commit to a stored table, show it in the catalog table that stands for it."""
+    if spark.catalog.tableExists(name) and _stands_for(spark, name) == table:
+        _point(spark, table, name)
 
 
-def register_views(spark: SparkSession, location: str) -> DataFrame:
-    """Register the hourly table and its four views; list them by kind, then name."""
-    register_table(spark, location)
+def register_views(spark: SparkSession, table: str) -> DataFrame:
+    """Register a stored hourly table and its four views; list them by kind, then name."""
+    register_table(spark, table)
     for statement in VIEW_STATEMENTS:
         spark.sql(statement)
     wanted = [HOURLY_TABLE, *VIEW_NAMES]

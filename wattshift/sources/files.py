@@ -81,8 +81,8 @@ def generation_wide(generation: DataFrame, hourly: bool = False) -> DataFrame:
 
 def _strict_instant(text: Column, what: str) -> Column:
     parsed = F.try_to_timestamp(text, F.lit(CSV_INSTANT_FORMAT))
-    bad = text.isNotNull() & parsed.isNull()
-    return F.when(bad, F.raise_error(F.concat(F.lit(f"unparsable timestamp in {what}: "), text))).otherwise(
+    shown = F.coalesce(text, F.lit("(empty)"))
+    return F.when(parsed.isNull(), F.raise_error(F.concat(F.lit(f"unparsable timestamp in {what}: "), shown))).otherwise(
         parsed.cast("timestamp_ntz")
     )
 

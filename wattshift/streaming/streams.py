@@ -47,6 +47,7 @@ CARBON_STATE = (
     "value array<double>, version long"
 )
 
+FILES_PER_BATCH = 1000
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
@@ -72,7 +73,8 @@ def stream_source(spark: SparkSession, data_dir: str, table: str, schema, max_fi
 
 
 def _stream_root(spark: SparkSession, data_dir: str, name: str) -> str:
-    return f"{hourly_etl.hourly_table_path(spark, data_dir)}_streams/{name}"
+    """Output and checkpoint stay here, so that newly landed files alone are read next time."""
+    return f"{hourly_etl.job_root(spark, data_dir)}/streams/{name}"
 
 
 def _merged(state: GroupState, fields: list[str], batches: Iterator[pd.DataFrame]) -> tuple[pd.DataFrame, int]:
@@ -219,7 +221,7 @@ def current_generation(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def stream_hourly_generation(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
+def stream_hourly_generation(spark: SparkSession, data_dir: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Run the generation stream over the landed readings, then return the table."""
     session.prepare(spark)
     root = _stream_root(spark, data_dir, "generation")
@@ -287,7 +289,7 @@ def current_carbon(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def stream_carbon_hourly(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
+def stream_carbon_hourly(spark: SparkSession, data_dir: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Run the carbon stream (and its rejection log) over the landed payloads."""
     session.prepare(spark)
     root = _stream_root(spark, data_dir, "carbon")
