@@ -49,7 +49,7 @@ def test_token_files_round_trip(spark, documents, rows):
 
 
 def test_damaged_record_is_refused():
-    record = bytearray(token_files.frame(5, struct.pack("<2I", 7, 8)) + b"\n")
+    record = bytearray(token_files.frame(5, struct.pack("<2I", 7, 8), id_bytes=4) + b"\n")
     assert token_files.unframe(memoryview(record), 0)[1] == 5
     for at in (0, 14, 22):
         damaged = bytearray(record)

@@ -5,11 +5,12 @@ file after file. One record is::
 
     size      uint64   bytes of the payload
     check     uint32   masked CRC-32 of the eight bytes before
-    payload            int64 document id, then the token ids as uint32
+    payload            int64 document id, uint8 bytes for each token id, the ids
     check     uint32   masked CRC-32 of the payload
     end       uint8    10
 
-All numbers are little-endian. A checksum is masked (rotated and shifted) so that
+All numbers are little-endian; ids take two bytes where the vocabulary allows it,
+else four. A checksum is masked (rotated and shifted) so that
 a checksum of bytes that hold checksums stays a good one. The end byte lets
 Spark's text writer produce the files, which commits each file only once its task
 has succeeded, on every file system. The index is a separate Parquet table with
@@ -34,7 +35,7 @@ from wattshift.llm.byte_bpe import SEGMENT
 
 HEADER = struct.Struct("<QI")
 CHECK = struct.Struct("<I")
-DOCUMENT = struct.Struct("<q")
+DOCUMENT = struct.Struct("<qB")
 REMEMBERED = 1_000_000
 CHARACTERS_AT_ONCE = 1_000_000
 
@@ -55,10 +56,14 @@ class SegmentEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.id_bytes = 2 if max(self.tokenizer.get_vocab().values()) < 1 << 16 else 4
         self.known: dict[str, bytes] = {}
 
+    def pack(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{'H' if self.id_bytes == 2 else 'I'}", *ids)
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text, packed as little-endian unsigned 32-bit integers."""
+        """Packed ids of each text."""
         segments = [SEGMENT.findall(text) for text in texts]
         fresh = list(set().union(*segments) - self.known.keys())
         if len(self.known) + len(fresh) > REMEMBERED:
@@ -67,8 +72,7 @@ class SegmentEncoder:
         for segment, encoding in zip(
             fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False), strict=True
         ):
-            ids = encoding.ids
-            self.known[segment] = struct.pack(f"<{len(ids)}I", *ids)
+            self.known[segment] = self.pack(encoding.ids)
         return [b"".join(map(self.known.__getitem__, found)) for found in segments]
 
 
@@ -83,15 +87,15 @@ def masked_crc(data: bytes) -> int:
     return (((crc >> 15) | (crc << 17)) + 0xA282EAD8) & 0xFFFFFFFF
 
 
-def frame(doc_id: int, ids: bytes) -> bytes:
-    """A record without its end byte."""
-    payload = DOCUMENT.pack(doc_id) + ids
+def frame(doc_id: int, ids: bytes, id_bytes: int) -> bytes:
+    """A record of packed ids, without its end byte."""
+    payload = DOCUMENT.pack(doc_id, id_bytes) + ids
     size = struct.pack("<Q", len(payload))
     return size + CHECK.pack(masked_crc(size)) + payload + CHECK.pack(masked_crc(payload))
 
 
-def unframe(data: memoryview, offset: int) -> tuple[int, int, memoryview]:
-    """Offset of the next record, document id and packed ids; raises if damaged."""
+def unframe(data: memoryview, offset: int) -> tuple[int, int, np.ndarray]:
+    """Offset of the next record, document id and token ids (uint32); raises if damaged."""
     size, check = HEADER.unpack_from(data, offset)
     first = offset + HEADER.size
     if masked_crc(data[offset : offset + 8]) != check:
@@ -99,7 +103,9 @@ def unframe(data: memoryview, offset: int) -> tuple[int, int, memoryview]:
     payload = data[first : first + size]
     if CHECK.unpack_from(data, first + size)[0] != masked_crc(payload):
         raise ValueError(f"damaged record at byte {offset}")
-    return first + size + CHECK.size + 1, DOCUMENT.unpack_from(payload)[0], payload[DOCUMENT.size :]
+    doc_id, id_bytes = DOCUMENT.unpack_from(payload)
+    ids = np.frombuffer(payload[DOCUMENT.size :], f"<u{id_bytes}").astype("<u4")
+    return first + size + CHECK.size + 1, doc_id, ids
 
 
 def _in_parts(texts: list[str]) -> Iterator[list[str]]:
@@ -115,21 +121,22 @@ def _in_parts(texts: list[str]) -> Iterator[list[str]]:
 
 
 def write_token_files(documents: DataFrame, folder: str, end_id: int, tokenizer_path: str | None = None) -> None:
-    """Encode every whole text, append ``end_id``, and write records to a new folder.
+    """Encode every whole text, append ``end_id`` (an id of the vocabulary), and write
+    records to a new folder.
 
     No special tokens are added, and their names in a text are ordinary text. A
     missing text leaves the end id alone.
     """
     with open(tokenizer_path or default_tokenizer_path(), encoding="utf-8") as file:
         definition = documents.sparkSession.sparkContext.broadcast(file.read())
-    end = struct.pack("<I", end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value)
+        end = encoder.pack([end_id])
         for batch in batches:
             doc_ids = iter(batch.column("doc_id").to_pylist())
             for part in _in_parts([text.as_py() or "" for text in batch.column("text")]):
-                records = [frame(next(doc_ids), ids + end) for ids in encoder.encode(part)]
+                records = [frame(next(doc_ids), ids + end, encoder.id_bytes) for ids in encoder.encode(part)]
                 yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
 
     in_order = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
@@ -140,7 +147,7 @@ def index_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read all record files of a folder, check them, and list their records.
 
     ``position`` is the number of ids before the record in its file, ``ids_crc32``
-    the plain checksum of its ids.
+    the plain checksum of its ids as uint32.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,9 +156,8 @@ def index_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 data, offset, position, rows = memoryview(content.as_buffer()), 0, 0, []
                 while offset < len(data):
                     following, doc_id, ids = unframe(data, offset)
-                    n_tokens = len(ids) // 4
-                    rows.append((offset, following - offset, doc_id, position, n_tokens, zlib.crc32(ids)))
-                    offset, position = following, position + n_tokens
+                    rows.append((offset, following - offset, doc_id, position, len(ids), zlib.crc32(ids)))
+                    offset, position = following, position + len(ids)
                 columns = [pa.array(column, pa.int64()) for column in zip(*rows, strict=True)] or [pa.array([], pa.int64())] * 6
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([os.path.basename(path)] * len(rows), pa.string()), *columns],
@@ -179,7 +185,7 @@ def read_sequences(spark: SparkSession, folder: str, records: DataFrame) -> Data
             for content, offsets in zip(batch.column("content"), batch.column("offsets").to_pylist(), strict=True):
                 data = memoryview(content.as_buffer())
                 found = [unframe(data, offset) for offset in offsets]
-                ids = [np.frombuffer(packed, "<u4").astype(np.int32) for *_, packed in found]
+                ids = [tokens.astype(np.int32) for *_, tokens in found]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([doc_id for _, doc_id, _ in found], pa.int64()), pa.array(ids, pa.list_(pa.int32()))],
                     ["doc_id", "token_ids"],
