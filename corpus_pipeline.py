@@ -31,7 +31,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that share 80 % of their five-word shingles, keep the one with the
     smallest id."""
-    groups = ngram_join.similar_documents(docs, n=5, percent=80)
+    groups = ngram_join.similar_documents(docs, n=5, percent=80, count_links=False)
     return _keep(docs, groups, F.col("doc_id") == F.col("component_id"))
 
 

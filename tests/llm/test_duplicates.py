@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from corpus import WHITE, lower
 
+from wattshift.llm import ngram_join
 from wattshift.llm.components import connected_components
 from wattshift.llm.ngram_join import CountTree, SizeBands, least_overlap, similar_documents
 from wattshift.llm.repeated_spans import drop_repeated_spans
@@ -28,6 +29,17 @@ def test_groups_equal_those_of_all_pairs(documents, rows, n, percent):
     assert len(found) == len(rows)
 
 
+def test_every_link_is_counted(documents, rows, monkeypatch):
+    monkeypatch.setattr(ngram_join, "COMPARED_SETS", 4)
+    sets = [(doc_id, shingles(text, 5)) for doc_id, text in rows]
+    expected = {
+        doc_id: sum(100 * len(own & other) >= 80 * len(own | other) for _, other in sets if own and other) - bool(own)
+        for doc_id, own in sets
+    }
+    assert {r.doc_id: r.n_links for r in similar_documents(documents).collect()} == expected
+    assert max(expected.values()) > 10
+
+
 def test_similar_sets_share_a_key():
     random = np.random.default_rng(5)
     for percent in (80, 90):

@@ -20,7 +20,7 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of documents that share at least 90 % of their three-word shingles."""
+    """Groups and numbers of documents that share at least 90 % of their three-word shingles."""
     return ngram_join.similar_documents(read(spark, data_dir, "documents"), n=3, percent=90)
 
 

@@ -16,6 +16,9 @@ The join then works on classes:
    the points finds the pairs whose summed coordinate minima, an upper bound of
    the overlap, allow a link; points of the same component are passed over.
 4. *Verification.* Every surviving pair is compared set against set.
+5. *Links.* Linked classes are always in one component, so comparing all sets of a
+   component with each other finds every link. They are compared in blocks that
+   return counts, as a family of near copies has far more links than members.
 """
 
 from __future__ import annotations
@@ -36,6 +39,9 @@ COORDINATES = 128
 HUB_ROUNDS = 2
 LEAF = 16
 TILE = 1000
+COMPARED_SETS = 200
+COMPARED_MEMBERS = 500_000
+MEMBERS_AT_ONCE = 4096
 
 
 def ngram_set(text: bytes, n: int) -> np.ndarray:
@@ -113,6 +119,29 @@ def least_overlap(a, b, percent: int):
     return -(-percent * (a + b) // (100 + percent))
 
 
+def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many members each set on the left has in common with each on the right."""
+    sides = []
+    for sets in (left, right):
+        members, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        order = np.argsort(members)
+        sides.append((members[order], owners[order], len(sets)))
+    common = np.intersect1d(sides[0][0], sides[1][0])
+    found = np.zeros((len(left), len(right)), np.int64)
+    for start in range(0, len(common), MEMBERS_AT_ONCE):
+        chosen = common[start : start + MEMBERS_AT_ONCE]
+        tables = []
+        for members, owners, n in sides:
+            near = slice(np.searchsorted(members, chosen[0]), np.searchsorted(members, chosen[-1], "right"))
+            place = np.searchsorted(chosen, members[near])
+            is_common = chosen[place] == members[near]
+            table = np.zeros((n, len(chosen)), np.float32)
+            table[owners[near][is_common], place[is_common]] = 1
+            tables.append(table)
+        found += (tables[0] @ tables[1].T).astype(np.int64)
+    return found
+
+
 class CountTree:
     """A packed R-tree over count vectors that joins its points with each other.
 
@@ -224,6 +253,63 @@ def _hub_pairs(known: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _in_blocks(rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """Deal the rows of each ``key`` to blocks in which every two of them meet.
+
+    ``loads`` has each key's ``load``, its rows measured in tiles. A key is cut into
+    tiles, every two of which meet in a ``block`` of their own, so that none holds
+    more than two. Blocks are many and often small, so they are put into as many
+    ``bucket``s as there are tiles in all blocks. A row's ``tile`` is the same in
+    each of its blocks; ``other`` is the one that it meets there.
+    """
+    loads = saved(loads.withColumn("tiles", F.floor("load") + 1), "loads")
+    buckets = int(loads.agg(F.sum(F.col("load") * F.col("tiles"))).first()[0] or 0) + 1
+    return (
+        rows.join(broadcast_if_small(loads.select("key", "tiles"), 16), "key")
+        .withColumn("tile", F.pmod(F.xxhash64("rep"), "tiles"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+        .withColumn("block", F.xxhash64("key", F.least("tile", "other"), F.greatest("tile", "other")))
+        .withColumn("bucket", F.pmod("block", F.lit(buckets)))
+        .drop("key", "tiles")
+    )
+
+
+def _link_counts(classes: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """``rep`` and ``n_links``, the documents of other classes that a class links with.
+
+    ``classes`` has ``rep``, ``component``, ``size`` and ``copies`` (documents) of
+    every class that has a link.
+    """
+    load = F.greatest(F.count("*") / COMPARED_SETS, F.sum("size") / COMPARED_MEMBERS)
+    rows = classes.withColumnRenamed("component", "key")
+    blocks = _in_blocks(rows.drop("size"), rows.groupBy("key").agg(load.alias("load")))
+
+    def count(bucket: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"rep": [], "n_links": []}, dtype="int64")]
+        for _, block in bucket.drop_duplicates(["block", "rep"]).groupby("block", sort=False):
+            is_first = (block["tile"] <= block["other"]).to_numpy()
+            is_second = (block["tile"] >= block["other"]).to_numpy()
+            left, right = block[is_first], block[is_second]
+            if left.empty or right.empty:
+                continue
+            overlap = overlaps(list(left["members"]), list(right["members"]))
+            sizes = [side["members"].map(len).to_numpy() for side in (left, right)]
+            linked = 100 * overlap >= percent * (sizes[0][:, None] + sizes[1] - overlap)
+            linked &= left["rep"].to_numpy()[:, None] != right["rep"].to_numpy()
+            found.append(pd.DataFrame({"rep": left["rep"], "n_links": linked @ right["copies"].to_numpy()}))
+            if not is_first.all():
+                found.append(pd.DataFrame({"rep": right["rep"], "n_links": left["copies"].to_numpy() @ linked}))
+        return pd.concat(found)
+
+    return (
+        blocks.join(members.withColumnRenamed("doc_id", "rep"), "rep")
+        .groupBy("bucket")
+        .applyInPandas(count, "rep long, n_links long")
+        .groupBy("rep")
+        .agg(F.sum("n_links").alias("n_links"))
+    )
+
+
 def _tree_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes in the same key, but not yet in the same component, whose
     count vectors allow a link. Large keys are cut into tiles, every two of which
@@ -261,19 +347,23 @@ def _tree_pairs(members: DataFrame, percent: int) -> DataFrame:
     return in_buckets.groupBy("bucket").applyInPandas(search, "a long, b long").distinct()
 
 
-def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """Every document with the group of similar documents it belongs to.
+def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80, count_links: bool = True) -> DataFrame:
+    """Every document with its similar ones: how many there are, and their group.
 
     Texts are lower-cased (A-Z) and split at white space; a set holds the distinct
     runs of ``n`` words, or the whole text where it has fewer. Documents link when
     ``100 * intersection >= percent * union``. Returns ``doc_id``, ``n_shingles``
-    (set size) and ``component_id``, the smallest ``doc_id`` reachable by links.
+    (set size), ``component_id``, the smallest ``doc_id`` reachable by links, and
+    ``n_links``, the number of other documents that it links with itself. Callers
+    that need the groups alone can do without ``n_links``.
     A missing text, or one without words, has an empty set and no links.
-    Repeated rows of one ``doc_id`` are repeated in the result.
+    Repeated rows of one ``doc_id`` are repeated in the result, and count as others.
     """
     sets = saved(_describe(documents, n, SizeBands(percent)), "sets")
     classes = saved(
-        sets.where("size > 0").groupBy("set_id", "size").agg(F.min("doc_id").alias("rep"), F.min("counts").alias("counts")),
+        sets.where("size > 0")
+        .groupBy("set_id", "size")
+        .agg(F.min("doc_id").alias("rep"), F.min("counts").alias("counts"), F.count("*").alias("copies")),
         "classes",
     )
     keys = sets.select(F.explode("keys").alias("key"), "set_id")
@@ -293,11 +383,15 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     crowded = known.join(_open_keys(known), "key").join(classes.select("rep", "size", "counts"), "rep")
     links = links.union(_linked(saved(_tree_pairs(crowded, percent), "pairs"), members, percent))
     components = connected_components(links).withColumnRenamed("node", "rep")
-
     own = F.when(F.col("size") == 0, F.col("doc_id"))
+    columns = ["doc_id", F.col("size").alias("n_shingles"), F.coalesce(own, "component", "rep").alias("component_id")]
+    if count_links:
+        linked = saved(components.join(classes.select("rep", "size", "copies"), "rep"), "linked-classes")
+        components = saved(linked.select("rep", "component").join(_link_counts(linked, members, percent), "rep"), "components")
+        columns.append((F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"))
     return (
         sets.select("doc_id", "size", "set_id")
-        .join(classes.select("set_id", "size", "rep"), ["set_id", "size"], "left")
+        .join(classes.select("set_id", "size", "rep", "copies"), ["set_id", "size"], "left")
         .join(components, "rep", "left")
-        .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce(own, "component", "rep").alias("component_id"))
+        .select(*columns)
     )
