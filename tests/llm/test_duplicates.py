@@ -65,6 +65,20 @@ def test_tree_keeps_every_pair_that_may_overlap_enough():
     assert found == expected and expected
 
 
+def test_buckets_stay_small_for_a_key_of_many_classes(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "TILE", 10)
+    dealt = []
+    in_blocks = ngram_join._in_blocks
+    monkeypatch.setattr(ngram_join, "_in_blocks", lambda *given: dealt.append(in_blocks(*given)) or dealt[-1])
+    counts = np.ones(128, "<i4").tobytes()
+    classes = spark.createDataFrame(
+        [(7, i, i, 128, counts) for i in range(300)], "key long, rep long, component long, size long, counts binary"
+    )
+    assert ngram_join._tree_pairs(classes, 90).count() == 300 * 299 // 2
+    sizes = [r["count"] for r in dealt[0].groupBy("bucket").count().collect()]
+    assert sum(sizes) == 300 * 31 and max(sizes) < 150
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(90, 80), (80, 90), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}

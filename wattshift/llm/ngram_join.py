@@ -312,21 +312,11 @@ def _link_counts(classes: DataFrame, members: DataFrame, percent: int) -> DataFr
 
 def _tree_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes in the same key, but not yet in the same component, whose
-    count vectors allow a link. Large keys are cut into tiles, every two of which
-    meet in a block of their own, so that none holds more than two tiles. Blocks are
-    small and many, so a bucket of them is handed to Python at once."""
+    count vectors allow a link. Keys with the same classes are searched once."""
     keys = members.groupBy("key").agg(
-        F.count("*").alias("n"), F.sum(F.xxhash64("rep").cast("decimal(38,0)")).alias("who")
+        (F.count("*") / TILE).alias("load"), F.sum(F.xxhash64("rep").cast("decimal(38,0)")).alias("who")
     )
-    tiles = (F.col("n") / TILE).cast("long") + 1
-    others = F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)
-    tile = F.pmod(F.xxhash64("rep"), "tiles")
-    tiled = (
-        members.join(keys.dropDuplicates(["n", "who"]).withColumn("tiles", tiles), "key")
-        .withColumn("other", F.explode(others))
-        .withColumn("block", F.xxhash64("key", F.least(tile, "other"), F.greatest(tile, "other")))
-    )
-    buckets = members.count() // TILE + 1
+    blocks = _in_blocks(members, keys.dropDuplicates(["load", "who"]).drop("who"))
 
     def search(bucket: pd.DataFrame) -> pd.DataFrame:
         bucket = bucket.sort_values("block", kind="stable")
@@ -341,9 +331,7 @@ def _tree_pairs(members: DataFrame, percent: int) -> DataFrame:
             found.append(np.column_stack([reps[left[apart]], reps[right[apart]]]))
         return pd.DataFrame(np.sort(np.concatenate(found), axis=1), columns=["a", "b"]).drop_duplicates()
 
-    in_buckets = tiled.select(
-        F.pmod("block", F.lit(buckets)).alias("bucket"), "block", "rep", "component", "size", "counts"
-    )
+    in_buckets = blocks.select("bucket", "block", "rep", "component", "size", "counts")
     return in_buckets.groupBy("bucket").applyInPandas(search, "a long, b long").distinct()
 
 
