@@ -93,6 +93,18 @@ def test_page_text(spark):
     assert [r.n_chars for r in html_text.extract_text(pages).orderBy("page_id").collect()][0] == 0
 
 
+@pytest.mark.parametrize(
+    "wrapper", ["content-sidebar-wrap", "site has-sidebar", "sidebar", "no-comments", "related menu"]
+)
+def test_names_do_not_hide_the_article(wrapper):
+    words = "long prose of an article " * 9
+    inner = f'<div class="article-header"><h1>Title</h1></div><p>{words}</p>'
+    other = '<div class="ad">Buy</div><div class="related"><p>Other</p></div>'
+    for tag in ("article", "main", "div"):
+        page = f'<body><div class="{wrapper}"><{tag} class="{wrapper}">{inner}</{tag}>{other}</div></body>'
+        assert html_text.main_text(page) == f"Title {words.strip()}"
+
+
 def test_pipeline_keeps_clean_documents(spark, small_dir):
     import corpus_pipeline
 
