@@ -105,6 +105,13 @@ def test_names_do_not_hide_the_article(wrapper):
         assert html_text.main_text(page) == f"Title {words.strip()}"
 
 
+def test_text_beside_the_largest_part_is_kept():
+    words = "long prose of an article " * 9
+    links = "<ul><li><a href=/>Home</a></li><li><a href=/a>About</a></li></ul>"
+    page = f"<body><div>{links}</div><h1>Title</h1><div>{f'<p>{words}</p>' * 19}</div><div><h2>End</h2><p>{words}</p></div>"
+    assert html_text.main_text(page) == " ".join(["Title", *[words.strip()] * 19, "End", words.strip()])
+
+
 def test_pipeline_keeps_clean_documents(spark, small_dir):
     import corpus_pipeline
 

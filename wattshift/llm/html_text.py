@@ -46,6 +46,8 @@ COMMENTS = frozenset(
 )
 SMOOTHING = 1.5
 MOST = 0.9
+HEADINGS = ("h2", "h3", "h4", "h5", "h6")
+PARAGRAPH_RATIO, PROSE_RATIO = 5, 15  # characters for each tag from which text is prose, not links or labels
 
 
 class PageLines(HTMLParser):
@@ -208,7 +210,7 @@ def article_lines(text: LineSizes) -> np.ndarray:
     """Which lines are the article's.
 
     Where no element is marked as one, it is the innermost with nearly all of the
-    dense text.
+    dense text, with the prose and headings that stand beside it.
     """
     page, article = text.page, text.article()
     if article is not None:
@@ -216,7 +218,14 @@ def article_lines(text: LineSizes) -> np.ndarray:
     tags = np.array([tag for tag, _ in page.elements])
     most = text.dense >= MOST * text.dense[0]
     chosen = int(np.flatnonzero(most & ~np.isin(tags, ("p", "li")))[-1])
-    return held_by(page, {chosen})[text.elements]
+    is_prose = text.ratios >= np.where(tags[text.elements] == "p", PARAGRAPH_RATIO, PROSE_RATIO)
+    prose = text.inside(text.sizes * is_prose)
+    beside = set(np.flatnonzero((prose > 0) & (2 * prose >= text.size)).tolist()) - with_parents(page, chosen)
+    found = held_by(page, beside | {chosen})[text.elements] | is_prose
+    for line in range(len(found) - 1, -1, -1):
+        tag = tags[text.elements[line]]
+        found[line] |= tag == "h1" or (tag in HEADINGS and found[line + 1 : line + 2].any())
+    return found
 
 
 def main_text(html: str) -> str:
