@@ -4,6 +4,9 @@ Each stage takes the session, the documents that the stage before it kept, and t
 folder of the input tables. It returns documents with the same columns, the last
 one their encoding. ``run`` writes the documents after each stage and reads them
 again, so a stage that fails is repeated alone.
+
+Verdicts on documents are matched by ``doc_id``. A document without one can't be
+told from others without one, so the first stage leaves it out.
 """
 
 from __future__ import annotations

@@ -119,3 +119,11 @@ def test_pipeline_keeps_clean_documents(spark, small_dir):
     encoded = corpus_pipeline.run(spark, small_dir)
     assert 0.6 * docs.count() < encoded.count() < docs.count()
     assert encoded.where("n_tokens = 0 OR n_tokens > n_bytes").count() == 0
+
+
+def test_pipeline_leaves_out_documents_without_an_id(spark):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "a"), (None, "b"), (3, "c")], "doc_id long, text string")
+    kept = corpus_pipeline._keep(docs, docs, F.lit(True))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
