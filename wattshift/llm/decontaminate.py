@@ -44,19 +44,21 @@ def _postings(documents: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _rarest_terms(windows: DataFrame, documents: DataFrame) -> DataFrame:
-    """Windows with their two rarest terms and the places of these.
+    """Windows with the two rarest of their terms that documents have, and their places.
 
-    A window with a term that no document has is left out, as it occurs nowhere.
+    A window with a term that no document has occurs nowhere as it is, but may have
+    been reworded. It is left out if fewer than two of its terms are left.
     """
     places = windows.select("phrase", F.posexplode(F.split("phrase", " ")).alias("place", "term"))
     terms = saved(places.select("term").distinct(), "terms")
     counts = saved(_postings(documents, terms).groupBy("term").agg(F.count("*").alias("n")), "counts")
     by_rarity = F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term", "place")))
     ranked = places.join(counts, "term", "left").groupBy("phrase").agg(by_rarity.alias("terms"))
-    first = F.get("terms", F.lit(0))
-    others = F.filter("terms", lambda t: t["term"] != first["term"])
+    present = F.filter("terms", lambda t: t["n"] > 0)
+    first = F.get(present, F.lit(0))
+    others = F.filter(present, lambda t: t["term"] != first["term"])
     return (
-        ranked.where(first["n"] > 0)
+        ranked.where((F.size(others) > 0) | (F.size(present) == F.size("terms")))
         .select("phrase", first.alias("first"), F.coalesce(F.get(others, F.lit(0)), first).alias("second"))
         .select(
             "phrase",
