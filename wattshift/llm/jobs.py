@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshift.llm import byte_bpe, chat, decontaminate, html_text, licenses, ngram_join, quality, repeated_spans, secrets, token_files
+from wattshift.llm import (
+    byte_bpe,
+    chat,
+    decontaminate,
+    hard_negatives,
+    html_text,
+    lexical_search,
+    licenses,
+    ngram_join,
+    quality,
+    repeated_spans,
+    secrets,
+    token_counts,
+    token_files,
+)
 from wattshift.llm.scratch import scratch_path
 from wattshift.session import prepare
 
@@ -106,3 +120,19 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
         F.sha2("trained", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def count_tokens(spark: SparkSession, data_dir: str, limit: int = 1024) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more tokens than ``limit``."""
+    counts = token_counts.count_tokens(read(spark, data_dir, "documents"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item."""
+    return lexical_search.rank_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), k=20)
+
+
+def mine_hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector."""
+    return hard_negatives.mine_hard_negatives(embeddings, is_anchor=F.col("vec_id") % 100 == 0)

@@ -22,6 +22,10 @@ _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 IS_WORD_BYTE = np.ones(256, bool)
 IS_WORD_BYTE[list(WHITE_SPACE)] = False
 
+# Letters, digits and all that is not ASCII, as bytes of lower-cased text.
+IS_PLAIN_BYTE = np.zeros(256, bool)
+IS_PLAIN_BYTE[[*b"0123456789abcdefghijklmnopqrstuvwxyz", *range(128, 256)]] = True
+
 LOWER_CASE = np.arange(256, dtype=np.uint8)
 LOWER_CASE[65:91] += 32
 
@@ -58,10 +62,11 @@ def window_hashes(values: np.ndarray, length: int) -> np.ndarray:
     return sequence_hashes(values, starts, starts + length)
 
 
-def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First byte, and the byte after the last, of each word between white space."""
+def word_bounds(data: np.ndarray, is_word_byte: np.ndarray = IS_WORD_BYTE) -> tuple[np.ndarray, np.ndarray]:
+    """First byte, and the byte after the last, of each word; by default, words lie
+    between white space."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = IS_WORD_BYTE[data]
+    inside[1:-1] = is_word_byte[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     return edges[::2], edges[1::2]
 
@@ -74,6 +79,14 @@ def word_hashes(text: bytes, lower_case: bool = False) -> np.ndarray:
     return sequence_hashes(_BYTE_VALUES[data], *word_bounds(data))
 
 
+def plain_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and hash of each lower-cased (A-Z) run of letters, digits and
+    non-ASCII characters."""
+    data = LOWER_CASE[np.frombuffer(text, np.uint8)]
+    starts, ends = word_bounds(data, IS_PLAIN_BYTE)
+    return starts, sequence_hashes(_BYTE_VALUES[data], starts, ends)
+
+
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> Iterator[bytes]:
     """UTF-8 bytes of each row's text; a missing text is an empty one."""
     for value in batch.column(column).cast(pa.binary()):
