@@ -152,8 +152,8 @@ def test_carbon_stream_equals_batch(spark, odd_dir):
 
 def test_linear_model_equals_least_squares(spark, odd_dir):
     split = fe.chronological_split(fe.feature_table(hourly_etl.hourly(spark, odd_dir), hourly_etl.zones(spark, odd_dir)))
-    f = fc.Forecaster(split)
-    train = f.train_set()
+    sets = fc.TrainingSets(split, fc.Scaling.read(fe.feature_scaling(split.where("split = 'train'"))))
+    train = sets.of("train")
     model = fc.linear_model().fit(train)
     rows = train.select("features", "label").collect()
     x = np.array([r.features.toArray() for r in rows])
@@ -162,7 +162,7 @@ def test_linear_model_equals_least_squares(spark, odd_dir):
     keep = np.linalg.matrix_rank(design) == design.shape[1]
     if keep:
         coef, *_ = np.linalg.lstsq(design, y, rcond=None)
-        test = f.test_set()
+        test = sets.of("test")
         pred = np.array([r.prediction for r in model.transform(test).select("features", "prediction").collect()])
         xt = np.array([r.features.toArray() for r in test.select("features").collect()])
         ref = np.hstack([np.ones((len(xt), 1)), xt]) @ coef
@@ -179,10 +179,10 @@ def test_boosting_beats_the_mean_on_a_planted_signal(spark):
         row[fe.TARGET] = 2 * row["price_lag_1"] - row["wind_speed"] + 0.1 * float(rng.normal())
         data.append(row)
     df = spark.createDataFrame(data)
-    scaling = fc.Scaling.fit(df)
+    scaling = fc.Scaling.read(fe.feature_scaling(df))
     assembled = fc.assemble(df, scaling)
     train, test = assembled.limit(300), assembled.subtract(assembled.limit(300))
-    model = fc.boosting_model(trees=20).fit(train)
+    model = fc.boosting_model(20, 0.1, 3).fit(train)
     rmse = fc.score(model.transform(test))["rmse"]
     mean = train.agg(F.avg("label")).first()[0]
     base = test.agg(F.sqrt(F.avg(F.pow(F.col("label") - F.lit(mean), 2)))).first()[0]

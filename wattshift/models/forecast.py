@@ -5,23 +5,24 @@ only, then assembled into a vector. Models are fitted on the training rows of
 all zones together; folds and splits are assigned per zone in time order, so
 no model ever trains on rows later than the ones it is scored on.
 
-The 17-row scaling table is the only thing brought to the driver (to build
-column expressions); every fit, prediction and score runs on the cluster.
+A boosted model is a sum of trees in order, so one with 200 trees holds the one
+with 100: the grid fits only the larger and scores both. A forest is an average,
+so it is fitted, stored and asked in parts; the driver holds the trees of a few
+parts, never all.
 """
 
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshift.functions.stats import regression_metrics
-from wattshift.operators.features import FEATURES, TARGET, expanding_folds, feature_scaling
+from wattshift.operators.features import FEATURES, FOLDS, TARGET, expanding_folds
 
 SEED = 42
 
@@ -32,6 +33,7 @@ GRID_DEPTHS = (2, 3)
 
 # Random forest: depth is unbounded in spirit; MLlib's ceiling is 30.
 FOREST_TREES = 200
+FOREST_PARTS = 4
 FOREST_MAX_DEPTH = 30
 
 # Gradient boosting defaults: squared loss, 100 trees of depth 3, rate 0.1.
@@ -39,15 +41,19 @@ BOOST_TREES = 100
 BOOST_DEPTH = 3
 BOOST_RATE = 0.1
 
-# Fits run concurrently on the cluster: each fit alone leaves most cores idle.
-PARALLEL_FITS = 8
+# Fits run concurrently on the cluster: a boosted fit is a long chain of small jobs,
+# which alone leaves most cores idle.
+PARALLEL_FITS = 24
+PARALLEL_FOREST_PARTS = 2
 
 PERMUTATION_REPEATS = 20
 
 # Rows per partition of the cached training sets. Tree learners run several
-# small jobs per tree; sizing partitions to the data (instead of the shuffle
-# default) keeps task overhead proportional to the work at every scale.
-ROWS_PER_PARTITION = 250_000
+# small jobs per tree, so partitions follow the data instead of the shuffle
+# default. They don't follow the cluster: a forest draws its samples by partition,
+# and must come out the same on any number of cores.
+ROWS_PER_PARTITION = 20_000
+MOST_PARTITIONS = 2_000
 
 
 def grid() -> list[tuple[int, float, int]]:
@@ -63,18 +69,14 @@ class Scaling:
     std: dict[str, float]
 
     @classmethod
-    def fit(cls, train: DataFrame, features=FEATURES) -> "Scaling":
-        rows = feature_scaling(train, features).collect()
-        by = {r["feature"]: r for r in rows}
-        return cls(
-            {f: by[f]["median"] for f in features},
-            {f: by[f]["mean"] for f in features},
-            {f: by[f]["std"] for f in features},
-        )
+    def read(cls, figures: DataFrame) -> "Scaling":
+        """From a table with the figures of each feature (one row each)."""
+        by = {r["feature"]: r for r in figures.collect()}
+        return cls(*({f: by[f][figure] for f in FEATURES} for figure in ("median", "mean", "std")))
 
     def column(self, f: str, source=None) -> F.Column:
         """z-score of feature ``f`` (from column ``source``, default ``f``)."""
-        c = F.coalesce(F.col(source or f).cast("double"), F.lit(self.median[f]))
+        c = F.coalesce(F.col(source or f).cast("double"), F.lit(self.median[f]), F.lit(0.0))
         std = self.std[f]
         if std is None or std == 0 or math.isnan(std):
             return F.lit(0.0)
@@ -90,7 +92,8 @@ def assemble(df: DataFrame, scaling: Scaling, keep=(), overrides: dict | None =
     scaled = [
         (overrides[f] if f in overrides else scaling.column(f)).alias(f"z_{f}") for f in FEATURES
     ]
-    base = df.select(*keep, F.col(TARGET).alias("label"), *scaled)
+    label = F.col(TARGET) if TARGET in df.columns else F.lit(None).cast("double")
+    base = df.select(*keep, label.alias("label"), *scaled)
     va = VectorAssembler(inputCols=[f"z_{f}" for f in FEATURES], outputCol="features")
     return va.transform(base).select(*keep, "label", "features")
 
@@ -99,17 +102,18 @@ def linear_model():
     return LinearRegression(regParam=0.0, elasticNetParam=0.0, solver="normal", fitIntercept=True)
 
 
-def forest_model(max_depth: int = FOREST_MAX_DEPTH):
+def forest_part(part: int, max_depth: int = FOREST_MAX_DEPTH):
+    """One of the equal parts that make up the forest."""
     return RandomForestRegressor(
-        numTrees=FOREST_TREES,
+        numTrees=FOREST_TREES // FOREST_PARTS,
         featureSubsetStrategy="all",
         maxDepth=max_depth,
         bootstrap=True,
-        seed=SEED,
+        seed=SEED + part,
     )
 
 
-def boosting_model(trees: int = BOOST_TREES, rate: float = BOOST_RATE, depth: int = BOOST_DEPTH):
+def boosting_model(trees: int, rate: float, depth: int):
     return GBTRegressor(maxIter=trees, stepSize=rate, maxDepth=depth, lossType="squared", seed=SEED)
 
 
@@ -119,95 +123,44 @@ def score(predictions: DataFrame) -> dict:
     return {"rmse": r["rmse"], "mae": r["mae"], "r2": r["r2"]}
 
 
+def staged_rmse(model, rows: DataFrame, stages) -> dict[int, float]:
+    """RMSE of a boosted model's first trees, for several numbers of trees."""
+    errors = model.evaluateEachIteration(rows, "squared")
+    return {n: math.sqrt(errors[n - 1]) for n in stages}
+
+
 def compact(df: DataFrame) -> DataFrame:
-    """``df`` cached in as many partitions as its size needs (at least one)."""
-    rows = df.count()
-    parts = max(1, -(-rows // ROWS_PER_PARTITION))
-    return df.repartition(parts).cache()
+    """``df`` cached in as many partitions as its size needs, always with the same rows."""
+    parts = min(max(1, df.count() // ROWS_PER_PARTITION), MOST_PARTITIONS)
+    return df.repartition(parts, "zone", "timestamp_utc").sortWithinPartitions("zone", "timestamp_utc").cache()
+
 
+class TrainingSets:
+    """The assembled rows of one split feature table, cached for the passes of every fit."""
 
-class Forecaster:
-    """Fits and scores the candidate models over one split feature table."""
+    KEEP = ("zone", "timestamp_utc", "target_timestamp", "price_lag_1")
 
-    def __init__(self, split: DataFrame, folds: int = 4):
+    def __init__(self, split: DataFrame, scaling: Scaling):
         self.split = split
-        self.train = split.where(F.col("split") == "train")
-        self.test = split.where(F.col("split") == "test")
-        self.scaling = Scaling.fit(self.train)
-        self.folds = folds
-        self._fold_rows = None
-        self._fold_sets = {}
-        self._train_set = None
-        self._test_set = None
-
-    # ------------------------------------------------------------- data
-    def train_set(self) -> DataFrame:
-        """Assembled training rows, cached for the iterations of every fit."""
-        if self._train_set is None:
-            self._train_set = compact(assemble(self.train, self.scaling, keep=("zone", "timestamp_utc")))
-        return self._train_set
-
-    def test_set(self) -> DataFrame:
-        if self._test_set is None:
-            self._test_set = compact(
-                assemble(self.test, self.scaling, keep=("zone", "timestamp_utc", "target_timestamp", "price_lag_1"))
-            )
-        return self._test_set
-
-    def fold_rows(self) -> DataFrame:
-        """Training rows tagged with (fold, role), assembled and cached once."""
-        if self._fold_rows is None:
-            folds = expanding_folds(self.split, self.folds)
-            self._fold_rows = assemble(folds, self.scaling, keep=("zone", "timestamp_utc", "fold", "role")).cache()
-        return self._fold_rows
-
-    def _fold(self, i: int, role: str) -> DataFrame:
-        """One fold's training or test rows, cached and sized on first use."""
-        if (i, role) not in self._fold_sets:
-            f = self.fold_rows()
-            self._fold_sets[(i, role)] = compact(f.where((F.col("fold") == i) & (F.col("role") == role)))
-        return self._fold_sets[(i, role)]
-
-    # ------------------------------------------------------------ folds
-    def _prepare_folds(self) -> None:
-        for i in range(self.folds):
-            self._fold(i, "train")
-            self._fold(i, "test")
-
-    def cv_rmse(self, estimator) -> float:
-        """Mean over folds of the RMSE on each fold's test rows."""
-        self._prepare_folds()
-
-        def one(i):
-            model = estimator.copy().fit(self._fold(i, "train"))
-            return score(model.transform(self._fold(i, "test")))["rmse"]
-
-        with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-            scores = list(pool.map(one, range(self.folds)))
-        return sum(scores) / len(scores)
-
-    def grid_search(self) -> list[dict]:
-        """Mean fold RMSE of every grid setting, each fitted on every fold."""
-        self._prepare_folds()
-
-        def one(job):
-            setting, fold = job
-            model = boosting_model(*setting).fit(self._fold(fold, "train"))
-            return score(model.transform(self._fold(fold, "test")))["rmse"]
-
-        jobs = [(setting, fold) for setting in grid() for fold in range(self.folds)]
-        with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-            scores = dict(zip(jobs, pool.map(one, jobs), strict=True))
-        rows = [
-            {
-                "n_trees": n,
-                "learning_rate": r,
-                "max_depth": d,
-                "cv_rmse": sum(scores[(n, r, d), fold] for fold in range(self.folds)) / self.folds,
-            }
-            for n, r, d in grid()
-        ]
-        best = min(range(len(rows)), key=lambda k: (round(rows[k]["cv_rmse"], 12), k))
-        for k, row in enumerate(rows):
-            row["chosen"] = k == best
-        return rows
+        self.scaling = scaling
+        self._sets: dict = {}
+
+    def _set(self, key, rows) -> DataFrame:
+        if key not in self._sets:
+            self._sets[key] = compact(assemble(rows(), self.scaling, keep=self.KEEP))
+        return self._sets[key]
+
+    def of(self, role: str) -> DataFrame:
+        """All ``'train'`` or all ``'test'`` rows."""
+        return self._set(role, lambda: self.split.where(F.col("split") == role))
+
+    def of_fold(self, fold: int, role: str) -> DataFrame:
+        """The training rows that one fold trains on, or is scored on."""
+        in_fold = (F.col("fold") == fold) & (F.col("role") == role)
+        return self._set((fold, role), lambda: expanding_folds(self.split).where(in_fold))
+
+    def prepare_folds(self) -> None:
+        """Set up every fold before fits ask for them in parallel."""
+        for fold in range(FOLDS):
+            self.of_fold(fold, "train")
+            self.of_fold(fold, "test")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshift.functions.columns import hour_index, to_local
-from wattshift.functions.stats import regression_metrics
+from wattshift.functions.stats import exact_medians, regression_metrics
 
 ROLLING_HOURS = 24
 TRAIN_SHARE = 0.8
@@ -44,11 +44,15 @@ TARGET = "target_price"
 
 
 def feature_table(hourly: DataFrame, zones: DataFrame) -> DataFrame:
-    """Features of the next hour's price for every zone and hour t.
+    """Features of the next hour's price for every zone and hour t, where all are known."""
+    return features_at(hourly, zones).dropna(subset=["time_zone", *FEATURES, TARGET]).drop("time_zone")
+
+
+def features_at(hourly: DataFrame, zones: DataFrame) -> DataFrame:
+    """Features and target at every hour t, null where hours around t are missing.
 
     Calendar cycles describe the target hour t + 1 h in local time; lags are
-    named from the target, so ``*_lag_24`` is the value at t - 23 h. Rows with
-    any missing feature or target are dropped.
+    named from the target, so ``*_lag_24`` is the value at t - 23 h.
     """
     idx = hour_index("timestamp_utc")
     w = Window.partitionBy("zone").orderBy(idx)
@@ -58,14 +62,15 @@ def feature_table(hourly: DataFrame, zones: DataFrame) -> DataFrame:
 
     roll = w.rangeBetween(-(ROLLING_HOURS - 1), 0)
     tz = zones.select("zone", "time_zone")
-    base = hourly.join(tz, "zone", "inner")
+    base = hourly.join(tz, "zone", "left")
     target_ts = F.col("timestamp_utc") + F.expr("INTERVAL 1 HOUR")
     local = to_local(target_ts, "time_zone")
     day = F.weekday(local)
     hour = F.hour(local)
     two_pi = 2 * math.pi
-    out = base.select(
+    return base.select(
         "zone",
+        "time_zone",
         "timestamp_utc",
         target_ts.alias("target_timestamp"),
         F.sin(two_pi * hour / 24).alias("hour_sin"),
@@ -92,7 +97,17 @@ def feature_table(hourly: DataFrame, zones: DataFrame) -> DataFrame:
         "solar_radiation",
         at("electricity_price", 1).alias(TARGET),
     )
-    return out.dropna(subset=[*FEATURES, TARGET])
+
+
+def latest_features(hourly: DataFrame, zones: DataFrame) -> DataFrame:
+    """The features at each zone's last hour, whose next hour has no price yet.
+
+    ``missing_features`` counts those that are null because hours before are missing.
+    """
+    last = F.max("timestamp_utc").over(Window.partitionBy("zone"))
+    rows = features_at(hourly, zones).withColumn("last", last).where(F.col("timestamp_utc") == F.col("last"))
+    missing = sum((F.col(f).isNull().cast("int") for f in FEATURES), F.lit(0))
+    return rows.withColumn("missing_features", missing).drop("last", "time_zone", TARGET)
 
 
 def chronological_split(features: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
@@ -107,10 +122,7 @@ def chronological_split(features: DataFrame, train_share: float = TRAIN_SHARE) -
 
 def baseline_forecasts(split: DataFrame) -> DataFrame:
     """Training-mean and persistence forecasts scored on each zone's test rows."""
-    train_mean = (
-        split.where(F.col("split") == "train").groupBy("zone").agg(F.avg(TARGET).alias("train_mean"))
-    )
-    test = split.where(F.col("split") == "test").join(train_mean, "zone", "left")
+    test = baseline_predictions(split)
     long = test.select(
         "zone",
         F.col(TARGET).alias("actual"),
@@ -126,40 +138,29 @@ def baseline_forecasts(split: DataFrame) -> DataFrame:
     )
 
 
-def pooled_baselines(split: DataFrame) -> DataFrame:
-    """Mean and persistence baselines pooled over all zones' test rows.
+def baseline_predictions(split: DataFrame) -> DataFrame:
+    """Every test row with its zone's mean training price, as ``train_mean``."""
+    train_mean = split.where(F.col("split") == "train").groupBy("zone").agg(F.avg(TARGET).alias("train_mean"))
+    return split.where(F.col("split") == "test").join(train_mean, "zone", "left")
 
-    The mean forecast is the pooled training mean, a single figure computed
-    first and applied as a constant.
-    """
-    train_mean = split.where(F.col("split") == "train").agg(F.avg(TARGET)).first()[0]
-    test = split.where(F.col("split") == "test")
-    long = test.select(
-        F.col(TARGET).alias("actual"),
-        F.explode(
-            F.array(
-                F.struct(
-                    F.lit("Mean baseline").alias("model"),
-                    F.lit(train_mean).cast("double").alias("predicted"),
-                ),
-                F.struct(
-                    F.lit("Persistence baseline (last price)").alias("model"),
-                    F.col("price_lag_1").alias("predicted"),
-                ),
-            )
-        ).alias("f"),
-    ).select("f.model", "actual", "f.predicted")
+
+def pooled_baselines(split: DataFrame) -> DataFrame:
+    """Mean and persistence baselines pooled over all zones' test rows. The mean
+    forecast is each zone's own training mean."""
+    forecasts = F.array(
+        F.struct(F.lit("Mean baseline").alias("model"), F.col("train_mean").alias("predicted")),
+        F.struct(F.lit("Persistence baseline (last price)").alias("model"), F.col("price_lag_1").alias("predicted")),
+    )
+    long = baseline_predictions(split).select(F.col(TARGET).alias("actual"), F.inline(forecasts))
     return long.groupBy("model").agg(*regression_metrics("actual", "predicted"))
 
 
 def feature_scaling(train: DataFrame, features=FEATURES) -> DataFrame:
     """Median, mean and population std of each feature over training rows."""
-    long = train.select(*features).unpivot([], list(features), "feature", "value")
-    return long.groupBy("feature").agg(
-        F.percentile("value", 0.5).alias("median"),
-        F.avg("value").alias("mean"),
-        F.stddev_pop("value").alias("std"),
-    )
+    medians = exact_medians(train, list(features))
+    spread = train.agg(*[F.array(F.avg(f), F.stddev_pop(f)) for f in features]).first()
+    rows = [(f, medians[f], *figures) for f, figures in zip(features, spread, strict=True)]
+    return train.sparkSession.createDataFrame(rows, "feature string, median double, mean double, std double")
 
 
 def expanding_folds(split: DataFrame, folds: int = FOLDS) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattshift.functions.columns import RENEWABLE_KEYWORDS, hour_index, is_renewable
+from wattshift.functions.columns import RENEWABLE_KEYWORDS, is_renewable
 from wattshift.schemas import MEASURES
 
 # Valid 15-minute values an hour needs before its mean is trusted.
@@ -238,12 +238,55 @@ def missing_hours(hourly: DataFrame) -> DataFrame:
     )
 
 
-def adjacent_hours(hourly: DataFrame, value: str = "electricity_price") -> DataFrame:
-    """Pairs of a value at t and at t - 1 h, only for truly adjacent hours."""
-    w = Window.partitionBy("zone").orderBy(hour_index("timestamp_utc")).rangeBetween(-1, -1)
-    return hourly.select(
-        "zone", "timestamp_utc", F.col(value).alias("x"), F.max(value).over(w).alias("x_prev")
-    ).where(F.col("x_prev").isNotNull() & F.col("x").isNotNull())
+def missing_hour_causes(
+    gaps: DataFrame, prices: DataFrame, weather: DataFrame, mix: DataFrame, carbon: DataFrame
+) -> DataFrame:
+    """What each feed delivered for every missing hour.
+
+    Gaps and feeds are put below each other and meet in one aggregate per zone and
+    hour, so every feed is shuffled once and combined before. Each feed counts its
+    ``rows`` and those that are ``sound``; carbon counts its values within the hour.
+    """
+    keys = ["zone", "timestamp_utc"]
+
+    def rows(feed: DataFrame, name: str, hour, is_sound, is_invalid=F.lit(False)) -> DataFrame:
+        return feed.select(
+            "zone", hour.alias("timestamp_utc"), F.lit(name).alias("feed"), is_sound.alias("sound"), is_invalid.alias("invalid")
+        )
+
+    at, measured = F.col("timestamp_utc"), F.col("wind_speed").isNotNull() & F.col("solar_radiation").isNotNull()
+    broken = {name: broken for name, broken in range_rules()}
+    invalid = broken["share_range"] | broken["negative_renewable"] | broken["nonpositive_total"]
+    parts = [
+        rows(gaps, "gap", at, F.lit(True)),
+        rows(prices, "price", at, F.col("electricity_price").isNotNull()),
+        rows(weather, "weather", at, measured),
+        rows(mix, "generation", at, F.col("renewable_share").isNotNull(), F.coalesce(invalid, F.lit(False))),
+        rows(carbon, "carbon", utc_hour(), F.col("carbon_intensity_gco2_kwh").isNotNull()),
+    ]
+    together = parts[0]
+    for part in parts[1:]:
+        together = together.unionByName(part)
+
+    def count(feed: str, column=F.lit(True)):
+        return F.count_if((F.col("feed") == feed) & column)
+
+    def state(feed: str):
+        return F.when(count(feed) == 0, "absent").when(count(feed, F.col("sound")) == 0, "null")
+
+    found = together.groupBy(*keys).agg(
+        count("gap").alias("gaps"),
+        *[
+            state(feed).when(count(feed, F.col("sound")) > 1, "repeated").otherwise("ok").alias(f"{feed}_state")
+            for feed in ("price", "weather")
+        ],
+        state("generation").when(count("generation", F.col("invalid")) > 0, "invalid").otherwise("ok").alias("generation_state"),
+        F.when(count("carbon", F.col("sound")) == READINGS_PER_HOUR, "ok")
+        .when(count("carbon", F.col("sound")) > 0, "incomplete")
+        .otherwise("absent")
+        .alias("carbon_state"),
+    )
+    return found.where(F.col("gaps") > 0).drop("gaps")
 
 
 # Reference SQL (DuckDB) over the steps of ``wattshift/plans/hourly_table_ctes.sql``.
@@ -304,3 +347,19 @@ WITH clock AS (
     SELECT zone, timestamp_utc FROM clock ANTI JOIN h USING (zone, timestamp_utc)
 )
 SELECT zone, timestamp_utc, count(*) OVER (PARTITION BY zone) AS missing_in_zone FROM gaps"""
+
+MISSING_HOUR_CAUSES_SQL = f"""
+WITH gaps AS ({MISSING_HOURS_SQL}),
+p AS (SELECT zone, timestamp_utc, count(*) AS n, count(electricity_price) AS sound FROM prices GROUP BY ALL),
+w AS (SELECT zone, timestamp_utc, count(*) AS n, count(wind_speed + solar_radiation) AS sound FROM weather GROUP BY ALL),
+c AS (SELECT zone, date_trunc('hour', timestamp_utc) AS timestamp_utc, count(carbon_intensity_gco2_kwh) AS sound
+      FROM carbon GROUP BY ALL)
+SELECT g.zone, g.timestamp_utc,
+       CASE WHEN p.n IS NULL THEN 'absent' WHEN p.sound = 0 THEN 'null' WHEN p.sound > 1 THEN 'repeated' ELSE 'ok' END AS price_state,
+       CASE WHEN w.n IS NULL THEN 'absent' WHEN w.sound = 0 THEN 'null' WHEN w.sound > 1 THEN 'repeated' ELSE 'ok' END AS weather_state,
+       CASE WHEN m.zone IS NULL THEN 'absent' WHEN m.total_generation = 0 THEN 'null'
+            WHEN m.total_generation < 0 OR m.renewable_generation < 0 OR m.renewable_generation > m.total_generation THEN 'invalid'
+            ELSE 'ok' END AS generation_state,
+       CASE WHEN c.sound = 4 THEN 'ok' WHEN c.sound > 0 THEN 'incomplete' ELSE 'absent' END AS carbon_state
+FROM gaps g LEFT JOIN p USING (zone, timestamp_utc) LEFT JOIN w USING (zone, timestamp_utc)
+LEFT JOIN generation_mix m USING (zone, timestamp_utc) LEFT JOIN c USING (zone, timestamp_utc)"""

@@ -63,6 +63,43 @@ def column_health(hourly: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def null_patterns(candidates: DataFrame) -> DataFrame:
+    """How many rows of each zone have which columns null.
+
+    ``pattern`` has one bit for each column of the hourly table, so a single aggregate
+    answers for every column, and for rows with any null at all.
+    """
+    bits = (F.col(c).isNull().cast("long") * F.lit(1 << i) for i, c in enumerate(HOURLY_COLUMNS))
+    return candidates.groupBy("zone", sum(bits, F.lit(0)).cast("long").alias("pattern")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def hourly_column_nulls(patterns: DataFrame, stored: DataFrame) -> DataFrame:
+    """Nulls of every column per zone: among the candidates, and in the stored table."""
+
+    def per_column(rows: DataFrame, name: str) -> DataFrame:
+        columns = F.array(
+            *[
+                F.struct(F.lit(c).alias("column_name"), F.getbit("pattern", F.lit(i)).cast("long").alias("is_null"))
+                for i, c in enumerate(HOURLY_COLUMNS)
+            ]
+        )
+        return rows.select("zone", "rows", F.inline(columns)).select(
+            "zone", "column_name", F.lit(name).alias("of"), "rows", (F.col("rows") * F.col("is_null")).alias("nulls")
+        )
+
+    both = per_column(patterns, "candidates").union(per_column(null_patterns(stored), "stored"))
+    is_candidate = F.col("of") == "candidates"
+
+    def total(column: str, of_candidates: bool) -> F.Column:
+        return F.sum(F.when(is_candidate == of_candidates, F.col(column)).otherwise(0)).cast("long")
+
+    return both.groupBy("zone", "column_name").agg(
+        total("rows", True).alias("candidate_rows"),
+        total("nulls", True).alias("candidate_nulls"),
+        total("nulls", False).alias("stored_nulls"),
+    )
+
+
 def reconcile_counts(
     validated: DataFrame, stored: DataFrame, view: DataFrame, flagged: DataFrame
 ) -> DataFrame:
@@ -120,3 +157,10 @@ RECONCILE_COUNTS_SQL = """
 SELECT zone, count(*) AS validated_rows, count(*) AS stored_rows, count(*) AS view_rows,
        CAST(sum(is_cheap_and_low_carbon) AS BIGINT) AS good_hours, sum(is_cheap_and_low_carbon) >= 1 AS ok
 FROM f GROUP BY zone"""
+
+HOURLY_COLUMN_NULLS_SQL = " UNION ALL ".join(
+    f"""
+SELECT zone, '{column}' AS column_name, count(*) AS candidate_rows, count(*) - count({column}) AS candidate_nulls,
+       0 AS stored_nulls FROM candidates GROUP BY zone"""
+    for column in HOURLY_COLUMNS
+)

@@ -1,10 +1,11 @@
 """The next-hour price forecasting job.
 
 Features → chronological split → baselines → candidate models → time-series
-tuning → leaderboard → residuals → permutation importance. The split feature
-table, the grid scores and every fitted model are stored beside the hourly
-table (versioned, committed after writing), so the tuned model is kept for
-residuals and importance and a rerun after a stop reuses finished steps.
+tuning → leaderboard → residuals → permutation importance → the hour that has
+not happened yet. The split feature table, its scaling figures, the score of every
+single fit and every fitted model are stored beside the hourly table (versioned,
+committed after writing), so the tuned model is kept for later use and a rerun
+after a stop goes on where the last one ended.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 import math
 import random
 import threading
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.regression import (
     GBTRegressionModel,
@@ -35,7 +38,6 @@ MODEL_NAMES = {
 }
 MODEL_CLASSES = {
     "linear": LinearRegressionModel,
-    "forest": RandomForestRegressionModel,
     "boosting": GBTRegressionModel,
     "tuned": GBTRegressionModel,
 }
@@ -75,111 +77,175 @@ class ForecastRun:
         self.data_dir = data_dir
         self.root = f"{hourly_etl.job_root(spark, data_dir)}/forecast/{hourly_etl.inputs_tag(spark, data_dir)}"
         self.forest_max_depth = forest_max_depth
-        self._forecaster = None
+        self._sets = None
         self._models = {}
 
     # ------------------------------------------------------------ tables
-    def features(self) -> DataFrame:
-        return fe.feature_table(hourly_etl.hourly(self.spark, self.data_dir), hourly_etl.zones(self.spark, self.data_dir))
+    def _stored(self, name: str, table: Callable[[], DataFrame]) -> DataFrame:
+        """A table that is computed and written once."""
+        base = f"{self.root}/{name}"
+        path = storage.current_path(self.spark, base)
+        if path is None:
+            path = storage.commit_new(self.spark, base, lambda p: table().write.parquet(p))
+        return self.spark.read.parquet(path)
 
     def split(self) -> DataFrame:
         """Feature rows with position and split, stored once per input."""
-        base = f"{self.root}/split"
         with _lock:
-            path = storage.current_path(self.spark, base)
-            if path is None:
-                table = fe.chronological_split(self.features())
-                path = storage.commit_new(self.spark, base, lambda p: table.write.parquet(p))
-        return self.spark.read.parquet(path)
+            hourly, zones = hourly_etl.hourly(self.spark, self.data_dir), hourly_etl.zones(self.spark, self.data_dir)
+            return self._stored("split", lambda: fe.chronological_split(fe.feature_table(hourly, zones)))
 
-    def forecaster(self) -> fc.Forecaster:
+    def scaling_figures(self) -> DataFrame:
+        """What features are imputed and scaled with, stored for rows of later days."""
         with _lock:
-            if self._forecaster is None:
-                self._forecaster = fc.Forecaster(self.split())
-        return self._forecaster
+            return self._stored("scaling", lambda: fe.feature_scaling(self.split().where(F.col("split") == "train")))
+
+    def sets(self) -> fc.TrainingSets:
+        with _lock:
+            if self._sets is None:
+                self._sets = fc.TrainingSets(self.split(), fc.Scaling.read(self.scaling_figures()))
+            return self._sets
 
     # ------------------------------------------------------------ models
     def _model(self, key: str, fit):
         with _lock:
-            if key in self._models:
-                return self._models[key]
-            base = f"{self.root}/models/{key}"
-            if key == "forest":
-                base += f"-depth-{self.forest_max_depth}"
-            path = storage.current_path(self.spark, base)
-            if path is None:
-                model = fit()
-                path = storage.commit_new(self.spark, base, lambda p: model.write().save(p))
-            model = MODEL_CLASSES[key].load(path)
-            self._models[key] = model
-            return model
+            if key not in self._models:
+                base = f"{self.root}/models/{key}"
+                path = storage.current_path(self.spark, base)
+                if path is None:
+                    path = storage.commit_new(self.spark, base, lambda p: fit().write().save(p))
+                self._models[key] = MODEL_CLASSES[key].load(path)
+            return self._models[key]
 
     def linear(self):
-        return self._model("linear", lambda: fc.linear_model().fit(self.forecaster().train_set()))
+        return self._model("linear", lambda: fc.linear_model().fit(self.sets().of("train")))
+
+    def boosting(self):
+        setting = fc.BOOST_TREES, fc.BOOST_RATE, fc.BOOST_DEPTH
+        return self._model("boosting", lambda: fc.boosting_model(*setting).fit(self.sets().of("train")))
+
+    def tuned(self):
+        def fit():
+            s = self.tuned_setting()
+            return fc.boosting_model(s["n_trees"], s["learning_rate"], s["max_depth"]).fit(self.sets().of("train"))
 
-    def forest(self):
-        return self._model(
-            "forest", lambda: fc.forest_model(self.forest_max_depth).fit(self.forecaster().train_set())
+        return self._model("tuned", fit)
+
+    def _forest_predictions(self, name: str, train: DataFrame, test: DataFrame) -> DataFrame:
+        """Predictions of a forest for ``test``, averaged over its parts.
+
+        Each part is fitted, stored and asked by itself, then dropped from memory.
+        """
+
+        def ask(part: int) -> DataFrame:
+            base = f"{self.root}/forest-depth-{self.forest_max_depth}/{name}/part-{part}"
+
+            def predict() -> DataFrame:
+                path = storage.current_path(self.spark, f"{base}/model")
+                if path is None:
+                    model = fc.forest_part(part, self.forest_max_depth).fit(train)
+                    storage.commit_new(self.spark, f"{base}/model", lambda p: model.write().save(p))
+                else:
+                    model = RandomForestRegressionModel.load(path)
+                return model.transform(test).select("zone", "timestamp_utc", "label", "prediction")
+
+            return self._stored(f"{base[len(self.root) + 1:]}/predictions", predict)
+
+        with ThreadPoolExecutor(fc.PARALLEL_FOREST_PARTS) as pool:
+            parts = list(pool.map(ask, range(fc.FOREST_PARTS)))
+        together = parts[0]
+        for part in parts[1:]:
+            together = together.union(part)
+        return together.groupBy("zone", "timestamp_utc").agg(
+            F.first("label").alias("label"), F.avg("prediction").alias("prediction")
         )
 
-    def boosting(self):
-        return self._model("boosting", lambda: fc.boosting_model().fit(self.forecaster().train_set()))
+    # ------------------------------------------------------------ scores
+    def _fold_scores(self, name: str, fit: Callable[[int], dict[int, float]]) -> dict[int, float]:
+        """Mean RMSE over the folds, for each number of trees that ``fit`` gives one for.
+
+        ``fit(fold)`` runs once for each fold; its scores are stored as soon as it ends.
+        """
+
+        def score(fold: int) -> dict[int, float]:
+            def table() -> DataFrame:
+                return self.spark.createDataFrame(list(fit(fold).items()), "n_trees int, rmse double").coalesce(1)
+
+            return {r["n_trees"]: r["rmse"] for r in self._stored(f"scores/{name}/fold-{fold}", table).collect()}
+
+        with ThreadPoolExecutor(fe.FOLDS) as pool:
+            scores = list(pool.map(score, range(fe.FOLDS)))
+        return {n: sum(s[n] for s in scores) / len(scores) for n in scores[0]}
 
     def grid(self) -> DataFrame:
-        """Mean expanding-fold RMSE of every grid setting, stored once."""
-        base = f"{self.root}/grid"
+        """Mean expanding-fold RMSE of every grid setting, stored once.
+
+        One fit with the most trees scores all numbers of trees.
+        """
         with _lock:
-            path = storage.current_path(self.spark, base)
-            if path is None:
-                rows = self.forecaster().grid_search()
-                df = self.spark.createDataFrame(
-                    rows, "n_trees int, learning_rate double, max_depth int, cv_rmse double, chosen boolean"
-                )
-                path = storage.commit_new(self.spark, base, lambda p: df.coalesce(1).write.parquet(p))
-        return self.spark.read.parquet(path)
+            return self._stored("grid", self._search_grid)
 
-    def tuned_setting(self) -> dict:
-        row = self.grid().where(F.col("chosen")).first()
-        return {"n_trees": row["n_trees"], "learning_rate": row["learning_rate"], "max_depth": row["max_depth"], "cv_rmse": row["cv_rmse"]}
+    def _search_grid(self) -> DataFrame:
+        sets = self.sets()
+        sets.prepare_folds()
 
-    def tuned(self):
-        def fit():
-            s = self.tuned_setting()
-            return fc.boosting_model(s["n_trees"], s["learning_rate"], s["max_depth"]).fit(
-                self.forecaster().train_set()
-            )
+        def scores(setting: tuple[float, int]) -> dict[int, float]:
+            def fit(fold: int) -> dict[int, float]:
+                model = fc.boosting_model(max(fc.GRID_TREES), *setting).fit(sets.of_fold(fold, "train"))
+                return fc.staged_rmse(model, sets.of_fold(fold, "test"), fc.GRID_TREES)
 
-        return self._model("tuned", fit)
+            return self._fold_scores(f"boosting-{setting[0]}-{setting[1]}", fit)
+
+        settings = [(rate, depth) for rate in fc.GRID_RATES for depth in fc.GRID_DEPTHS]
+        with ThreadPoolExecutor(max(1, fc.PARALLEL_FITS // fe.FOLDS)) as pool:
+            found = dict(zip(settings, pool.map(scores, settings), strict=True))
+        rows = [(n, rate, depth, found[rate, depth][n]) for n, rate, depth in fc.grid()]
+        best = min(range(len(rows)), key=lambda k: (round(rows[k][3], 12), k))
+        return self.spark.createDataFrame(
+            [(*row, k == best) for k, row in enumerate(rows)],
+            "n_trees int, learning_rate double, max_depth int, cv_rmse double, chosen boolean",
+        ).coalesce(1)
+
+    def tuned_setting(self) -> dict:
+        return self.grid().where(F.col("chosen")).first().asDict()
 
     # --------------------------------------------------------- outputs
+    def scored(self, key: str) -> DataFrame:
+        """Test rows with their ``label`` and one model's ``prediction``."""
+        sets = self.sets()
+        if key == "forest":
+            with _lock:
+                return self._forest_predictions("all", sets.of("train"), sets.of("test"))
+        return getattr(self, key)().transform(sets.of("test"))
+
     def predictions(self, key: str) -> DataFrame:
         """Held-out predictions of one model: zone, timestamp_utc, actual, predicted."""
-        model = getattr(self, key)()
-        test = self.forecaster().test_set()
-        return model.transform(test).select(
+        return self.scored(key).select(
             "zone", "timestamp_utc", F.col("label").alias("actual"), F.col("prediction").alias("predicted")
         )
 
     def cv_scores(self) -> dict[str, float]:
         """Mean fold RMSE per model; boosting reuses its grid setting's score."""
-        base = f"{self.root}/cv-depth-{self.forest_max_depth}"
         with _lock:
-            path = storage.current_path(self.spark, base)
-            if path is None:
-                f = self.forecaster()
-                grid = {
-                    (r["n_trees"], round(r["learning_rate"], 6), r["max_depth"]): r["cv_rmse"]
-                    for r in self.grid().collect()
-                }
-                rows = [
-                    ("linear", f.cv_rmse(fc.linear_model())),
-                    ("forest", f.cv_rmse(fc.forest_model(self.forest_max_depth))),
-                    ("boosting", grid[(fc.BOOST_TREES, round(fc.BOOST_RATE, 6), fc.BOOST_DEPTH)]),
-                    ("tuned", self.tuned_setting()["cv_rmse"]),
-                ]
-                df = self.spark.createDataFrame(rows, "model string, cv_rmse double")
-                path = storage.commit_new(self.spark, base, lambda p: df.coalesce(1).write.parquet(p))
-        return {r["model"]: r["cv_rmse"] for r in self.spark.read.parquet(path).collect()}
+            sets = self.sets()
+            sets.prepare_folds()
+
+            def linear(fold: int) -> dict[int, float]:
+                model = fc.linear_model().fit(sets.of_fold(fold, "train"))
+                return {0: fc.score(model.transform(sets.of_fold(fold, "test")))["rmse"]}
+
+            def forest(fold: int) -> dict[int, float]:
+                rows = self._forest_predictions(f"fold-{fold}", sets.of_fold(fold, "train"), sets.of_fold(fold, "test"))
+                return {0: fc.score(rows)["rmse"]}
+
+            default = (F.col("n_trees") == fc.BOOST_TREES) & (F.col("max_depth") == fc.BOOST_DEPTH)
+            default &= F.col("learning_rate") == fc.BOOST_RATE
+            return {
+                "linear": self._fold_scores("linear", linear)[0],
+                "forest": self._fold_scores(f"forest-depth-{self.forest_max_depth}", forest)[0],
+                "boosting": self.grid().where(default).first()["cv_rmse"],
+                "tuned": self.tuned_setting()["cv_rmse"],
+            }
 
     def leaderboard(self) -> DataFrame:
         """Both baselines, three candidates and the tuned model, best test RMSE first."""
@@ -194,9 +260,7 @@ class ForecastRun:
         return out.select("model", "cv_rmse", "rmse", "mae", "r2").orderBy("rmse", "model")
 
     def residuals(self) -> DataFrame:
-        model = self.tuned()
-        test = self.forecaster().test_set()
-        out = model.transform(test).select(
+        out = self.scored("tuned").select(
             "zone",
             "target_timestamp",
             F.col("label").alias("actual"),
@@ -205,6 +269,21 @@ class ForecastRun:
         )
         return out.withColumn("residual", F.col("actual") - F.col("predicted"))
 
+    def latest_hour(self) -> DataFrame:
+        """The tuned model's price for the hour after each zone's last one.
+
+        Nothing is fitted on these rows: missing features take the stored medians, and
+        all are scaled as the training rows were.
+        """
+        rows = fe.latest_features(
+            hourly_etl.hourly(self.spark, self.data_dir), hourly_etl.zones(self.spark, self.data_dir)
+        )
+        known = ("zone", "timestamp_utc", "target_timestamp", "missing_features", "price_lag_1")
+        scored = self.tuned().transform(fc.assemble(rows, self.sets().scaling, keep=known))
+        return scored.select(
+            *known[:4], F.col("prediction").alias("predicted"), F.col("price_lag_1").alias("persistence")
+        )
+
     def residual_histogram(self, bins: int = 30) -> DataFrame:
         """Equal-width histogram of each zone's held-out residuals."""
         values = self.residuals().select("zone", F.col("residual").alias("value"))
@@ -260,10 +339,10 @@ class ForecastRun:
         each repeat. One model pass scores everything and one aggregate gives
         the RMSEs.
         """
-        model = self.tuned()
-        f = self.forecaster()
-        base_rmse = fc.score(model.transform(f.test_set()))["rmse"]
-        test, n = in_random_order(f.test.select("zone", "timestamp_utc", fe.TARGET, *fe.FEATURES), seed)
+        model, scaling = self.tuned(), self.sets().scaling
+        base_rmse = fc.score(self.scored("tuned"))["rmse"]
+        held_out = self.split().where(F.col("split") == "test")
+        test, n = in_random_order(held_out.select("zone", "timestamp_utc", fe.TARGET, *fe.FEATURES), seed)
         chosen = random.Random(seed)
         shifts = F.array(
             *[
@@ -283,10 +362,10 @@ class ForecastRun:
         )
         paired = paired.withColumn("permuted", F.get("donated", F.col("number"))).drop("donated", "number")
         overrides = {
-            feat: F.when(F.col("feature") == feat, f.scaling.column(feat, "permuted")).otherwise(f.scaling.column(feat))
+            feat: F.when(F.col("feature") == feat, scaling.column(feat, "permuted")).otherwise(scaling.column(feat))
             for feat in fe.FEATURES
         }
-        assembled = fc.assemble(paired, f.scaling, keep=("feature", "rep"), overrides=overrides)
+        assembled = fc.assemble(paired, scaling, keep=("feature", "rep"), overrides=overrides)
         scored = model.transform(assembled).groupBy("feature", "rep").agg(
             F.sqrt(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).alias("rmse")
         )

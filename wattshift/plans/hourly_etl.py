@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from wattshift import session
 from wattshift.operators import flags as flag_ops
 from wattshift.operators import hourly as hourly_ops
+from wattshift.operators import quality as quality_ops
 from wattshift.plans import storage, views
 from wattshift.schemas import HOURLY_COLUMNS, MEASURES
 from wattshift.sources import payloads
@@ -35,10 +36,10 @@ _build_lock = threading.Lock()
 class Feeds:
     """Raw feeds of one input folder, as lazy DataFrames."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, src: Sources | None = None):
         self.spark = session.prepare(spark)
         self.data_dir = data_dir
-        self.src = Sources(spark, data_dir)
+        self.src = src or Sources(spark, data_dir)
 
     def prices(self) -> DataFrame:
         return payloads.ingest_prices(self.src.price_payloads)
@@ -80,7 +81,7 @@ def _code_tag() -> str:
     return digest.hexdigest()
 
 
-_CODE_TAG = _code_tag()
+CODE_TAG = _code_tag()
 
 
 def job_root(spark: SparkSession, data_dir: str) -> str:
@@ -90,7 +91,7 @@ def job_root(spark: SparkSession, data_dir: str) -> str:
 
 def inputs_tag(spark: SparkSession, data_dir: str) -> str:
     """Changes with any input file and with this package's source."""
-    found = storage.fingerprint(spark, _input_paths(data_dir)) + _CODE_TAG
+    found = storage.fingerprint(spark, _input_paths(data_dir)) + CODE_TAG
     return hashlib.sha1(found.encode()).hexdigest()[:16]
 
 
@@ -120,8 +121,8 @@ def build_clean_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     Steps: classify every candidate row of the four-way join by the first
     rule it breaks and write that once (one pass over the payloads); then
     publish the clean rows as a new table version, validated before commit,
-    and keep the quarantined rows with their rule and the per-zone count of
-    rows dropped for nulls beside it. A rerun after a stop starts a new
+    and keep the quarantined rows with their rule, and the counts of null
+    patterns among all candidates, beside it. A rerun after a stop starts a new
     uncommitted version and ends in the same table. A catalog table that stands
     for it, and with it the views, shows the new version from then on.
     """
@@ -135,12 +136,7 @@ def build_clean_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
         classified.where(F.col("rule").isNotNull() & (F.col("rule") != "null_measure")),
         f"{root}/quarantine/{version}",
     )
-    storage.write_once(
-        classified.where(F.col("rule") == "null_measure")
-        .groupBy("zone")
-        .agg(F.count(F.lit(1)).alias("rows_dropped_for_nulls")),
-        f"{root}/null_drops/{version}",
-    )
+    storage.write_once(quality_ops.null_patterns(classified), f"{root}/null_patterns/{version}")
     clean = classified.where(F.col("rule").isNull()).select(*HOURLY_COLUMNS)
     published = storage.replace(spark, f"{root}/hourly_data", clean, validate_hourly, version)
     views.follow(spark, f"{root}/hourly_data")
@@ -173,9 +169,15 @@ def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return _latest_side_table(spark, data_dir, "quarantine", schema)
 
 
+def null_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone, how many candidate rows of the current build had which columns null."""
+    return _latest_side_table(spark, data_dir, "null_patterns", "zone string, pattern bigint, rows bigint")
+
+
 def null_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone, candidate rows the current build dropped for a null measure."""
-    return _latest_side_table(spark, data_dir, "null_drops", "zone string, rows_dropped_for_nulls bigint")
+    dropped = null_patterns(spark, data_dir).where("pattern > 0")
+    return dropped.groupBy("zone").agg(F.sum("rows").alias("rows_dropped_for_nulls"))
 
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,6 +210,7 @@ __all__ = [
     "inputs_tag",
     "job_root",
     "null_drops",
+    "null_patterns",
     "quarantine",
     "validate_hourly",
     "zones",

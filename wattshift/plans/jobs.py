@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshift import session
+from wattshift.operators import backtest
 from wattshift.operators import features as fe
 from wattshift.operators import flags as fl
 from wattshift.operators import hourly as ho
@@ -19,7 +20,7 @@ from wattshift.operators import impact as im
 from wattshift.operators import profiles as pr
 from wattshift.operators import quality as qu
 from wattshift.operators import recommend as rc
-from wattshift.plans import hourly_etl, storage, views
+from wattshift.plans import hourly_etl, maintenance, storage, views
 from wattshift.plans.forecasting import ForecastRun
 from wattshift.schemas import HOURLY_COLUMNS
 from wattshift.sources import files, payloads
@@ -125,6 +126,12 @@ def null_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_etl.null_drops(spark, data_dir)
 
 
+def hourly_column_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls of each column before the latest build dropped rows, and after."""
+    stored = hourly_etl.hourly(spark, data_dir)
+    return qu.hourly_column_nulls(hourly_etl.null_patterns(spark, data_dir), stored)
+
+
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return ho.constraint_violations(hourly_etl.Feeds(spark, data_dir).candidates())
 
@@ -138,6 +145,17 @@ def reload_hourly_table(spark: SparkSession, table: str, candidate: DataFrame) -
     return storage.replace(spark, table, candidate.select(*HOURLY_COLUMNS), hourly_etl.validate_hourly)
 
 
+def refresh_hourly_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Bring a stored hourly table up to date with the files now in ``data_dir``."""
+    return maintenance.refresh(session.prepare(spark), data_dir, table)
+
+
+def upgrade_hourly_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Add carbon intensity to a stored hourly table that predates it, and fill its gaps."""
+    carbon = hourly_etl.Feeds(spark, data_dir).carbon_hourly()
+    return maintenance.fill_column(spark, table, carbon).select(*HOURLY_COLUMNS)
+
+
 def densify_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     return ho.densify_clock(hourly_etl.hourly(spark, data_dir))
 
@@ -146,6 +164,13 @@ def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return ho.missing_hours(hourly_etl.hourly(spark, data_dir))
 
 
+def missing_hour_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feed delivered for every missing hour, to see which to fetch again."""
+    feeds = hourly_etl.Feeds(spark, data_dir)
+    gaps = missing_hours(spark, data_dir)
+    return ho.missing_hour_causes(gaps, feeds.prices(), feeds.weather(), feeds.generation_mix(), feeds.carbon())
+
+
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return qu.quality_summary(hourly_etl.hourly(spark, data_dir))
 
@@ -323,6 +348,16 @@ def rank_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rc.rank_windows(recommendation_profile(spark, data_dir))
 
 
+def backtest_recommended_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What following the advice of the days before would have saved on each day."""
+    return backtest.backtest_recommended_window(hourly_etl.hourly_local(spark, data_dir))
+
+
+def recommendation_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each window would win, had other days been observed."""
+    return backtest.recommendation_confidence(hourly_etl.hourly_local(spark, data_dir), rank_windows(spark, data_dir))
+
+
 def best_window_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return rc.best_window_cost(window_candidates(spark, data_dir))
 
@@ -462,8 +497,7 @@ def baseline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = forecast_run(spark, data_dir).split()
-    return fe.feature_scaling(split.where(F.col("split") == "train"))
+    return forecast_run(spark, data_dir).scaling_figures()
 
 
 def expanding_cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -493,6 +527,11 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_run(spark, data_dir).leaderboard()
 
 
+def forecast_latest_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A price for the hour that no zone has yet."""
+    return forecast_run(spark, data_dir).latest_hour()
+
+
 def forecast_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_run(spark, data_dir).residuals()
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshift import schemas
-from wattshift.functions.columns import instant_to_utc_wallclock, parse_instant
+from wattshift.functions.columns import instant_to_utc_wallclock, nan_to_null, parse_instant
 
 # The carbon definition a payload must carry exactly once.
 CARBON_FOOTPRINT = {
@@ -60,7 +60,7 @@ def ingest_prices(price_payloads: DataFrame) -> DataFrame:
     return readings.select(
         "zone",
         parse_instant("readingDate").alias("timestamp_utc"),
-        F.col("price").cast("double").alias("electricity_price"),
+        nan_to_null(F.col("price").cast("double")).alias("electricity_price"),
     )
 
 
@@ -111,8 +111,8 @@ def ingest_weather(weather_payloads: DataFrame) -> DataFrame:
     return rows.select(
         "zone",
         F.col("time").try_cast("timestamp_ntz").alias("timestamp_utc"),
-        F.col("wind").cast("double").alias("wind_speed"),
-        F.col("solar").cast("double").alias("solar_radiation"),
+        nan_to_null(F.col("wind").cast("double")).alias("wind_speed"),
+        nan_to_null(F.col("solar").cast("double")).alias("solar_radiation"),
     )
 
 
@@ -135,7 +135,7 @@ def current_generation(generation_readings: DataFrame) -> DataFrame:
         "zone",
         instant_to_utc_wallclock("timestamp").alias("timestamp_utc"),
         "production_type",
-        "mw",
+        nan_to_null("mw").alias("mw"),
         "published_at",
     )
     kept = kept.withColumn("hour", _utc_hour(F.col("timestamp_utc")))
