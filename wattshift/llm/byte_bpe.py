@@ -30,7 +30,10 @@ PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 # also counts the four separators \x1c-\x1f as white space; the pieces don't.
 SEGMENT = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
-REMEMBERED = 500_000
+# Bounds of what an encoder remembers: pairs of tokens, and bytes of known words.
+REMEMBERED_PAIRS = 500_000
+REMEMBERED_BYTES = 32 * 1024 * 1024
+ENTRY_BYTES = 150  # of a known word, besides its text and ids
 
 
 def read_ranks(path: str) -> bytes:
@@ -43,6 +46,22 @@ def default_ranks_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
+class Memory(dict):
+    """Packed ids of words, emptied when they take more than ``REMEMBERED_BYTES``."""
+
+    size = 0
+
+    def keep(self, word: str, ids: bytes) -> bytes:
+        size = ENTRY_BYTES + 4 * len(word) + len(ids)
+        if self.size + size > REMEMBERED_BYTES:
+            self.clear()
+            self.size = 0
+        if size < REMEMBERED_BYTES // 100:
+            self[word] = ids
+            self.size += size
+        return ids
+
+
 class PrefixEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
@@ -53,8 +72,7 @@ class PrefixEncoder:
             self._endings.add_word(token.decode("latin-1"), (len(token) - 1, rank))
         self._endings.make_automaton()
         self._stable: dict[tuple[int, int], bool] = {}
-        self._pieces: dict[str, bytes] = {}
-        self._segments: dict[str, bytes] = {}
+        self._pieces, self._segments = Memory(), Memory()
 
     def _keeps_border(self, first: bytes, second: bytes) -> bool:
         """Whether joining neighbours, the pair of lowest rank first, leaves exactly
@@ -80,7 +98,7 @@ class PrefixEncoder:
             first, second = self.tokens.get(before, b""), self.tokens[token]
             # Two tokens that make up a third would be merged, so most pairs need no trial.
             known = (not first or first + second not in self.ranks) and self._keeps_border(first, second)
-            if len(self._stable) >= 2 * REMEMBERED:
+            if len(self._stable) >= REMEMBERED_PAIRS:
                 self._stable.clear()
             self._stable[before, token] = known
         return known
@@ -118,24 +136,27 @@ class PrefixEncoder:
         return np.frombuffer(b"".join([known.get(s) or fresh(s) for s in SEGMENT.findall(text)]), np.int32)
 
     def _encode_segment(self, segment: str) -> bytes:
-        ids = b"".join([self._pieces.get(p) or self._encode_piece(p) for p in PIECE.findall(segment)])
-        if len(self._segments) >= REMEMBERED:
-            self._segments.clear()
-        self._segments[segment] = ids
-        return ids
+        known, fresh = self._pieces, self._encode_piece
+        return self._segments.keep(segment, b"".join([known.get(p) or fresh(p) for p in PIECE.findall(segment)]))
 
     def _encode_piece(self, piece: str) -> bytes:
-        ids = array("i", self.encode_piece(piece.encode())).tobytes()
-        if len(self._pieces) >= REMEMBERED:
-            self._pieces.clear()
-        self._pieces[piece] = ids
-        return ids
+        return self._pieces.keep(piece, array("i", self.encode_piece(piece.encode())).tobytes())
+
+
+def token_table(ranks_file: bytes) -> dict[bytes, int]:
+    """The rank of each token."""
+    lines = (line.split() for line in ranks_file.splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
 @functools.lru_cache(maxsize=1)
 def _encoder(ranks_file: bytes) -> PrefixEncoder:
-    lines = (line.split() for line in ranks_file.splitlines() if line)
-    return PrefixEncoder({base64.b64decode(token): int(rank) for token, rank in lines})
+    return PrefixEncoder(token_table(ranks_file))
+
+
+@functools.lru_cache(maxsize=1)
+def _tokens(ranks_file: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in token_table(ranks_file).items()}
 
 
 def encode(documents: DataFrame, ranks_path: str | None = None) -> DataFrame:
@@ -162,7 +183,7 @@ def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
     ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path or default_ranks_path()))
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _encoder(ranks.value).tokens.__getitem__
+        token = _tokens(ranks.value).__getitem__
         for batch in batches:
             texts = [b"".join(map(token, ids.values.to_pylist())) for ids in batch.column("token_ids")]
             yield batch.append_column("decoded", pa.array(texts, pa.binary()))

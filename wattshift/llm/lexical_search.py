@@ -35,6 +35,7 @@ from wattshift.llm.words import mix, plain_words, texts_of
 HASHES = 4  # bits of a term
 BITS_PER_TERM = 16  # for the document with most terms of a block
 BLOCK_DOCUMENTS = 512
+INDEXED_DOCUMENTS = 4096  # sorted into blocks together
 BLOCK_CELLS = 1 << 25  # bits of a block, except where eight documents have more
 CHUNK_BYTES = 1 << 20
 ITEM_CELLS = 1 << 21  # items x terms that are searched for at once, except for a longer item
@@ -165,8 +166,10 @@ def build_index(documents: DataFrame) -> DataFrame:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in _blocks(batch.column("doc_id"), list(texts_of(batch))):
-                yield pa.RecordBatch.from_pylist([block], schema)
+            for start in range(0, len(batch), INDEXED_DOCUMENTS):
+                part = batch.slice(start, INDEXED_DOCUMENTS)
+                for block in _blocks(part.column("doc_id"), list(texts_of(part))):
+                    yield pa.RecordBatch.from_pylist([block], schema)
 
     return documents.select("doc_id", "text").mapInArrow(index, INDEX_SCHEMA)
 
@@ -282,7 +285,8 @@ def _possible(index: DataFrame, queries, needed: np.ndarray | None, k: int) -> D
         least = np.ones(len(asked.item_ids)) if needed is None else np.maximum(needed, 1)
         best = [np.zeros((len(least), 0)), pa.array([], pa.int64()), np.zeros((len(least), 0), np.int64)]
         for batch in batches:
-            for number, block in enumerate(batch.drop_columns(["doc_ids"]).to_pylist()):
+            for number in range(len(batch)):
+                (block,) = batch.drop_columns(["doc_ids"]).slice(number, 1).to_pylist()
                 bounds, doc_ids = upper_bounds(block, asked), batch.column("doc_ids")[number].values
                 if needed is not None:
                     items, at = np.nonzero(bounds >= least[:, None])

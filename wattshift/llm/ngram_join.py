@@ -10,13 +10,15 @@ The join then works on classes:
    no linked pair escapes, while sets that share a passage seldom share one.
 2. *Hubs.* In a few rounds, every class is compared with one class of another
    component that it shares a key with. Each round picks its hubs by another hash.
-   This joins a family of near copies after a few comparisons for each.
+   This joins a family of near copies after a few comparisons for each. Pairs whose
+   sizes or count vectors rule out a link are refused before their sets are fetched.
 3. *Count-vector R-tree.* Where a key still spans several components, classes
    are points whose coordinates are the sizes of coarser groups. An R-tree over
    the points finds the pairs whose summed coordinate minima, an upper bound of
-   the overlap, allow a link; points of the same component are passed over.
-4. *Verification.* Every surviving pair is compared set against set.
-5. *Links.* Linked classes are always in one component, so comparing all sets of a
+   the overlap, allow a link. What is left is compared set against set, in the same
+   task. Only links that join two components leave it, so a block of classes never
+   returns more rows than it got.
+4. *Links.* Linked classes are always in one component, so comparing all sets of a
    component with each other finds every link. They are compared in blocks that
    return counts, as a family of near copies has far more links than members.
 """
@@ -36,9 +38,12 @@ from wattshift.llm.scratch import broadcast_if_small, saved
 from wattshift.llm.words import mix, sequence_hashes, texts_of, window_hashes, word_hashes
 
 COORDINATES = 128
+FINE_COORDINATES = 1024
 HUB_ROUNDS = 2
 LEAF = 16
 TILE = 1000
+TILE_MEMBERS = 1_000_000
+PAIRS_AT_ONCE = 4096
 COMPARED_SETS = 200
 COMPARED_MEMBERS = 500_000
 MEMBERS_AT_ONCE = 4096
@@ -52,8 +57,8 @@ def ngram_set(text: bytes, n: int) -> np.ndarray:
     return np.unique(window_hashes(words, n))
 
 
-def count_vector(members: np.ndarray) -> np.ndarray:
-    return np.bincount((members & np.uint64(COORDINATES - 1)).astype(np.int64), minlength=COORDINATES)
+def count_vector(members: np.ndarray, coordinates: int = COORDINATES) -> np.ndarray:
+    return np.bincount((members & np.uint64(coordinates - 1)).astype(np.int64), minlength=coordinates)
 
 
 def set_id(members: np.ndarray) -> int:
@@ -213,12 +218,31 @@ def _members(documents: DataFrame, n: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(list_members, "doc_id long, members array<long>")
 
 
+def _allowed(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose sizes and count vectors allow a link."""
+    sides = [classes.select(F.col("rep").alias(s), F.col("size").alias(f"size_{s}"), F.col("counts").alias(f"counts_{s}")) for s in "ab"]
+    ratio = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+
+    def allow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = [np.frombuffer(b"".join(batch.column(f"counts_{s}").to_pylist()), "<i4").reshape(-1, COORDINATES) for s in "ab"]
+            sizes = [batch.column(f"size_{s}").to_numpy() for s in "ab"]
+            is_allowed = np.minimum(*points).sum(1) >= least_overlap(*sizes, percent)
+            yield batch.select(["a", "b"]).filter(pa.array(is_allowed))
+
+    known = pairs.join(sides[0], "a").join(sides[1], "b").where(ratio)
+    return known.select("a", "b", "size_a", "size_b", "counts_a", "counts_b").mapInArrow(allow, "a long, b long")
+
+
 def _linked(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``a``, ``b`` of documents whose sets are similar enough."""
-    sides = [members.select(F.col("doc_id").alias(side), F.col("members").alias(f"of_{side}")) for side in "ab"]
+    pairs = saved(pairs, "pairs")
+    hubs = saved(pairs.select("b").distinct(), "hubs")
+    own = members.withColumnsRenamed({"doc_id": "a", "members": "of_a"}).join(broadcast_if_small(pairs, 24), "a")
+    others = members.withColumnsRenamed({"doc_id": "b", "members": "of_b"}).join(broadcast_if_small(hubs, 16), "b")
     overlap = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - overlap
-    linked = pairs.join(sides[0], "a").join(sides[1], "b").where(100 * overlap >= percent * union)
+    linked = own.join(others, "b").where(100 * overlap >= percent * union)
     return saved(linked.select("a", "b"), "linked")
 
 
@@ -310,29 +334,52 @@ def _link_counts(classes: DataFrame, members: DataFrame, percent: int) -> DataFr
     )
 
 
-def _tree_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes in the same key, but not yet in the same component, whose
-    count vectors allow a link. Keys with the same classes are searched once."""
-    keys = members.groupBy("key").agg(
-        (F.count("*") / TILE).alias("load"), F.sum(F.xxhash64("rep").cast("decimal(38,0)")).alias("who")
+def joining_links(sets: list[np.ndarray], components: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Positions of linked sets that join the given components, as few as are needed.
+
+    The tree proposes pairs, finer count vectors refuse most of them, and the sets of the
+    others are compared unless links found before have joined them already.
+    """
+    sizes = np.array([len(members) for members in sets])
+    left, right = CountTree(np.array([count_vector(members) for members in sets]), sizes).pairs(percent)
+    fine = np.array([count_vector(members >> np.uint64(8), FINE_COORDINATES) for members in sets], np.uint16)
+    _, joined = np.unique(components, return_inverse=True)
+    links = []
+    for start in range(0, len(left), PAIRS_AT_ONCE):
+        a, b = left[start : start + PAIRS_AT_ONCE], right[start : start + PAIRS_AT_ONCE]
+        apart = joined[a] != joined[b]
+        a, b = a[apart], b[apart]
+        needed = least_overlap(sizes[a], sizes[b], percent)
+        allowed = np.minimum(fine[a], fine[b]).sum(1) >= needed
+        for i, j, least in zip(a[allowed], b[allowed], needed[allowed], strict=True):
+            if joined[i] != joined[j] and len(np.intersect1d(sets[i], sets[j], assume_unique=True)) >= least:
+                links.append((i, j))
+                joined[joined == joined[j]] = joined[i]
+    return links
+
+
+def _tree_links(crowded: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links between classes that share a key, but are not yet in the same component.
+
+    ``crowded`` has ``key``, ``rep``, ``component`` and ``size``. Keys with the same
+    classes are searched once.
+    """
+    keys = crowded.groupBy("key").agg(
+        F.greatest(F.count("*") / TILE, F.sum("size") / TILE_MEMBERS).alias("load"),
+        F.sum(F.xxhash64("rep").cast("decimal(38,0)")).alias("who"),
     )
-    blocks = _in_blocks(members, keys.dropDuplicates(["load", "who"]).drop("who"))
+    blocks = _in_blocks(crowded.drop("size"), keys.dropDuplicates(["load", "who"]).drop("who"))
 
     def search(bucket: pd.DataFrame) -> pd.DataFrame:
-        bucket = bucket.sort_values("block", kind="stable")
-        points = np.frombuffer(b"".join(bucket["counts"]), "<i4").reshape(-1, COORDINATES)
-        blocks, sizes, reps, components = (bucket[c].to_numpy() for c in ("block", "size", "rep", "component"))
-        borders = np.flatnonzero(np.diff(blocks)) + 1
         found = [np.empty((0, 2), np.int64)]
-        for start, end in zip(np.append(0, borders), np.append(borders, len(blocks)), strict=True):
-            left, right = CountTree(points[start:end], sizes[start:end]).pairs(percent)
-            left, right = left + start, right + start
-            apart = components[left] != components[right]
-            found.append(np.column_stack([reps[left[apart]], reps[right[apart]]]))
-        return pd.DataFrame(np.sort(np.concatenate(found), axis=1), columns=["a", "b"]).drop_duplicates()
+        for _, block in bucket.groupby("block", sort=False):
+            reps = block["rep"].to_numpy()
+            sets = [members.view(np.uint64) for members in block["members"]]
+            found += [reps[[link]] for link in joining_links(sets, block["component"].to_numpy(), percent)]
+        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
-    in_buckets = blocks.select("bucket", "block", "rep", "component", "size", "counts")
-    return in_buckets.groupBy("bucket").applyInPandas(search, "a long, b long").distinct()
+    rows = blocks.select("bucket", "block", "rep", "component").join(members.withColumnRenamed("doc_id", "rep"), "rep")
+    return rows.groupBy("bucket").applyInPandas(search, "a long, b long")
 
 
 def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80, count_links: bool = True) -> DataFrame:
@@ -356,8 +403,9 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80, count
     )
     keys = sets.select(F.explode("keys").alias("key"), "set_id")
     spans = keys.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b")
+    spans = broadcast_if_small(saved(spans.select("key"), "shared-keys"), 16)
     shared = saved(
-        keys.join(spans.select("key"), "key").distinct().join(classes.select("set_id", "rep"), "set_id").select("key", "rep"),
+        keys.join(spans, "key").distinct().join(classes.select("set_id", "rep"), "set_id").select("key", "rep"),
         "shared",
     )
     compared = saved(shared.select(F.col("rep").alias("doc_id")).distinct(), "compared")
@@ -365,11 +413,12 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80, count
 
     links = None
     for seed in range(HUB_ROUNDS):
-        found = _linked(_hub_pairs(_with_components(shared, links), seed), members, percent)
+        pairs = _allowed(_hub_pairs(_with_components(shared, links), seed), classes, percent)
+        found = _linked(pairs, members, percent)
         links = found if links is None else links.union(found)
     known = _with_components(shared, links)
-    crowded = known.join(_open_keys(known), "key").join(classes.select("rep", "size", "counts"), "rep")
-    links = links.union(_linked(saved(_tree_pairs(crowded, percent), "pairs"), members, percent))
+    crowded = saved(known.join(_open_keys(known), "key").join(classes.select("rep", "size"), "rep"), "crowded")
+    links = links.union(saved(_tree_links(crowded, members, percent), "tree-links"))
     components = connected_components(links).withColumnRenamed("node", "rep")
     own = F.when(F.col("size") == 0, F.col("doc_id"))
     columns = ["doc_id", F.col("size").alias("n_shingles"), F.coalesce(own, "component", "rep").alias("component_id")]
