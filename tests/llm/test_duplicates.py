@@ -70,31 +70,33 @@ def test_buckets_stay_small_for_a_key_of_many_classes(spark, monkeypatch):
     dealt = []
     in_blocks = ngram_join._in_blocks
     monkeypatch.setattr(ngram_join, "_in_blocks", lambda *given: dealt.append(in_blocks(*given)) or dealt[-1])
-    common = np.random.default_rng(1).integers(0, 2**62, 128).tolist()
-    members = spark.createDataFrame([(i, sorted([*common, i])) for i in range(300)], "doc_id long, members array<long>")
-    classes = spark.createDataFrame([(7, i, i, 129) for i in range(300)], "key long, rep long, component long, size long")
-    links = ngram_join._tree_links(classes, members, 90)
-    assert {r.component for r in connected_components(links).collect()} == {0}
+    counts = ngram_join.signature(np.arange(128, dtype=np.uint64))
+    classes = spark.createDataFrame(
+        [(7, i, i, 128, counts) for i in range(300)], "key long, rep long, component long, size long, counts binary"
+    )
+    assert ngram_join._tree_pairs(classes, 90).count() == 300 * 299 // 2
     sizes = [r["count"] for r in dealt[0].groupBy("bucket").count().collect()]
     assert sum(sizes) == 300 * 31 and max(sizes) < 150
+    assert ngram_join._tree_pairs(classes, 90, is_last=False).count() < 300 * 31
 
 
-def test_blocks_return_only_links_that_join_components():
+def test_close_pairs_miss_no_link_and_first_join_components():
     random = np.random.default_rng(9)
     base = np.unique(random.integers(0, 2**63, 400).astype(np.uint64))
-    sets = [np.unique(np.append(base[random.random(len(base)) > 0.03], random.integers(0, 2**63, 4).astype(np.uint64))) for _ in range(60)]
-    sets += [np.unique(random.integers(0, 2**63, 390).astype(np.uint64)) for _ in range(20)]
-    components = np.arange(80)
-    components[:30] = 0
-    links = ngram_join.joining_links(sets, components, 90)
-    group = {int(c): int(c) for c in components}
-    for i in range(80):
-        for j in range(80):
+    sets = [np.unique(np.append(base[random.random(len(base)) > 0.04], random.integers(0, 2**63, 4).astype(np.uint64))) for _ in range(60)]
+    sets += [np.unique(random.integers(0, 2**63, n).astype(np.uint64)) for n in (390, 5000, 5000, 9)]
+    components = np.append(np.zeros(20, np.int64), np.arange(20, 64))
+    given = [ngram_join.signature(members) for members in sets], np.array([len(members) for members in sets]), components, 90
+    found = {tuple(sorted(pair)) for pair in ngram_join.close_pairs(*given, is_last=True).tolist()}
+    linked = set()
+    for i in range(64):
+        for j in range(i + 1, 64):
             common = len(np.intersect1d(sets[i], sets[j]))
-            if 100 * common >= 90 * (len(sets[i]) + len(sets[j]) - common):
-                low, high = sorted((group[int(components[i])], group[int(components[j])]))
-                group = {c: low if g == high else g for c, g in group.items()}
-    assert len(links) == len(group) - len(set(group.values())) > 10
+            if components[i] != components[j] and 100 * common >= 90 * (len(sets[i]) + len(sets[j]) - common):
+                linked.add((i, j))
+    assert linked <= found and 100 < len(linked) and len(found) < 1.2 * len(linked) + 5
+    first = ngram_join.close_pairs(*given, is_last=False).tolist()
+    assert len(first) <= 44 and {tuple(sorted(pair)) for pair in first} <= found
 
 
 def test_components_of_a_long_chain(spark):

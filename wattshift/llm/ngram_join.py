@@ -15,10 +15,13 @@ The join then works on classes:
 3. *Count-vector R-tree.* Where a key still spans several components, classes
    are points whose coordinates are the sizes of coarser groups. An R-tree over
    the points finds the pairs whose summed coordinate minima, an upper bound of
-   the overlap, allow a link. What is left is compared set against set, in the same
-   task. Only links that join two components leave it, so a block of classes never
-   returns more rows than it got.
-4. *Links.* Linked classes are always in one component, so comparing all sets of a
+   the overlap, allow a link. Of many finer groups, each class keeps whether their
+   sizes are odd; the groups in which two classes differ are nearly as many as their
+   differing members, which refuses most pairs that don't link. At first, only as
+   many pairs are proposed as could join the components of a block. Once these are
+   compared, all that are left between separate components are.
+4. *Verification.* Every proposed pair is compared set against set.
+5. *Links.* Linked classes are always in one component, so comparing all sets of a
    component with each other finds every link. They are compared in blocks that
    return counts, as a family of near copies has far more links than members.
 """
@@ -38,11 +41,11 @@ from wattshift.llm.scratch import broadcast_if_small, saved
 from wattshift.llm.words import mix, sequence_hashes, texts_of, window_hashes, word_hashes
 
 COORDINATES = 128
-FINE_COORDINATES = 1024
+PARITY_GROUPS = 2048
 HUB_ROUNDS = 2
 LEAF = 16
 TILE = 1000
-TILE_MEMBERS = 1_000_000
+PROPOSING_ROUNDS = 2
 PAIRS_AT_ONCE = 4096
 COMPARED_SETS = 200
 COMPARED_MEMBERS = 500_000
@@ -57,8 +60,31 @@ def ngram_set(text: bytes, n: int) -> np.ndarray:
     return np.unique(window_hashes(words, n))
 
 
-def count_vector(members: np.ndarray, coordinates: int = COORDINATES) -> np.ndarray:
-    return np.bincount((members & np.uint64(coordinates - 1)).astype(np.int64), minlength=coordinates)
+def count_vector(members: np.ndarray) -> np.ndarray:
+    return np.bincount((members & np.uint64(COORDINATES - 1)).astype(np.int64), minlength=COORDINATES)
+
+
+def parities(members: np.ndarray) -> np.ndarray:
+    """Which of the finer groups have an odd number of members, as bits."""
+    group = ((members >> np.uint64(8)) & np.uint64(PARITY_GROUPS - 1)).astype(np.int64)
+    return np.packbits(np.bincount(group, minlength=PARITY_GROUPS) & 1)
+
+
+def signature(members: np.ndarray) -> bytes:
+    """Count vector and parities of a set."""
+    return count_vector(members).astype("<i4").tobytes() + parities(members).tobytes()
+
+
+def read_signatures(signatures: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Count vectors and parities, a row for each set."""
+    rows = np.frombuffer(b"".join(signatures), np.uint8).reshape(-1, 4 * COORDINATES + PARITY_GROUPS // 8)
+    return np.ascontiguousarray(rows[:, : 4 * COORDINATES]).view("<i4"), np.ascontiguousarray(rows[:, 4 * COORDINATES :]).view(np.uint64)
+
+
+def most_overlap(a: np.ndarray, b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray) -> np.ndarray:
+    """The largest intersection that the parities of two sets allow: each group in
+    which they differ has a member that only one of them has."""
+    return (sizes_a + sizes_b - np.bitwise_count(a ^ b).sum(1, dtype=np.int64)) // 2
 
 
 def set_id(members: np.ndarray) -> int:
@@ -187,7 +213,7 @@ def _describe(documents: DataFrame, n: int, bands: SizeBands) -> DataFrame:
                 members = ngram_set(text, n)
                 sizes.append(len(members))
                 ids.append(set_id(members))
-                counts.append(count_vector(members).astype("<i4").tobytes())
+                counts.append(signature(members))
                 keys.append(bands.keys(members).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -225,9 +251,10 @@ def _allowed(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 
     def allow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = [np.frombuffer(b"".join(batch.column(f"counts_{s}").to_pylist()), "<i4").reshape(-1, COORDINATES) for s in "ab"]
+            points, bits = zip(*[read_signatures(batch.column(f"counts_{s}").to_pylist()) for s in "ab"], strict=True)
             sizes = [batch.column(f"size_{s}").to_numpy() for s in "ab"]
-            is_allowed = np.minimum(*points).sum(1) >= least_overlap(*sizes, percent)
+            most = np.minimum(np.minimum(*points).sum(1), most_overlap(*bits, *sizes))
+            is_allowed = most >= least_overlap(*sizes, percent)
             yield batch.select(["a", "b"]).filter(pa.array(is_allowed))
 
     known = pairs.join(sides[0], "a").join(sides[1], "b").where(ratio)
@@ -334,52 +361,63 @@ def _link_counts(classes: DataFrame, members: DataFrame, percent: int) -> DataFr
     )
 
 
-def joining_links(sets: list[np.ndarray], components: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Positions of linked sets that join the given components, as few as are needed.
+def close_pairs(signatures: list[bytes], sizes: np.ndarray, components: np.ndarray, percent: int, is_last: bool) -> np.ndarray:
+    """Positions of sets in different components that may link, a row for each pair.
 
-    The tree proposes pairs, finer count vectors refuse most of them, and the sets of the
-    others are compared unless links found before have joined them already.
+    Unless it ``is_last``, only pairs that join components are returned, the closest
+    first: never more than there are sets.
     """
-    sizes = np.array([len(members) for members in sets])
-    left, right = CountTree(np.array([count_vector(members) for members in sets]), sizes).pairs(percent)
-    fine = np.array([count_vector(members >> np.uint64(8), FINE_COORDINATES) for members in sets], np.uint16)
-    _, joined = np.unique(components, return_inverse=True)
-    links = []
+    points, bits = read_signatures(signatures)
+    left, right = CountTree(points, sizes).pairs(percent)
+    found, spare = [np.empty((0, 2), np.int64)], [np.empty(0, np.int64)]
     for start in range(0, len(left), PAIRS_AT_ONCE):
         a, b = left[start : start + PAIRS_AT_ONCE], right[start : start + PAIRS_AT_ONCE]
-        apart = joined[a] != joined[b]
+        apart = components[a] != components[b]
         a, b = a[apart], b[apart]
-        needed = least_overlap(sizes[a], sizes[b], percent)
-        allowed = np.minimum(fine[a], fine[b]).sum(1) >= needed
-        for i, j, least in zip(a[allowed], b[allowed], needed[allowed], strict=True):
-            if joined[i] != joined[j] and len(np.intersect1d(sets[i], sets[j], assume_unique=True)) >= least:
-                links.append((i, j))
-                joined[joined == joined[j]] = joined[i]
-    return links
+        room = most_overlap(bits[a], bits[b], sizes[a], sizes[b]) - least_overlap(sizes[a], sizes[b], percent)
+        found.append(np.column_stack([a, b])[room >= 0])
+        spare.append(room[room >= 0])
+    pairs = np.concatenate(found)
+    if is_last:
+        return pairs
+    names, place = np.unique(components, return_inverse=True)
+    above, chosen = list(range(len(names))), []
+
+    def top(node: int) -> int:
+        while above[node] != node:
+            above[node] = node = above[above[node]]
+        return node
+
+    for number in np.argsort(-np.concatenate(spare), kind="stable").tolist():
+        a, b = (top(node) for node in place[pairs[number]].tolist())
+        if a != b:
+            above[a] = b
+            chosen.append(number)
+            if len(chosen) == len(names) - 1:
+                break
+    return pairs[chosen]
 
 
-def _tree_links(crowded: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Links between classes that share a key, but are not yet in the same component.
+def _tree_pairs(crowded: DataFrame, percent: int, is_last: bool = True) -> DataFrame:
+    """Pairs of classes in the same key, but not yet in the same component, that may link.
 
-    ``crowded`` has ``key``, ``rep``, ``component`` and ``size``. Keys with the same
-    classes are searched once.
+    ``crowded`` has ``key``, ``rep``, ``component``, ``size`` and ``counts``. Keys with the
+    same classes are searched once.
     """
     keys = crowded.groupBy("key").agg(
-        F.greatest(F.count("*") / TILE, F.sum("size") / TILE_MEMBERS).alias("load"),
-        F.sum(F.xxhash64("rep").cast("decimal(38,0)")).alias("who"),
+        (F.count("*") / TILE).alias("load"), F.sum(F.xxhash64("rep").cast("decimal(38,0)")).alias("who")
     )
-    blocks = _in_blocks(crowded.drop("size"), keys.dropDuplicates(["load", "who"]).drop("who"))
+    blocks = _in_blocks(crowded, keys.dropDuplicates(["load", "who"]).drop("who"))
 
     def search(bucket: pd.DataFrame) -> pd.DataFrame:
         found = [np.empty((0, 2), np.int64)]
         for _, block in bucket.groupby("block", sort=False):
-            reps = block["rep"].to_numpy()
-            sets = [members.view(np.uint64) for members in block["members"]]
-            found += [reps[[link]] for link in joining_links(sets, block["component"].to_numpy(), percent)]
-        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+            reps, sizes, components = (block[c].to_numpy() for c in ("rep", "size", "component"))
+            found.append(reps[close_pairs(list(block["counts"]), sizes, components, percent, is_last)])
+        return pd.DataFrame(np.sort(np.concatenate(found), axis=1), columns=["a", "b"]).drop_duplicates()
 
-    rows = blocks.select("bucket", "block", "rep", "component").join(members.withColumnRenamed("doc_id", "rep"), "rep")
-    return rows.groupBy("bucket").applyInPandas(search, "a long, b long")
+    in_buckets = blocks.select("bucket", "block", "rep", "component", "size", "counts")
+    return in_buckets.groupBy("bucket").applyInPandas(search, "a long, b long").distinct()
 
 
 def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80, count_links: bool = True) -> DataFrame:
@@ -416,9 +454,11 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80, count
         pairs = _allowed(_hub_pairs(_with_components(shared, links), seed), classes, percent)
         found = _linked(pairs, members, percent)
         links = found if links is None else links.union(found)
-    known = _with_components(shared, links)
-    crowded = saved(known.join(_open_keys(known), "key").join(classes.select("rep", "size"), "rep"), "crowded")
-    links = links.union(saved(_tree_links(crowded, members, percent), "tree-links"))
+    for round_number in range(PROPOSING_ROUNDS + 1):
+        known = _with_components(shared, links)
+        crowded = known.join(_open_keys(known), "key").join(classes.select("rep", "size", "counts"), "rep")
+        pairs = _tree_pairs(crowded, percent, is_last=round_number == PROPOSING_ROUNDS)
+        links = links.union(_linked(pairs, members, percent))
     components = connected_components(links).withColumnRenamed("node", "rep")
     own = F.when(F.col("size") == 0, F.col("doc_id"))
     columns = ["doc_id", F.col("size").alias("n_shingles"), F.coalesce(own, "component", "rep").alias("component_id")]
