@@ -45,7 +45,7 @@ PARITY_GROUPS = 2048
 HUB_ROUNDS = 2
 LEAF = 16
 TILE = 1000
-PROPOSING_ROUNDS = 2
+PROPOSING_ROUNDS = 1
 PAIRS_AT_ONCE = 4096
 COMPARED_SETS = 200
 COMPARED_MEMBERS = 500_000
