@@ -127,3 +127,15 @@ def test_pipeline_leaves_out_documents_without_an_id(spark):
     docs = spark.createDataFrame([(1, "a"), (None, "b"), (3, "c")], "doc_id long, text string")
     kept = corpus_pipeline._keep(docs, docs, F.lit(True))
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
+def test_pipeline_masks_every_row_once(spark):
+    import corpus_pipeline
+
+    # A credential made up for the test.
+    rows = [(1, "password: hunter22 é", 20, "x"), (1, "password: hunter22 é", 20, "x"), (2, None, None, None), (3, "plain", 5, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, spans string")
+    masked = corpus_pipeline.mask_secrets(spark, docs, "")
+    assert masked.columns == docs.columns
+    expected = [(1, "[SECRET] é", 10, "x")] * 2 + [(2, None, None, None), (3, "plain", 5, "y")]
+    assert sorted(map(tuple, masked.collect())) == expected

@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshift.llm.matches import plain_words
-from wattshift.llm.scratch import broadcast_if_small, saved
+from wattshift.llm.scratch import BROADCAST_BYTES, broadcast_if_small, saved
 
 TERM_BYTES = 200
+ROW_BYTES = 50
+PLACE_BYTES = 250
 
 
 def item_windows(items: DataFrame, length: int) -> DataFrame:
@@ -110,7 +112,10 @@ def find_passages(documents: DataFrame, items: DataFrame, length: int = 10, slop
         .groupBy("doc_id")
         .agg(F.collect_list(place).alias("places"))
     )
-    rows = documents.select("doc_id", "text").join(saved(places, "places"), "doc_id", "left")
+    places = saved(places, "places")
+    size = places.agg(F.sum(ROW_BYTES + PLACE_BYTES * F.size("places"))).first()[0] or 0
+    # Texts stay where they are unless the places are too many to be sent to them.
+    rows = documents.select("doc_id", "text").join(F.broadcast(places) if size <= BROADCAST_BYTES else places, "doc_id", "left")
     rows = rows.select("doc_id", "places", plain_words(F.col("text")).alias("words"))
     checked = F.transform("places", lambda p: F.struct(_stands_at(F.col("words"), p).alias("stands"), p.alias("place")))
     rows = rows.select("doc_id", F.size("words").cast("long").alias("n_words"), checked.alias("checked"))
