@@ -46,13 +46,17 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mask in the place of credentials; ``n_chars`` follows the text."""
-    found = saved(secrets.find_secrets(docs).select("doc_id", "spans"), "secrets").where("size(spans) > 0")
-    masked = F.when(F.col("spans").isNull(), F.col("text")).otherwise(secrets.mask_spans(F.col("text"), F.col("spans")))
-    changed = docs.join(found, "doc_id", "left").withColumn("text", masked)
-    if "n_chars" in docs.columns:
-        length = F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))
-        changed = changed.withColumn("n_chars", length)
-    return changed.select(docs.columns)
+    # The row itself takes the place of its id, so that masks need no join to find it.
+    rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
+    found = saved(secrets.find_secrets(rows).select("doc_id", "spans"), "secrets")
+    found = found.toDF("_row", "_spans")
+    given = {name: found["_row"].getField(name) for name in docs.columns}
+    has_secrets = F.size(found["_spans"]) > 0
+    text = F.when(has_secrets, secrets.mask_spans(given["text"], found["_spans"])).otherwise(given["text"])
+    changed = {"text": text}
+    if "n_chars" in given:
+        changed["n_chars"] = F.when(has_secrets, F.length(text).cast("long")).otherwise(given["n_chars"])
+    return found.select(*[column.alias(name) for name, column in (given | changed).items()])
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
