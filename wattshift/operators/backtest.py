@@ -153,7 +153,8 @@ WITH day_history AS (
     SELECT zone, day, s AS start,
            row_number() OVER (PARTITION BY zone, day ORDER BY round(sum(good) / sum(observed), 9) DESC, round(avg(p), 9),
                               round(avg(c), 9), s) AS rank
-    FROM day_profile JOIN (SELECT unnest(range(0, 21)) AS s) ON hour_local BETWEEN s AND s + 3 GROUP BY ALL
+    FROM day_profile JOIN (SELECT unnest(range(0, 21)) AS s) ON hour_local BETWEEN s AND s + 3
+    GROUP BY zone, day, s
 ), day_scored AS (
     SELECT r.zone, r.day, r.start,
            avg(electricity_price) FILTER (WHERE hour_local BETWEEN start AND start + 3) AS wp,
@@ -161,7 +162,7 @@ WITH day_history AS (
            avg(electricity_price) FILTER (WHERE hour_local BETWEEN 18 AND 21) AS ep,
            avg(carbon_intensity_gco2_kwh) FILTER (WHERE hour_local BETWEEN 18 AND 21) AS ec
     FROM day_ranked r JOIN fl ON fl.zone = r.zone AND fl.date_local = r.day WHERE r.rank = 1
-    GROUP BY ALL
+    GROUP BY r.zone, r.day, r.start
     HAVING count(*) FILTER (WHERE hour_local BETWEEN start AND start + 3) = 4
        AND count(DISTINCT hour_local) FILTER (WHERE hour_local BETWEEN start AND start + 3) = 4
        AND count(*) FILTER (WHERE hour_local BETWEEN 18 AND 21) = 4
