@@ -1,15 +1,18 @@
 """Find passages of benchmark items in a corpus with a positional inverted index.
 
 Items are cut into windows of consecutive words. Of each window, only the two
-terms that are rarest in the corpus are looked up: their postings (document and
-position) are the whole index that is stored, so frequent words never are. Moved
-by the term's place in the window, both lists name the places where the window
-may start. Equal starts are compared word for word; starts a few words apart mark
-a passage that was reworded.
+terms that are rarest in the corpus are looked up: their postings (document,
+position and the few words around it) are the whole index that is stored, so
+frequent words never are. Moved by the term's place in the window, both lists name
+the places where the window may start. Equal starts are compared with the words
+kept in the posting, so texts stay where they are; starts a few words apart mark a
+passage that was reworded.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +20,14 @@ from wattshift.llm.matches import plain_words
 from wattshift.llm.scratch import BROADCAST_BYTES, broadcast_if_small, saved
 
 TERM_BYTES = 200
-ROW_BYTES = 50
-PLACE_BYTES = 250
+WINDOW_BYTES = 1000
+
+PLACES = "array<struct<start: int, size: int, item_ids: array<string>>>"
 
 
 def item_windows(items: DataFrame, length: int) -> DataFrame:
-    """``phrase``, ``size`` (words) and ``item_ids`` of each distinct window.
+    """``window`` (a number), ``phrase``, ``size`` (words) and ``item_ids`` of each
+    distinct window.
 
     A window is ``length`` words in a row; an item with fewer is one window, and
     one without words has none.
@@ -36,13 +41,22 @@ def item_windows(items: DataFrame, length: int) -> DataFrame:
         .select("item_id", F.explode(windows).alias("window"))
         .groupBy(F.array_join("window", " ").alias("phrase"))
         .agg(F.first(F.size("window")).alias("size"), F.collect_set("item_id").alias("item_ids"))
+        .select(F.monotonically_increasing_id().alias("window"), "phrase", "size", "item_ids")
     )
 
 
 def _postings(documents: DataFrame, terms: DataFrame) -> DataFrame:
-    """``term``, ``doc_id`` and ``position`` wherever a document has one of the terms."""
-    words = documents.select("doc_id", F.posexplode(plain_words(F.col("text"))).alias("position", "term"))
-    return words.join(broadcast_if_small(terms, TERM_BYTES), "term")
+    """``doc_id``, its ``words``, and ``position`` wherever a document has one of the
+    saved ``terms``, with their other columns.
+
+    Terms are sent to the texts, in several passes where they are too many for one.
+    Nothing may shuffle the result before ``words`` is dropped or cut.
+    """
+    words = documents.select("doc_id", plain_words(F.col("text")).alias("words"))
+    words = words.select("doc_id", "words", F.posexplode("words").alias("position", "term"))
+    passes = terms.count() * TERM_BYTES // BROADCAST_BYTES + 1
+    parts = [terms.where(F.pmod(F.hash("term"), F.lit(passes)) == i) for i in range(passes)]
+    return reduce(DataFrame.unionByName, [words.join(F.broadcast(part), "term") for part in parts])
 
 
 def _rarest_terms(windows: DataFrame, documents: DataFrame) -> DataFrame:
@@ -51,19 +65,21 @@ def _rarest_terms(windows: DataFrame, documents: DataFrame) -> DataFrame:
     A window with a term that no document has occurs nowhere as it is, but may have
     been reworded. It is left out if fewer than two of its terms are left.
     """
-    places = windows.select("phrase", F.posexplode(F.split("phrase", " ")).alias("place", "term"))
+    places = windows.select("window", "phrase", "size", F.posexplode(F.split("phrase", " ")).alias("place", "term"))
     terms = saved(places.select("term").distinct(), "terms")
     counts = saved(_postings(documents, terms).groupBy("term").agg(F.count("*").alias("n")), "counts")
     by_rarity = F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term", "place")))
-    ranked = places.join(counts, "term", "left").groupBy("phrase").agg(by_rarity.alias("terms"))
+    ranked = places.join(counts, "term", "left").groupBy("window", "phrase", "size").agg(by_rarity.alias("terms"))
     present = F.filter("terms", lambda t: t["n"] > 0)
     first = F.get(present, F.lit(0))
     others = F.filter(present, lambda t: t["term"] != first["term"])
     return (
         ranked.where((F.size(others) > 0) | (F.size(present) == F.size("terms")))
-        .select("phrase", first.alias("first"), F.coalesce(F.get(others, F.lit(0)), first).alias("second"))
+        .withColumns({"first": first, "second": F.coalesce(F.get(others, F.lit(0)), first)})
         .select(
+            "window",
             "phrase",
+            "size",
             F.col("first.term").alias("term"),
             F.col("first.place").alias("place"),
             F.col("second.term").alias("other_term"),
@@ -72,30 +88,55 @@ def _rarest_terms(windows: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(windows: DataFrame, documents: DataFrame, slop: int) -> DataFrame:
-    """``doc_id``, ``phrase``, ``start`` and ``is_aligned`` where both rarest terms of
-    a window stand at their places, or up to ``slop`` words away from them."""
+def _index(documents: DataFrame, rare: DataFrame, length: int) -> DataFrame:
+    """Postings of the rarest terms: ``term``, ``doc_id``, ``position`` and, for terms
+    that are the rarest of a window, the ``length - 1`` words on either side in ``around``."""
+    firsts = rare.select("term", F.lit(True).alias("is_first"))
+    terms = firsts.union(rare.select("other_term", F.lit(False))).groupBy("term").agg(F.max("is_first").alias("is_first"))
+    before = F.least("position", F.lit(length - 1))
+    around = F.slice("words", F.col("position") - before + 1, before + length)
+    postings = _postings(documents, saved(terms, "rare-terms"))
+    return saved(postings.select("term", "doc_id", "position", F.when(F.col("is_first"), around).alias("around")), "postings")
+
+
+def _candidates(windows: DataFrame, documents: DataFrame, length: int, slop: int) -> DataFrame:
+    """``doc_id``, ``window``, ``start`` and ``stands`` where both rarest terms of a
+    window stand at their places, or up to ``slop`` words away from them.
+
+    ``stands`` tells whether all words of the window do. Positions are matched by
+    stretches of the text, so a word repeated many times is not paired with itself.
+    """
     rare = saved(_rarest_terms(windows, documents), "rare")
-    terms = saved(rare.select(F.explode(F.array("term", "other_term")).alias("term")).distinct(), "rare-terms")
-    index = saved(_postings(documents, terms), "postings")
-    first = index.join(rare, "term").select(
-        "doc_id", "phrase", "other_term", "other_place", (F.col("position") - F.col("place")).alias("start")
+    index = _index(documents, rare, length)
+    start = F.col("position") - F.col("place")
+    at = F.greatest(F.least("position", F.lit(length - 1)) - F.col("place"), F.lit(0)) + 1
+    stands = (start >= 0) & (F.array_join(F.slice("around", at, F.col("size")), " ") == F.col("phrase"))
+    stretch = 2 * slop + 1
+    expected = start + F.col("other_place")
+    stretches = F.sequence(F.floor((expected - slop) / stretch), F.floor((expected + slop) / stretch))
+    first = index.join(broadcast_if_small(rare, WINDOW_BYTES), "term").select(
+        "doc_id",
+        "window",
+        "other_term",
+        start.alias("start"),
+        expected.alias("expected"),
+        stands.alias("stands"),
+        F.explode(stretches).alias("stretch"),
+    )
+    second = index.select(
+        "doc_id",
+        F.col("term").alias("other_term"),
+        F.col("position").alias("other_position"),
+        F.floor(F.col("position") / stretch).alias("stretch"),
     )
-    second = index.select("doc_id", F.col("term").alias("other_term"), F.col("position").alias("other_position"))
-    shift = F.abs(F.col("other_position") - F.col("other_place") - F.col("start"))
     return (
-        first.join(second, ["doc_id", "other_term"])
-        .where(shift <= slop)
-        .groupBy("doc_id", "phrase", "start")
-        .agg((F.min(shift) == 0).alias("is_aligned"))
+        first.join(second, ["doc_id", "other_term", "stretch"])
+        .where(F.abs(F.col("other_position") - F.col("expected")) <= slop)
+        .groupBy("doc_id", "window", "start")
+        .agg(F.max("stands").alias("stands"))
     )
 
 
-def _stands_at(words: Column, place: Column) -> Column:
-    found = F.slice(words, F.greatest(place["start"], F.lit(0)) + 1, place["size"])
-    return place["is_aligned"] & (place["start"] >= 0) & (F.array_join(found, " ") == place["phrase"])
-
-
 def find_passages(documents: DataFrame, items: DataFrame, length: int = 10, slop: int = 3) -> DataFrame:
     """Benchmark passages in every document's whole text.
 
@@ -103,34 +144,25 @@ def find_passages(documents: DataFrame, items: DataFrame, length: int = 10, slop
     ``size`` and ``item_ids`` of each occurrence of a window, and ``near``, the same
     for places where only the window's rarest terms are found together. Missing
     texts have no words. ``items`` has ``item_id`` and ``text``; rows may repeat.
+    Documents that share a ``doc_id`` share their places; one without it has none.
     """
     windows = saved(item_windows(items, length), "windows")
-    place = F.struct("start", "size", "phrase", "is_aligned", "item_ids")
+    place = F.struct("start", "size", "item_ids")
+    details = broadcast_if_small(windows.select("window", "size", "item_ids"), WINDOW_BYTES)
     places = (
-        _candidates(windows, documents, slop)
-        .join(windows, "phrase")
+        _candidates(windows, documents, length, slop)
+        .join(details, "window")
         .groupBy("doc_id")
-        .agg(F.collect_list(place).alias("places"))
+        .agg(
+            F.collect_list(F.when(F.col("stands"), place)).alias("exact"),
+            F.collect_list(F.when(~F.col("stands"), place)).alias("near"),
+        )
     )
-    places = saved(places, "places")
-    size = places.agg(F.sum(ROW_BYTES + PLACE_BYTES * F.size("places"))).first()[0] or 0
-    # Texts stay where they are unless the places are too many to be sent to them.
-    rows = documents.select("doc_id", "text").join(F.broadcast(places) if size <= BROADCAST_BYTES else places, "doc_id", "left")
-    rows = rows.select("doc_id", "places", plain_words(F.col("text")).alias("words"))
-    checked = F.transform("places", lambda p: F.struct(_stands_at(F.col("words"), p).alias("stands"), p.alias("place")))
-    rows = rows.select("doc_id", F.size("words").cast("long").alias("n_words"), checked.alias("checked"))
-    return rows.select("doc_id", "n_words", _of(True).alias("exact"), _of(False).alias("near"))
-
-
-def _of(stands: bool) -> Column:
-    chosen = F.filter("checked", lambda c: c["stands"] == F.lit(stands))
-    fields = F.transform(
-        chosen,
-        lambda c: F.struct(
-            c["place"]["start"].alias("start"), c["place"]["size"].alias("size"), c["place"]["item_ids"].alias("item_ids")
-        ),
+    counted = documents.select("doc_id", F.size(plain_words(F.col("text"))).cast("long").alias("n_words"))
+    none = F.array().cast(PLACES)
+    return counted.join(places, "doc_id", "left").select(
+        "doc_id", "n_words", F.coalesce("exact", none).alias("exact"), F.coalesce("near", none).alias("near")
     )
-    return F.coalesce(fields, F.array().cast("array<struct<start: int, size: int, item_ids: array<string>>>"))
 
 
 def words_inside(places: Column) -> Column:
