@@ -53,9 +53,10 @@ def _postings(documents: DataFrame, terms: DataFrame) -> DataFrame:
     Nothing may shuffle the result before ``words`` is dropped or cut.
     """
     words = documents.select("doc_id", plain_words(F.col("text")).alias("words"))
-    words = words.select("doc_id", "words", F.posexplode("words").alias("position", "term"))
+    # Not the plain form: Spark would split every text twice, first to leave out those without words.
+    words = words.select("doc_id", "words", F.posexplode_outer("words").alias("position", "term"))
     passes = terms.count() * TERM_BYTES // BROADCAST_BYTES + 1
-    parts = [terms.where(F.pmod(F.hash("term"), F.lit(passes)) == i) for i in range(passes)]
+    parts = [terms.where(F.pmod(F.hash("term"), F.lit(passes)) == i) for i in range(passes)] if passes > 1 else [terms]
     return reduce(DataFrame.unionByName, [words.join(F.broadcast(part), "term") for part in parts])
 
 
