@@ -81,6 +81,16 @@ def test_chat_attachments(spark):
     assert (row.attachments, row.attachment_tokens) == (["s3://a/1.png", "b"], 296)
 
 
+def test_conversation_of_10000_turns(spark):
+    # Turns made up for the test.
+    turns = spark.range(10_000).selectExpr(
+        "1L AS conv_id", "id AS turn", "IF(id % 2 = 0, 'user', 'assistant') AS role", "concat('é<|end|> ', id) AS text"
+    )
+    row = chat.format_conversations(turns.withColumn("parts", chat.text_parts(F.col("text"))))
+    row = row.select("n_turns", chat.read_loss(F.col("formatted"), F.col("loss"))).first()
+    assert tuple(row) == (10_000, "".join(f"é<|end|> {i}" for i in range(1, 10_000, 2)))
+
+
 def test_page_text(spark):
     words = "long prose of an article " * 9
     page = f"""<title>t</title><header><h1>Site</h1></header><div class="sidebar"><p>{words}</div>

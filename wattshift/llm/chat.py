@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattshift.llm.matches import bound, running_sums
+
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 
 # The start of a control string of this or another common template.
@@ -72,31 +74,26 @@ def format_conversations(messages: DataFrame, trained_role: str = "assistant") -
     )
     conversations = messages.groupBy("conv_id").agg(F.sort_array(F.collect_list(message)).alias("messages"))
 
-    head = F.transform("messages", lambda m: F.concat(F.lit(TURN), escape(m["role"]), F.lit(TEXT)))
-    nothing = F.struct(F.lit(0).alias("end"), F.array().cast("array<int>").alias("starts"))
-    starts = F.aggregate(
-        F.arrays_zip(head.alias("head"), F.col("messages").alias("message")),
-        nothing,
-        lambda done, m: F.struct(
-            (done["end"] + F.length(m["head"]) + F.length(m["message"]["content"]) + len(END)).alias("end"),
-            F.array_append(done["starts"], done["end"] + F.length(m["head"])).alias("starts"),
-        ),
-        lambda done: done["starts"],
-    )
-    spans = F.transform(
-        "messages",
-        lambda m, i: F.struct(
-            F.get("starts", i).alias("start"), F.length(m["content"]).alias("size"), m["role"].alias("role")
-        ),
-    )
-    return conversations.withColumn("starts", starts).select(
+    def head(message: Column) -> Column:
+        return F.concat(F.lit(TURN), escape(message["role"]), F.lit(TEXT))
+
+    def spans(ends: Column) -> Column:
+        return F.transform(
+            "messages",
+            lambda m, i: F.struct(
+                (F.get(ends, i) - F.length(m["content"]) - len(END)).alias("start"),
+                F.length(m["content"]).alias("size"),
+                m["role"].alias("role"),
+            ),
+        )
+
+    sizes = F.transform("messages", lambda m: F.length(head(m)) + F.length(m["content"]) + len(END))
+    return conversations.select(
         "conv_id",
         F.size("messages").cast("long").alias("n_turns"),
-        F.array_join(
-            F.transform("messages", lambda m, i: F.concat(F.get(head, i), m["content"], F.lit(END))), ""
-        ).alias("formatted"),
+        F.array_join(F.transform("messages", lambda m: F.concat(head(m), m["content"], F.lit(END))), "").alias("formatted"),
         F.transform(
-            F.filter(spans, lambda s: s["role"] == trained_role),
+            F.filter(bound(running_sums(sizes), spans), lambda s: s["role"] == trained_role),
             lambda s: F.struct(s["start"].alias("start"), s["size"].alias("size")),
         ).alias("loss"),
         F.flatten(F.transform("messages", lambda m: m["addresses"])).alias("attachments"),
@@ -118,4 +115,7 @@ def read_turns(formatted: Column) -> Column:
 
 def read_loss(formatted: Column, loss: Column) -> Column:
     """All text under the loss mask, unescaped and joined."""
-    return F.array_join(F.transform(loss, lambda s: unescape(F.substring(formatted, s["start"] + 1, s["size"]))), "")
+    return bound(
+        formatted,
+        lambda whole: F.array_join(F.transform(loss, lambda s: unescape(F.substring(whole, s["start"] + 1, s["size"]))), ""),
+    )

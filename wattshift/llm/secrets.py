@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshift.llm.matches import match_places
+from wattshift.llm.matches import bound, match_places
 
 
 class Form(NamedTuple):
@@ -59,20 +59,24 @@ def _found(text: Column, form: Form) -> tuple[Column, str]:
 
 
 def _spans(found: Column, starts: Column, kind: str, rank: int) -> Column:
-    return F.transform(
-        found,
-        lambda match, i: F.struct(
-            F.get(starts, i).alias("start"),
-            F.lit(rank).alias("rank"),
-            (F.get(starts, i) + F.length(match)).alias("end"),
-            F.lit(kind).alias("kind"),
-        ),
-    ).cast(SPAN)
+    def spans(starts: Column) -> Column:
+        return F.transform(
+            found,
+            lambda match, i: F.struct(
+                F.get(starts, i).alias("start"),
+                F.lit(rank).alias("rank"),
+                (F.get(starts, i) + F.length(match)).alias("end"),
+                F.lit(kind).alias("kind"),
+            ),
+        )
+
+    return bound(starts, spans).cast(SPAN)
 
 
 def _long_enough(found: Column, spans: Column, form: Form) -> Column:
-    lengths = F.transform(found, lambda match: F.length(F.regexp_extract(match, form.pattern, form.group)))
-    return F.filter(spans, lambda span, i: F.get(lengths, i) >= form.min_length)
+    return F.filter(
+        spans, lambda span, i: F.length(F.regexp_extract(F.get(found, i), form.pattern, form.group)) >= form.min_length
+    )
 
 
 def count_kind(spans: Column, kind: str) -> Column:
@@ -89,7 +93,10 @@ def _count(characters: Column, one: Column) -> Column:
 
 def most_bits(value: Column) -> Column:
     """The highest entropy, in bits a character, of any ``WINDOW`` characters in a row."""
-    characters = F.split(value, "")
+    return bound(F.split(value, ""), _most_bits)
+
+
+def _most_bits(characters: Column) -> Column:
     first = F.slice(characters, 1, WINDOW)
     total = F.aggregate(F.array_distinct(first), F.lit(0.0), lambda done, c: done + _term(_count(first, c)))
 
