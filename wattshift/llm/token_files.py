@@ -38,6 +38,7 @@ CHECK = struct.Struct("<I")
 DOCUMENT = struct.Struct("<qB")
 REMEMBERED = 1_000_000
 CHARACTERS_AT_ONCE = 1_000_000
+TEXT_BYTES_A_FILE = 256 * 1024 * 1024  # at most four times as much in ids
 
 INDEX_SCHEMA = "file string, offset long, bytes long, doc_id long, position long, n_tokens long, ids_crc32 long"
 
@@ -125,7 +126,8 @@ def write_token_files(documents: DataFrame, folder: str, end_id: int, tokenizer_
     records to a new folder.
 
     No special tokens are added, and their names in a text are ordinary text. A
-    missing text leaves the end id alone.
+    missing text leaves the end id alone. There are as many files as keep each well
+    below the 2 GB that Spark can read as one value.
     """
     with open(tokenizer_path or default_tokenizer_path(), encoding="utf-8") as file:
         definition = documents.sparkSession.sparkContext.broadcast(file.read())
@@ -139,7 +141,11 @@ def write_token_files(documents: DataFrame, folder: str, end_id: int, tokenizer_
                 records = [frame(next(doc_ids), ids + end, encoder.id_bytes) for ids in encoder.encode(part)]
                 yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
 
-    in_order = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    rows = documents.select("doc_id", "text")
+    n_files = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_A_FILE + 1
+    usual = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_order = rows.repartitionByRange(n_files, "doc_id") if n_files > usual else rows.repartitionByRange("doc_id")
+    in_order = in_order.sortWithinPartitions("doc_id")
     in_order.mapInArrow(encode, "record binary").select(F.col("record").cast("string")).write.text(folder)
 
 
@@ -170,7 +176,9 @@ def index_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_starts(index: DataFrame) -> DataFrame:
     """Add ``start``, the number of ids in all records before this one."""
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    # Spark pads the numbers in file names to five digits, so beyond that names are out of order.
+    number = F.regexp_extract("file", r"^part-(\d+)", 1).cast("long")
+    before = Window.orderBy(number, "file").rowsBetween(Window.unboundedPreceding, -1)
     sizes = index.groupBy("file").agg(F.sum("n_tokens").alias("size"))
     bases = sizes.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
     return index.join(bases, "file").withColumn("start", F.col("base") + F.col("position")).drop("base")
