@@ -48,6 +48,13 @@ def test_token_files_round_trip(spark, documents, rows):
     assert read == {r.doc_id: r.n_tokens for r in some.collect()}
 
 
+def test_starts_follow_the_number_of_the_file(spark):
+    rows = [("part-99999-a.txt", 0, 5), ("part-100000-a.txt", 0, 3), ("part-100001-a.txt", 0, 1), ("part-99999-a.txt", 5, 2)]
+    index = spark.createDataFrame(rows, "file string, position long, n_tokens long")
+    found = {(r.file, r.position): r.start for r in token_files.with_starts(index).collect()}
+    assert [found[file, position] for file, position, _ in rows] == [0, 7, 10, 5]
+
+
 def test_damaged_record_is_refused():
     record = bytearray(token_files.frame(5, struct.pack("<2I", 7, 8), id_bytes=4) + b"\n")
     assert token_files.unframe(memoryview(record), 0)[1] == 5

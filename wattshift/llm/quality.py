@@ -158,6 +158,13 @@ class OddityRules:
         return found
 
 
+def _highest_hash(n_rows: int, wanted: int) -> int:
+    """A limit that leaves little more than the ``wanted`` rows with the lowest 64-bit
+    hashes, so that picking these gathers no more than that from all tasks together."""
+    share = (wanted + 8 * wanted**0.5) / max(n_rows, 1)
+    return 2**63 - 1 if share >= 1 else int(share * 2**64) - 2**63
+
+
 def judge_quality(
     documents: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_lost: float = 0.001
 ) -> DataFrame:
@@ -179,9 +186,9 @@ def judge_quality(
         ),
         "statistics",
     )
+    known = counts.where("NOT base_failed").join(labels.where("quality IS NOT NULL").select("doc_id", "quality"), "doc_id")
     labelled = (
-        counts.where("NOT base_failed")
-        .join(labels.where("quality IS NOT NULL").select("doc_id", "quality"), "doc_id")
+        known.where(F.xxhash64("doc_id") <= _highest_hash(known.count(), max_labelled))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_labelled)
         .select(*COUNTS, "quality")
