@@ -7,7 +7,7 @@ exercise the dirt rules as well as the arithmetic.
 import pytest
 from compare import assert_same_rows, duckdb_frame
 
-from wattshift.operators import backtest, features, flags, hourly, impact, profiles, quality, recommend
+from wattshift.operators import backtest, features, flags, hourly, impact, planning, profiles, quality, recommend
 from wattshift.plans import jobs
 from wattshift.plans.sql import with_all_steps
 from wattshift.sources import files, payloads
@@ -29,6 +29,8 @@ CASES = {
     "missing_hour_causes": hourly.MISSING_HOUR_CAUSES_SQL,
     "hourly_column_nulls": quality.HOURLY_COLUMN_NULLS_SQL,
     "backtest_recommended_window": backtest.BACKTEST_RECOMMENDED_WINDOW_SQL,
+    "plan_next_day": planning.PLAN_NEXT_DAY_SQL,
+    "peak_safe_advice": planning.PEAK_SAFE_ADVICE_SQL,
     "build_clean_hourly": "SELECT * FROM h",
     "quality_summary": quality.QUALITY_SUMMARY_SQL,
     "column_health": quality.COLUMN_HEALTH_SQL,

@@ -17,6 +17,7 @@ from wattshift.operators import features as fe
 from wattshift.operators import flags as fl
 from wattshift.operators import hourly as ho
 from wattshift.operators import impact as im
+from wattshift.operators import planning
 from wattshift.operators import profiles as pr
 from wattshift.operators import quality as qu
 from wattshift.operators import recommend as rc
@@ -358,6 +359,13 @@ def recommendation_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.recommendation_confidence(hourly_etl.hourly_local(spark, data_dir), rank_windows(spark, data_dir))
 
 
+def plan_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's best window by what was published when the day began."""
+    src = _src(spark, data_dir)
+    prices = planning.published_day_prices(payloads.price_readings(src.price_payloads), src.zones)
+    return planning.plan_next_day(prices, hourly_etl.hourly_local(spark, data_dir))
+
+
 def best_window_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return rc.best_window_cost(window_candidates(spark, data_dir))
 
@@ -451,6 +459,11 @@ def shifted_load_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return im.shifted_load_curve(_priced_tasks(spark, data_dir, rc.DEFAULT_PRIORITY).where("accepted"))
 
 
+def peak_safe_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tasks can follow the advice without making a new peak in their zone."""
+    return planning.peak_safe_advice(_priced_tasks(spark, data_dir, rc.DEFAULT_PRIORITY).where("accepted"))
+
+
 def task_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every priced task's answer in words."""
     priced = _priced_tasks(spark, data_dir, rc.DEFAULT_PRIORITY).where("accepted")

@@ -52,13 +52,20 @@ def ingest_prices(price_payloads: DataFrame) -> DataFrame:
     ``Prices`` array give no rows. Readings keep their grain and are not
     deduplicated.
     """
+    return price_readings(price_payloads).drop("fetched_at")
+
+
+def price_readings(price_payloads: DataFrame) -> DataFrame:
+    """The rows of ``ingest_prices``, with the time when each one's document was fetched."""
     docs = price_payloads.distinct()
     readings = docs.select(
         "zone",
+        "fetched_at",
         F.from_json("body", schemas.PRICE_BODY).getField("Prices").alias("prices"),
-    ).select("zone", F.inline(F.col("prices")))
+    ).select("zone", "fetched_at", F.inline(F.col("prices")))
     return readings.select(
         "zone",
+        "fetched_at",
         parse_instant("readingDate").alias("timestamp_utc"),
         nan_to_null(F.col("price").cast("double")).alias("electricity_price"),
     )
