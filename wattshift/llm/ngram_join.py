@@ -204,49 +204,55 @@ class CountTree:
 
 
 def _describe(documents: DataFrame, n: int, bands: SizeBands) -> DataFrame:
-    """``doc_id``, size, class, count vector and join keys of every document's set."""
+    """``doc_id``, size, class and join keys of every document's set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, counts, keys = [], [], [], []
+            sizes, ids, keys = [], [], []
             for text in texts_of(batch):
                 members = ngram_set(text, n)
                 sizes.append(len(members))
                 ids.append(set_id(members))
-                counts.append(signature(members))
                 keys.append(bands.keys(members).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.array(sizes, pa.int64()),
                     pa.array(ids, pa.int64()),
-                    pa.array(counts, pa.binary()),
                     pa.array(keys, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "size", "set_id", "counts", "keys"],
+                ["doc_id", "size", "set_id", "keys"],
             )
 
     return documents.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, size long, set_id long, counts binary, keys array<long>"
+        describe, "doc_id long, size long, set_id long, keys array<long>"
     )
 
 
 def _members(documents: DataFrame, n: int) -> DataFrame:
-    """``doc_id`` and the n-gram hashes of the given documents."""
+    """``doc_id``, the n-gram hashes of the given documents, and their signatures."""
 
     def list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            members = [ngram_set(text, n).view(np.int64) for text in texts_of(batch)]
+            sets = [ngram_set(text, n) for text in texts_of(batch)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(members, pa.list_(pa.int64()))], ["doc_id", "members"]
+                [
+                    batch.column("doc_id"),
+                    pa.array([members.view(np.int64) for members in sets], pa.list_(pa.int64())),
+                    pa.array(list(map(len, sets)), pa.int64()),
+                    pa.array(list(map(signature, sets)), pa.binary()),
+                ],
+                ["doc_id", "members", "size", "counts"],
             )
 
-    return documents.select("doc_id", "text").mapInArrow(list_members, "doc_id long, members array<long>")
+    return documents.select("doc_id", "text").mapInArrow(
+        list_members, "doc_id long, members array<long>, size long, counts binary"
+    )
 
 
-def _allowed(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+def _allowed(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose sizes and count vectors allow a link."""
-    sides = [classes.select(F.col("rep").alias(s), F.col("size").alias(f"size_{s}"), F.col("counts").alias(f"counts_{s}")) for s in "ab"]
+    sides = [signatures.select(F.col("rep").alias(s), F.col("size").alias(f"size_{s}"), F.col("counts").alias(f"counts_{s}")) for s in "ab"]
     ratio = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
 
     def allow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -436,7 +442,7 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80, count
     classes = saved(
         sets.where("size > 0")
         .groupBy("set_id", "size")
-        .agg(F.min("doc_id").alias("rep"), F.min("counts").alias("counts"), F.count("*").alias("copies")),
+        .agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies")),
         "classes",
     )
     keys = sets.select(F.explode("keys").alias("key"), "set_id")
@@ -447,16 +453,19 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80, count
         "shared",
     )
     compared = saved(shared.select(F.col("rep").alias("doc_id")).distinct(), "compared")
-    members = saved(_members(documents.join(broadcast_if_small(compared, 16), "doc_id"), n), "members")
+    # Only classes that share a key with others are ever compared, so only these get signatures.
+    described = saved(_members(documents.join(broadcast_if_small(compared, 16), "doc_id"), n), "members")
+    members = described.select("doc_id", "members")
+    signatures = described.select(F.col("doc_id").alias("rep"), "size", "counts")
 
     links = None
     for seed in range(HUB_ROUNDS):
-        pairs = _allowed(_hub_pairs(_with_components(shared, links), seed), classes, percent)
+        pairs = _allowed(_hub_pairs(_with_components(shared, links), seed), signatures, percent)
         found = _linked(pairs, members, percent)
         links = found if links is None else links.union(found)
     for round_number in range(PROPOSING_ROUNDS + 1):
         known = _with_components(shared, links)
-        crowded = known.join(_open_keys(known), "key").join(classes.select("rep", "size", "counts"), "rep")
+        crowded = known.join(_open_keys(known), "key").join(signatures, "rep")
         pairs = _tree_pairs(crowded, percent, is_last=round_number == PROPOSING_ROUNDS)
         links = links.union(_linked(pairs, members, percent))
     components = connected_components(links).withColumnRenamed("node", "rep")
