@@ -50,6 +50,29 @@ def test_similar_sets_share_a_key():
             assert np.intersect1d(bands.keys(np.unique(members)), bands.keys(np.unique(members[lost:]))).size
 
 
+def test_linked_sets_share_as_many_keys_as_expected():
+    random = np.random.default_rng(8)
+    for percent in (80, 90):
+        bands = SizeBands(percent)
+        for size in (4, 10, 19, 45, 200, 1500):
+            base = np.unique(random.integers(0, 2**63, size).astype(np.uint64))
+            for lost in range(size * (100 - percent) // 100 + 1):
+                common = np.intersect1d(bands.keys(base), bands.keys(base[lost:])).size
+                assert not lost or common >= max(bands.least_shared(base), bands.least_shared(base[lost:]))
+
+
+def test_texts_with_a_common_passage_are_not_compared(spark, monkeypatch):
+    written = {}
+    saved = ngram_join.saved
+    monkeypatch.setattr(ngram_join, "saved", lambda table, name: written.setdefault(name, saved(table, name)))
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = [passage + " " + " ".join(f"w{k}-{i}" for i in range(300)) for k in range(40)]
+    documents = spark.createDataFrame(list(enumerate([*texts, texts[0] + " more"])), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in similar_documents(documents, count_links=False).collect()}
+    assert found == {k: k for k in range(40)} | {40: 0}
+    assert written["members"].count() < 6
+
+
 def test_tree_keeps_every_pair_that_may_overlap_enough():
     random = np.random.default_rng(6)
     points = random.integers(0, 4, (150, 128))

@@ -7,7 +7,10 @@ The join then works on classes:
    similarity ``t`` differ in at most ``a * (1 - t) / t`` members, ``a`` being
    the smaller size, so with more groups than that, at least one group has the
    same members in both. The hash of a group's members is thus a join key that
-   no linked pair escapes, while sets that share a passage seldom share one.
+   no linked pair escapes, while sets that share a passage seldom share one. There
+   are a quarter more groups than needed, so linked sets share many keys. Only
+   classes that share as many with others go on to the next steps. To find them,
+   keys travel as packed numbers, not as rows.
 2. *Hubs.* In a few rounds, every class is compared with one class of another
    component that it shares a key with. Each round picks its hubs by another hash.
    This joins a family of near copies after a few comparisons for each. Pairs whose
@@ -50,6 +53,8 @@ PAIRS_AT_ONCE = 4096
 COMPARED_SETS = 200
 COMPARED_MEMBERS = 500_000
 MEMBERS_AT_ONCE = 4096
+KEY_BUCKETS = 256
+LOW_HALF = 0xFFFFFFFF
 
 
 def ngram_set(text: bytes, n: int) -> np.ndarray:
@@ -115,18 +120,18 @@ class SizeBands:
         """Groups of a band, and how many of them may be empty without mattering.
 
         One group more than there can be differences would do. The spare ones see
-        to it that a pair agrees on a group with members, so that empty groups need
+        to it that a pair agrees on many groups with members, so that empty groups need
         no key, unless a set has more empty groups than there are spare ones.
         """
         differences = largest * (100 - self.percent) // self.percent
-        spare = 1 + differences // 16 if differences else 0
+        spare = 1 + differences // 4 if differences else 0
         return differences + 1 + spare, spare
 
-    def keys(self, members: np.ndarray) -> np.ndarray:
-        """The join keys of a set. Sets that only link with their equals have none."""
+    def _dealt(self, members: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """For each band that a set takes part in: its number, its spare groups, the group
+        of every member, and which groups have any."""
         size = len(members)
         edges = self.bounds(size)
-        found = [np.empty(0, np.uint64)]
         for band in range(len(edges) - 2, -1, -1):
             largest = edges[band + 1] - 1
             if 100 * min(size, largest) < self.percent * size:
@@ -134,16 +139,26 @@ class SizeBands:
             n_groups, spare = self.groups(largest)
             if n_groups == 1:
                 break
-            group = (members >> np.uint64(16)) % np.uint64(n_groups)
-            content = np.zeros(n_groups, np.uint64)
-            np.add.at(content, group.astype(np.int64), mix(members))
-            filled = np.bincount(group.astype(np.int64), minlength=n_groups) > 0
-            if n_groups - np.count_nonzero(filled) > spare:
+            group = ((members >> np.uint64(16)) % np.uint64(n_groups)).astype(np.int64)
+            yield band, spare, group, np.bincount(group, minlength=n_groups) > 0
+
+    def keys(self, members: np.ndarray) -> np.ndarray:
+        """The join keys of a set. Sets that only link with their equals have none."""
+        found, mixed = [np.empty(0, np.uint64)], mix(members)
+        for band, spare, group, filled in self._dealt(members):
+            content = np.zeros(len(filled), np.uint64)
+            np.add.at(content, group, mixed)
+            if np.count_nonzero(~filled) > spare:
                 filled[:] = True
-            place = np.arange(n_groups, dtype=np.uint64) + np.uint64(band << 32)
+            place = np.arange(len(filled), dtype=np.uint64) + np.uint64(band << 32)
             found.append(mix(content + mix(place))[filled])
         return np.concatenate(found)
 
+    def least_shared(self, members: np.ndarray) -> int:
+        """How many of its keys a set has in common with each one that it links with, at least."""
+        spare = [1 + spare - np.count_nonzero(~filled) for _, spare, _, filled in self._dealt(members)]
+        return max(1, min(spare, default=1))
+
 
 def least_overlap(a, b, percent: int):
     """The smallest intersection of linked sets of sizes ``a`` and ``b``."""
@@ -204,33 +219,56 @@ class CountTree:
 
 
 def _describe(documents: DataFrame, n: int, bands: SizeBands) -> DataFrame:
-    """``doc_id``, size, class and join keys of every document's set."""
+    """``doc_id``, size and class of every document's set, and the ``least`` number of
+    keys that it shares with a linked one."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, keys = [], [], []
-            for text in texts_of(batch):
-                members = ngram_set(text, n)
-                sizes.append(len(members))
-                ids.append(set_id(members))
-                keys.append(bands.keys(members).view(np.int64))
+            sets = [ngram_set(text, n) for text in texts_of(batch)]
+            columns = [map(len, sets), map(set_id, sets), map(bands.least_shared, sets)]
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(ids, pa.int64()),
-                    pa.array(keys, pa.list_(pa.int64())),
-                ],
-                ["doc_id", "size", "set_id", "keys"],
+                [batch.column("doc_id"), *[pa.array(list(column), pa.int64()) for column in columns]],
+                ["doc_id", "size", "set_id", "least"],
             )
 
-    return documents.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, size long, set_id long, keys array<long>"
-    )
+    return documents.select("doc_id", "text").mapInArrow(describe, "doc_id long, size long, set_id long, least long")
+
+
+def _shared_keys(documents: DataFrame, n: int, bands: SizeBands) -> DataFrame:
+    """How many keys the sets of each ``owner``, the lower half of a ``set_id``, share with others.
 
+    A key and its owner are packed into one number. Half a key is enough to tell it from
+    the others in its bucket; the few that are taken for equal only add to the counts.
+    """
 
-def _members(documents: DataFrame, n: int) -> DataFrame:
-    """``doc_id``, the n-gram hashes of the given documents, and their signatures."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = {set_id(members): members for members in (ngram_set(text, n) for text in texts_of(batch))}
+            keys = [bands.keys(members) for members in sets.values()]
+            owners = np.repeat(np.array(list(sets), np.int64).view(np.uint64), list(map(len, keys)))
+            keys = np.concatenate([np.empty(0, np.uint64), *keys])
+            bucket = (keys & np.uint64(KEY_BUCKETS - 1)).astype(np.int16)
+            order = np.argsort(bucket, kind="stable")
+            packed = ((keys & ~np.uint64(LOW_HALF)) | (owners & np.uint64(LOW_HALF)))[order]
+            names, starts = np.unique(bucket[order], return_index=True)
+            parts = [part.tobytes() for part in np.split(packed, starts[1:])] if len(names) else []
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int32()), pa.array(parts, pa.binary())], ["bucket", "packed"])
+
+    def count(bucket: pd.DataFrame) -> pd.DataFrame:
+        packed = np.unique(np.frombuffer(b"".join(bucket["packed"]), np.uint64))
+        key = packed >> np.uint64(32)
+        is_next = np.append(key[1:] == key[:-1], False)
+        is_shared = is_next | np.roll(is_next, 1)
+        owners, counts = np.unique(packed[is_shared] & np.uint64(LOW_HALF), return_counts=True)
+        return pd.DataFrame({"owner": owners.astype(np.int64), "n_shared": counts})
+
+    packed = documents.select("text").mapInArrow(pack, "bucket int, packed binary")
+    counts = packed.groupBy("bucket").applyInPandas(count, "owner long, n_shared long")
+    return counts.groupBy("owner").agg(F.sum("n_shared").alias("n_shared"))
+
+
+def _members(documents: DataFrame, n: int, bands: SizeBands) -> DataFrame:
+    """``doc_id``, the n-gram hashes of the given documents, their signatures and join keys."""
 
     def list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -241,12 +279,13 @@ def _members(documents: DataFrame, n: int) -> DataFrame:
                     pa.array([members.view(np.int64) for members in sets], pa.list_(pa.int64())),
                     pa.array(list(map(len, sets)), pa.int64()),
                     pa.array(list(map(signature, sets)), pa.binary()),
+                    pa.array([bands.keys(members).view(np.int64) for members in sets], pa.list_(pa.int64())),
                 ],
-                ["doc_id", "members", "size", "counts"],
+                ["doc_id", "members", "size", "counts", "keys"],
             )
 
     return documents.select("doc_id", "text").mapInArrow(
-        list_members, "doc_id long, members array<long>, size long, counts binary"
+        list_members, "doc_id long, members array<long>, size long, counts binary, keys array<long>"
     )
 
 
@@ -438,23 +477,25 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80, count
     A missing text, or one without words, has an empty set and no links.
     Repeated rows of one ``doc_id`` are repeated in the result, and count as others.
     """
-    sets = saved(_describe(documents, n, SizeBands(percent)), "sets")
+    bands = SizeBands(percent)
+    sets = saved(_describe(documents, n, bands), "sets")
     classes = saved(
         sets.where("size > 0")
         .groupBy("set_id", "size")
-        .agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies")),
+        .agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.min("least").alias("least")),
         "classes",
     )
-    keys = sets.select(F.explode("keys").alias("key"), "set_id")
-    spans = keys.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b")
-    spans = broadcast_if_small(saved(spans.select("key"), "shared-keys"), 16)
-    shared = saved(
-        keys.join(spans, "key").distinct().join(classes.select("set_id", "rep"), "set_id").select("key", "rep"),
-        "shared",
-    )
-    compared = saved(shared.select(F.col("rep").alias("doc_id")).distinct(), "compared")
-    # Only classes that share a key with others are ever compared, so only these get signatures.
-    described = saved(_members(documents.join(broadcast_if_small(compared, 16), "doc_id"), n), "members")
+    owners = classes.withColumn("owner", F.col("set_id").bitwiseAND(F.lit(LOW_HALF)))
+    compared = owners.join(_shared_keys(documents, n, bands), "owner").where("n_shared >= least")
+    compared = saved(compared.select(F.col("rep").alias("doc_id")).distinct(), "compared")
+    # Only classes that may have a link are ever compared, so only these get signatures.
+    described = saved(_members(documents.join(broadcast_if_small(compared, 16), "doc_id"), n, bands), "members")
+    keys = described.select(F.explode("keys").alias("key"), F.col("doc_id").alias("rep"))
+    # Keys with the same classes lead to the same comparisons, so one of them is enough.
+    who = F.sum(F.xxhash64("rep").cast("decimal(38,0)")).alias("who")
+    spans = keys.groupBy("key").agg(F.min("rep").alias("a"), F.max("rep").alias("b"), F.count("*").alias("n"), who)
+    spans = saved(spans.where("a <> b").groupBy("a", "b", "n", "who").agg(F.min("key").alias("key")).select("key"), "shared-keys")
+    shared = saved(keys.join(broadcast_if_small(spans, 16), "key").distinct(), "shared")
     members = described.select("doc_id", "members")
     signatures = described.select(F.col("doc_id").alias("rep"), "size", "counts")
 
