@@ -1,6 +1,7 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus import WHITE, lower
 
@@ -8,6 +9,7 @@ from wattshift.llm import ngram_join
 from wattshift.llm.components import connected_components
 from wattshift.llm.ngram_join import CountTree, SizeBands, least_overlap, similar_documents
 from wattshift.llm.repeated_spans import drop_repeated_spans
+from wattshift.llm.words import in_slices
 
 
 def shingles(text, n):
@@ -143,3 +145,11 @@ def test_repeated_spans_go_from_later_documents(documents, rows):
 def test_no_documents(no_documents):
     assert similar_documents(no_documents).count() == 0
     assert drop_repeated_spans(no_documents).count() == 0
+
+
+def test_keys_are_packed_for_few_documents_at_once():
+    """What is held at once must not grow with the number of documents that arrive in a batch."""
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(2500)), "text": [f"text {i}" for i in range(2500)]})
+    slices = list(in_slices(iter([batch]), ngram_join.DESCRIBED_AT_ONCE))
+    assert [part.num_rows for part in slices] == [1000, 1000, 500]
+    assert pa.Table.from_batches(slices).equals(pa.Table.from_batches([batch]))

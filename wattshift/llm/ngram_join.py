@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 
 from wattshift.llm.components import connected_components
 from wattshift.llm.scratch import broadcast_if_small, saved
-from wattshift.llm.words import mix, sequence_hashes, texts_of, window_hashes, word_hashes
+from wattshift.llm.words import in_slices, mix, sequence_hashes, texts_of, window_hashes, word_hashes
 
 COORDINATES = 128
 PARITY_GROUPS = 2048
@@ -53,6 +53,7 @@ PAIRS_AT_ONCE = 4096
 COMPARED_SETS = 200
 COMPARED_MEMBERS = 500_000
 MEMBERS_AT_ONCE = 4096
+DESCRIBED_AT_ONCE = 1000
 KEY_BUCKETS = 256
 LOW_HALF = 0xFFFFFFFF
 
@@ -223,7 +224,7 @@ def _describe(documents: DataFrame, n: int, bands: SizeBands) -> DataFrame:
     keys that it shares with a linked one."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, DESCRIBED_AT_ONCE):
             sets = [ngram_set(text, n) for text in texts_of(batch)]
             columns = [map(len, sets), map(set_id, sets), map(bands.least_shared, sets)]
             yield pa.RecordBatch.from_arrays(
@@ -242,7 +243,7 @@ def _shared_keys(documents: DataFrame, n: int, bands: SizeBands) -> DataFrame:
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, DESCRIBED_AT_ONCE):
             sets = {set_id(members): members for members in (ngram_set(text, n) for text in texts_of(batch))}
             keys = [bands.keys(members) for members in sets.values()]
             owners = np.repeat(np.array(list(sets), np.int64).view(np.uint64), list(map(len, keys)))
@@ -271,7 +272,7 @@ def _members(documents: DataFrame, n: int, bands: SizeBands) -> DataFrame:
     """``doc_id``, the n-gram hashes of the given documents, their signatures and join keys."""
 
     def list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, DESCRIBED_AT_ONCE):
             sets = [ngram_set(text, n) for text in texts_of(batch)]
             yield pa.RecordBatch.from_arrays(
                 [

@@ -91,3 +91,10 @@ def texts_of(batch: pa.RecordBatch, column: str = "text") -> Iterator[bytes]:
     """UTF-8 bytes of each row's text; a missing text is an empty one."""
     for value in batch.column(column).cast(pa.binary()):
         yield value.as_py() or b""
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, for steps that need much memory for each."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
