@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from wattshift.models import boosting, forest
+from wattshift.models import boosting, forest, trees
 from wattshift.models.trees import Levels
 
 
@@ -42,11 +42,11 @@ def test_models_fitted_together_equal_single_ones(spark, monkeypatch, rows, rows
 
 
 def test_changes_equal_new_predictions():
-    trees = [
+    grown = [
         Levels(np.array([0, 1, 0]), np.array([0.5, 0.1, np.inf]), np.array([1.0, 2.0, 3.0, 4.0])),
         Levels(np.array([2]), np.array([0.3]), np.array([-1.0, 1.0])),
     ]
-    model = boosting.BoostedTrees(1.0, 0.5, trees)
+    model = boosting.BoostedTrees(1.0, 0.5, grown)
     x, other = np.random.default_rng(1).random((2, 3, 40))
     for f, change in enumerate(model.changes(x, other)):
         mixed = x.copy()
@@ -71,3 +71,13 @@ def test_a_single_tree_explains_its_rows():
     assert np.allclose(forest.grow_tree(x, np.ones(200), label, 200).predict(x), label)
     stump = forest.grow_tree(x, np.ones(200), np.where(x[1] > 40, 2.0, 1.0), 1)
     assert stump.feature[0] == 1 and stump.limit[0] == 40 and sorted(stump.value[1:]) == [1, 2]
+
+
+def test_sums_of_pairs_and_children_equal_histograms():
+    random = np.random.default_rng(4)
+    bins, total = random.integers(0, trees.BINS, (5, 700)).astype(np.uint8), random.normal(size=700)
+    node = random.integers(0, 2, 700) * (bins[0] > 3)
+    whole = trees.histogram(bins, np.zeros(700, np.int64), 1, np.ones(700), total)
+    chosen = trees.in_pairs(bins)[:, node == 0]
+    firsts = np.stack([trees.sums_of_pairs(chosen, 1, 5, weight) for weight in (None, total[node == 0])])
+    assert np.allclose(boosting._children(whole, firsts), trees.histogram(bins, node, 2, np.ones(700), total))
