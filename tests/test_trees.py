@@ -81,3 +81,17 @@ def test_sums_of_pairs_and_children_equal_histograms():
     chosen = trees.in_pairs(bins)[:, node == 0]
     firsts = np.stack([trees.sums_of_pairs(chosen, 1, 5, weight) for weight in (None, total[node == 0])])
     assert np.allclose(boosting._children(whole, firsts), trees.histogram(bins, node, 2, np.ones(700), total))
+
+
+def test_small_sets_need_no_job_for_each_tree(spark, monkeypatch, rows):
+    sets = rows.withColumn("set", F.lit(0)).union(rows.where("timestamp_utc < 300").withColumn("set", F.lit(1)))
+    settings = [(0.3, 2), (0.5, 3)]
+    spark.sparkContext.setJobGroup("own tasks", "")
+    found = boosting.fit_together(sets, settings, 20)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("own tasks")) <= 15
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 150)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 6)
+    for model, dealt in boosting.fit_together(sets, settings, 20).items():
+        for tree, other in zip(found[model].trees, dealt.trees, strict=True):
+            assert np.allclose(tree.value, other.value) and (tree.feature == other.feature).all()
