@@ -95,3 +95,16 @@ def test_small_sets_need_no_job_for_each_tree(spark, monkeypatch, rows):
     for model, dealt in boosting.fit_together(sets, settings, 20).items():
         for tree, other in zip(found[model].trees, dealt.trees, strict=True):
             assert np.allclose(tree.value, other.value) and (tree.feature == other.feature).all()
+
+
+def test_rows_are_added_up_by_bin_while_nodes_are_large(monkeypatch):
+    random = np.random.default_rng(6)
+    x = random.integers(0, trees.BINS, (4, 3000)).astype(np.uint8)
+    x[3] = x[0] // 4
+    label, asked, levels = x[0] * 0.2 + random.normal(size=3000), random.integers(0, trees.BINS, (4, 500)), []
+    monkeypatch.setattr(forest, "histogram", lambda *rows: levels.append(rows) or trees.histogram(*rows))
+    found = forest.grow_tree(x, np.ones(3000), label, 4)
+    assert len(levels) == 4
+    monkeypatch.setattr(forest, "BINS", 10_000)  # now no node is large
+    assert np.allclose(found.predict(asked), forest.grow_tree(x, np.ones(3000), label, 4).predict(asked))
+    assert len(levels) == 4
